@@ -169,3 +169,79 @@ def balances_between(txns: DataFrame, after: int | None, upto: int | None) -> Da
 def merge_balances(existing: DataFrame, update: DataFrame) -> DataFrame:
     """Upsert new balances into an existing balances table (both with `last_seq`)."""
     return merge_count_sum_last(existing, update, "key", "time")
+
+
+# Reference SQL (DuckDB dialect) over a view named `bank_txns`: the same
+# validation and coercions written with DuckDB's JSON functions.
+TYPED_TXNS_SQL = r"""
+WITH r AS (SELECT DISTINCT seq, key, value FROM bank_txns),
+j AS (SELECT seq, key, value,
+             CASE WHEN key IS NULL THEN 'null_key'
+                  WHEN value IS NULL THEN 'null_value'
+                  WHEN NOT coalesce(json_valid(value), false) OR json_type(value) <> 'OBJECT' THEN 'bad_json'
+                  WHEN NOT json_exists(value, '$.amount') THEN 'missing_amount'
+                  WHEN NOT json_exists(value, '$.time') THEN 'missing_time' END AS reason
+      FROM r)
+SELECT seq, key, value, reason,
+       CASE WHEN reason IS NULL AND json_type(value, '$.name') = 'VARCHAR'
+            THEN json_extract_string(value, '$.name') END AS name,
+       CASE WHEN reason IS NOT NULL THEN NULL
+            WHEN json_type(value, '$.amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN coalesce(CAST(trunc(TRY_CAST(json_extract_string(value, '$.amount') AS DECIMAL(38, 18))) AS BIGINT), 0)
+            WHEN json_type(value, '$.amount') = 'VARCHAR'
+              THEN coalesce(CAST(trunc(TRY_CAST(trim(json_extract_string(value, '$.amount'), E' \t\n\r') AS DECIMAL(38, 18))) AS BIGINT), 0)
+            WHEN json_type(value, '$.amount') = 'BOOLEAN'
+              THEN CASE WHEN json_extract(value, '$.amount')::VARCHAR = 'true' THEN 1 ELSE 0 END
+            ELSE 0 END AS amount,
+       CASE WHEN reason IS NOT NULL THEN NULL
+            WHEN json_type(value, '$.time') = 'VARCHAR' THEN json_extract_string(value, '$.time')
+            WHEN json_type(value, '$.time') = 'NULL' THEN 'null'
+            ELSE json_extract(value, '$.time')::VARCHAR END AS time
+FROM j
+"""
+
+GOOD_TXNS_SQL = ("SELECT seq, key, name, CAST(amount AS BIGINT) AS amount, time FROM (" + TYPED_TXNS_SQL
+                 + ") WHERE reason IS NULL")
+
+TXN_REJECTS_SQL = "SELECT seq, key, value, reason FROM (" + TYPED_TXNS_SQL + ") WHERE reason IS NOT NULL"
+
+ACCOUNT_BALANCES_SQL = ("SELECT key, count(*) AS count, CAST(sum(amount) AS BIGINT) AS balance, "
+                        "arg_max(time, seq) AS time FROM (" + GOOD_TXNS_SQL + ") GROUP BY key")
+
+BALANCE_CHANGELOG_SQL = (
+    "SELECT seq, key, count(*) OVER w AS count, CAST(sum(amount) OVER w AS BIGINT) AS balance, time FROM ("
+    + GOOD_TXNS_SQL + ") WINDOW w AS (PARTITION BY key ORDER BY seq ROWS UNBOUNDED PRECEDING)")
+
+BALANCE_JSON_SQL = ("SELECT key, '{\"count\":' || count || ',\"balance\":' || balance || ',\"time\":' "
+                    "|| to_json(time) || '}' AS value FROM (" + ACCOUNT_BALANCES_SQL + ")")
+
+CANONICAL_TXN_JSON_SQL = (
+    "SELECT seq, key, '{' || CASE WHEN name IS NOT NULL THEN '\"name\":' || to_json(name) || ',' ELSE '' END "
+    "|| '\"amount\":' || amount || ',\"time\":' || to_json(time) || '}' AS value FROM (" + GOOD_TXNS_SQL + ")")
+
+BALANCE_FOLD_SQL = (
+    "SELECT key, count(*) AS count, CAST(sum(amount) AS BIGINT) AS balance, arg_max(time, seq) AS time, "
+    "CAST(min(running) AS BIGINT) AS min_balance, CAST(max(running) AS BIGINT) AS max_balance FROM ("
+    "SELECT *, sum(amount) OVER (PARTITION BY key ORDER BY seq ROWS UNBOUNDED PRECEDING) AS running FROM ("
+    + GOOD_TXNS_SQL + ")) GROUP BY key")
+
+LATE_TIMES_SQL = r"""
+WITH p AS (SELECT seq, key, time, lag(time) OVER (PARTITION BY key ORDER BY seq) AS prev_time
+           FROM (""" + GOOD_TXNS_SQL + r""")),
+u AS (SELECT *,
+        CASE WHEN regexp_full_match(time, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?')
+             THEN TRY_CAST(time AS TIMESTAMP) END AS t,
+        CASE WHEN regexp_full_match(prev_time, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?')
+             THEN TRY_CAST(prev_time AS TIMESTAMP) END AS pt
+      FROM p)
+SELECT seq, key, time, prev_time FROM u WHERE t < pt
+"""
+
+BALANCE_BATCH_UPDATES_SQL = r"""
+WITH t AS (SELECT *, (row_number() OVER (ORDER BY seq) - 1) // 10000 + 1 AS batch FROM (""" + TYPED_TXNS_SQL + r""")),
+per AS (SELECT batch, key, count(*) AS n, sum(amount) AS amt, arg_max(time, seq) AS time
+        FROM t WHERE reason IS NULL GROUP BY batch, key)
+SELECT CAST(batch AS BIGINT) AS batch, key,
+       CAST(sum(n) OVER w AS BIGINT) AS count, CAST(sum(amt) OVER w AS BIGINT) AS balance, time
+FROM per WINDOW w AS (PARTITION BY key ORDER BY batch ROWS UNBOUNDED PRECEDING)
+"""

@@ -54,10 +54,14 @@ def compact_profile_log(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def profiles_as_of(spark: SparkSession, tables: str, upto_seq: int | None = None) -> DataFrame:
-    """The profile table as it stood after the record at `upto_seq` (default: the log's midpoint)."""
+    """The profile table as it stood after the record at `upto_seq`.
+
+    By default the point is halfway between the log's first and last seq.
+    """
     profiles = log(spark, tables, PROFILES)
     if upto_seq is None:
-        upto_seq = int(profiles.agg(F.percentile_approx("seq", 0.5)).first()[0])
+        row = profiles.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+        upto_seq = (int(row["lo"]) + int(row["hi"])) // 2
     return current_table(profiles, value_name="profile", upto_seq=upto_seq, keep_seq=True)
 
 
@@ -122,3 +126,53 @@ def purchase_enrichment_replay(spark: SparkSession, tables: str) -> DataFrame:
     left = lookup_join(purchases(log(spark, tables, PURCHASES)), profiles, "left")
     return write_enrichment(left, "purchase_enrichment_replay")
 
+
+
+# Reference SQL (DuckDB dialect) over views named `profile_changes` and
+# `purchase_events`.
+PURCHASES_SQL = ("SELECT DISTINCT seq, key, value FROM purchase_events "
+                 "WHERE key IS NOT NULL AND value IS NOT NULL")
+
+KEYED_LOG_SQL = ("SELECT DISTINCT seq, log_partition, log_offset, CAST(log_time AS TIMESTAMP) AS log_time, "
+                 "key, value FROM purchase_events")
+
+PURCHASE_COUNTS_SQL = "SELECT key, count(*) AS count FROM (" + PURCHASES_SQL + ") GROUP BY key"
+
+COMPACTED_PROFILES_SQL = ("SELECT seq, key, value FROM profile_changes WHERE key IS NOT NULL "
+                          "QUALIFY row_number() OVER (PARTITION BY key ORDER BY seq DESC) = 1")
+
+CURRENT_PROFILES_SQL = ("SELECT key, value AS profile FROM (" + COMPACTED_PROFILES_SQL + ") "
+                        "WHERE value IS NOT NULL")
+
+PROFILES_AT_MIDPOINT_SQL = (
+    "SELECT key, value AS profile, seq FROM (SELECT seq, key, value FROM profile_changes "
+    "WHERE key IS NOT NULL AND seq <= (SELECT (min(seq) + max(seq)) // 2 FROM profile_changes) "
+    "QUALIFY row_number() OVER (PARTITION BY key ORDER BY seq DESC) = 1) WHERE value IS NOT NULL")
+
+FINAL_PROFILE_LEFT_SQL = (
+    "SELECT p.seq, p.key, p.value AS purchase, c.profile, "
+    "'Purchase: ' || p.value || ', User: ' || coalesce(c.profile, 'null') AS value "
+    "FROM (" + PURCHASES_SQL + ") p LEFT JOIN (" + CURRENT_PROFILES_SQL + ") c USING (key)")
+
+FINAL_PROFILE_INNER_SQL = "SELECT * FROM (" + FINAL_PROFILE_LEFT_SQL + ") WHERE profile IS NOT NULL"
+
+ASOF_MATCH_SQL = (
+    "SELECT p.seq, p.key, p.value AS purchase, pr.seq IS NOT NULL AS found, pr.value AS profile "
+    "FROM (" + PURCHASES_SQL + ") p ASOF LEFT JOIN "
+    "(SELECT seq, key, value FROM profile_changes WHERE key IS NOT NULL) pr "
+    "ON p.key = pr.key AND p.seq > pr.seq")
+
+ASOF_PROFILE_LEFT_SQL = ("SELECT seq, key, purchase, profile, "
+                         "'Purchase: ' || purchase || ', User: ' || coalesce(profile, 'null') AS value "
+                         "FROM (" + ASOF_MATCH_SQL + ")")
+
+ASOF_PROFILE_INNER_SQL = "SELECT * FROM (" + ASOF_PROFILE_LEFT_SQL + ") WHERE profile IS NOT NULL"
+
+UNMATCHED_PURCHASES_SQL = ("SELECT seq, key, purchase, CASE WHEN found THEN 'deleted' ELSE 'no_profile' END AS reason "
+                           "FROM (" + ASOF_MATCH_SQL + ") WHERE profile IS NULL")
+
+LIVE_ENRICHMENT_SQL = ("SELECT seq, 'left' AS sink, key, value FROM (" + ASOF_PROFILE_LEFT_SQL + ") "
+                       "UNION ALL SELECT seq, 'inner' AS sink, key, value FROM (" + ASOF_PROFILE_INNER_SQL + ")")
+
+REPLAY_ENRICHMENT_SQL = ("SELECT seq, 'left' AS sink, key, value FROM (" + FINAL_PROFILE_LEFT_SQL + ") "
+                         "UNION ALL SELECT seq, 'inner' AS sink, key, value FROM (" + FINAL_PROFILE_INNER_SQL + ")")

@@ -137,3 +137,43 @@ def staged_votes(spark: SparkSession, tables: str) -> DataFrame:
     staged = spark.read.parquet(staging)
     table = latest_votes(staged.select("seq", F.col("key").alias("user"), F.col("value").alias("color")))
     return table.select("user", "color")
+
+
+# Reference SQL (DuckDB dialect) over a view named `color_votes`.
+WELL_FORMED_VOTES_SQL = r"""
+SELECT seq, value FROM color_votes WHERE regexp_full_match(value, '[A-Za-z0-9_]+,[A-Za-z0-9_]+')
+"""
+
+REKEYED_VOTES_SQL = ("SELECT seq, lower(split_part(value, ',', 1)) AS user, lower(split_part(value, ',', 2)) AS color "
+                     "FROM (" + WELL_FORMED_VOTES_SQL + ")")
+
+VALID_VOTES_SQL = "SELECT * FROM (" + REKEYED_VOTES_SQL + ") WHERE color IN ('green', 'red', 'blue')"
+
+VOTE_REJECTS_SQL = r"""
+SELECT seq, value,
+       CASE WHEN value IS NULL THEN 'null_value'
+            WHEN NOT regexp_full_match(value, '[A-Za-z0-9_]+,[A-Za-z0-9_]+') THEN 'bad_format'
+            ELSE 'color_not_allowed' END AS reason
+FROM color_votes
+WHERE value IS NULL OR NOT regexp_full_match(value, '[A-Za-z0-9_]+,[A-Za-z0-9_]+')
+   OR lower(split_part(value, ',', 2)) NOT IN ('green', 'red', 'blue')
+"""
+
+LATEST_VOTES_SQL = ("SELECT user, color, seq FROM (" + VALID_VOTES_SQL + ") "
+                    "QUALIFY row_number() OVER (PARTITION BY user ORDER BY seq DESC) = 1")
+
+STAGED_CHOICES_SQL = "SELECT user, color FROM (" + LATEST_VOTES_SQL + ")"
+
+COLOR_TALLY_SQL = ("SELECT color, count(*) FILTER (WHERE latest) AS count FROM ("
+                   "SELECT color, row_number() OVER (PARTITION BY user ORDER BY seq DESC) = 1 AS latest "
+                   "FROM (" + VALID_VOTES_SQL + ")) GROUP BY color")
+
+TALLY_CHANGES_SQL = r"""
+WITH p AS (SELECT seq, color, lag(color) OVER (PARTITION BY user ORDER BY seq) AS prev
+           FROM (""" + VALID_VOTES_SQL + r""")),
+d AS (SELECT seq, 0 AS step, prev AS color, -1 AS delta FROM p WHERE prev IS NOT NULL
+      UNION ALL SELECT seq, 1 AS step, color, 1 AS delta FROM p)
+SELECT seq, CAST(step AS INTEGER) AS step, color,
+       CAST(sum(delta) OVER (PARTITION BY color ORDER BY seq, step ROWS UNBOUNDED PRECEDING) AS BIGINT) AS count
+FROM d
+"""

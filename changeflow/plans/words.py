@@ -140,3 +140,46 @@ def count_words_between(lines: DataFrame, after: int | None, upto: int | None) -
     if upto is not None:
         sel = sel.where(F.col("seq") <= F.lit(upto))
     return count_words(sel)
+
+
+# Reference SQL (DuckDB dialect) over views named after the logs, used by the
+# tests as an independent statement of each result. DuckDB's `lower` maps
+# only single characters, so the dotted capital I and the word-final sigma
+# are rewritten first to give the Unicode default full mapping.
+LOWERED_LINES_SQL = r"""
+SELECT seq, key,
+       lower(regexp_replace(regexp_replace(value, 'İ', 'i̇', 'g'),
+                            '(\p{L}\p{M}*)Σ(\P{L}|$)', '\1ς\2', 'g')) AS value
+FROM text_lines WHERE value IS NOT NULL
+"""
+
+LINE_TOKENS_SQL = r"""
+SELECT seq, CAST(unnest(range(0, len(toks))) AS INTEGER) AS pos, unnest(toks) AS token
+FROM (SELECT seq,
+             CASE WHEN value = '' THEN ['']
+                  WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+                  ELSE string_split(rtrim(value, ' '), ' ') END AS toks
+      FROM (""" + LOWERED_LINES_SQL + r"""))
+"""
+
+WORD_COUNTS_SQL = ("SELECT token AS word, count(*) AS count FROM (" + LINE_TOKENS_SQL + ") GROUP BY token")
+
+TOP_WORDS_SQL = ("SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count "
+                 "FROM (" + WORD_COUNTS_SQL + ") ORDER BY rank LIMIT 100")
+
+WORD_COUNT_WIRE_SQL = ("SELECT word AS key, from_hex(lpad(to_hex(count), 16, '0')) AS value "
+                       "FROM (" + WORD_COUNTS_SQL + ")")
+
+WORD_RUNNING_COUNTS_SQL = ("SELECT seq, pos, token AS word, count(*) OVER (PARTITION BY token ORDER BY seq, pos "
+                           "ROWS UNBOUNDED PRECEDING) AS count FROM (" + LINE_TOKENS_SQL + ")")
+
+WORD_COUNT_BATCH_UPDATES_SQL = r"""
+WITH batched AS (
+  SELECT seq, (row_number() OVER (ORDER BY seq) - 1) // 10000 + 1 AS batch FROM text_lines),
+per_batch AS (
+  SELECT b.batch, t.token AS word, count(*) AS n
+  FROM (""" + LINE_TOKENS_SQL + r""") t JOIN batched b USING (seq) GROUP BY ALL)
+SELECT CAST(batch AS BIGINT) AS batch, word,
+       CAST(sum(n) OVER (PARTITION BY word ORDER BY batch ROWS UNBOUNDED PRECEDING) AS BIGINT) AS count
+FROM per_batch
+"""
