@@ -1,0 +1,195 @@
+"""Keyed stateful processors for `transformWithStateInPandas`.
+
+Each processor keeps one small state row per key and folds that key's new
+rows of a micro-batch in arrival order (`seq`). A key's rows may come in
+several Arrow chunks and unsorted, so they are gathered for the batch and
+sorted first; the batch size is bounded by the source's per-trigger limit.
+
+Records that were applied before are recognised by their `seq`: within a
+key, records arrive in seq order, so a record whose seq is not above the
+key's last applied seq is a replay and is skipped. This keeps exactly-once
+application with state that does not grow with the number of records.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+WORD_CHANGE_SCHEMA = "seq bigint, pos int, word string, count bigint"
+VOTE_DELTA_SCHEMA = "seq bigint, step int, color string, delta bigint"
+TALLY_CHANGE_SCHEMA = "seq bigint, step int, color string, count bigint"
+TXN_OUT_SCHEMA = ("kind string, seq bigint, key string, value string, reason string, name string, "
+                  "amount bigint, count bigint, balance bigint, time string")
+ENRICHED_SCHEMA = "seq bigint, key string, purchase string, profile string, value string"
+
+
+def _gather(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
+    chunks = list(rows)
+    pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    return pdf.sort_values(order, kind="stable").reset_index(drop=True)
+
+
+class RunningWordCount(StatefulProcessor):
+    """Per word: after each occurrence, the word's count so far. State: the count."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("count", "count bigint")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _gather(rows, ["seq", "pos"]).drop_duplicates(["seq", "pos"])
+        start = self.state.get()[0] if self.state.exists() else 0
+        pdf["count"] = start + pd.RangeIndex(1, len(pdf) + 1).to_numpy()
+        self.state.update((int(pdf["count"].iloc[-1]),))
+        yield pdf[["seq", "pos", "word", "count"]]
+
+    def close(self) -> None:
+        pass
+
+
+class VoteRetraction(StatefulProcessor):
+    """Per user: for each valid vote, -1 for the previous color (if any), then +1 for the new one.
+
+    State: the user's current color and the seq of that vote.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("choice", "color string, seq bigint")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _gather(rows, ["seq"]).drop_duplicates(["seq"])
+        prev, last = (self.state.get() if self.state.exists() else (None, None))
+        if last is not None:
+            pdf = pdf[pdf["seq"] > last]
+        if pdf.empty:
+            return
+        before = pdf["color"].shift(1)
+        before.iloc[0] = prev
+        retract = pd.DataFrame({"seq": pdf["seq"], "step": 0, "color": before, "delta": -1})
+        retract = retract[retract["color"].notna()]
+        add = pd.DataFrame({"seq": pdf["seq"], "step": 1, "color": pdf["color"], "delta": 1})
+        self.state.update((pdf["color"].iloc[-1], int(pdf["seq"].iloc[-1])))
+        yield pd.concat([retract, add], ignore_index=True)
+
+    def close(self) -> None:
+        pass
+
+
+class RunningTally(StatefulProcessor):
+    """Per color: the count after each change, in (seq, step) order. State: the count."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("count", "count bigint")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _gather(rows, ["seq", "step"])
+        start = self.state.get()[0] if self.state.exists() else 0
+        pdf["count"] = start + pdf["delta"].cumsum().to_numpy()
+        self.state.update((int(pdf["count"].iloc[-1]),))
+        yield pdf[["seq", "step", "color", "count"]]
+
+    def close(self) -> None:
+        pass
+
+
+class TransactionFold(StatefulProcessor):
+    """Per account: applies each good transaction once, in seq order.
+
+    Input rows carry the typed fields and `reason` (null when good). The
+    `mode` decides the output: "records" emits every new record once (kind
+    `good` or `reject`); "changelog" emits a `balance` row after every good
+    record; "table" emits rejects plus one `balance` row per account changed
+    in the batch. State: count, balance, time and the last applied seq.
+    """
+
+    def __init__(self, mode: str = "table"):
+        self.mode = mode
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState(
+            "account", "count bigint, balance bigint, time string, last_seq bigint")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _gather(rows, ["seq"]).drop_duplicates(["seq"])
+        count, balance, time, last = (self.state.get() if self.state.exists() else (0, 0, None, None))
+        if last is not None:
+            pdf = pdf[pdf["seq"] > last]
+        if pdf.empty:
+            return
+        is_good = pdf["reason"].isna()
+        good = pdf[is_good].copy()
+        good["count"] = count + pd.RangeIndex(1, len(good) + 1).to_numpy()
+        good["balance"] = balance + good["amount"].astype("int64").cumsum().to_numpy()
+        parts = []
+        if self.mode in ("records", "table"):
+            parts.append(pdf[~is_good].assign(kind="reject", name=None, amount=None, time=None))
+        if self.mode == "records":
+            parts.append(good.assign(kind="good", value=None, count=None, balance=None))
+        elif self.mode == "changelog":
+            parts.append(good.assign(kind="balance", value=None, name=None, amount=None))
+        elif len(good):
+            parts.append(good.tail(1).assign(kind="balance", value=None, name=None, amount=None))
+        if len(good):
+            last_good = good.iloc[-1]
+            count, balance, time = int(last_good["count"]), int(last_good["balance"]), last_good["time"]
+        self.state.update((int(count), int(balance), time, int(pdf["seq"].max())))
+        out = pd.concat([p for p in parts if len(p)], ignore_index=True) if any(len(p) for p in parts) else None
+        if out is not None:
+            yield out.reindex(columns=["kind", "seq", "key", "value", "reason", "name", "amount",
+                                       "count", "balance", "time"])
+
+    def close(self) -> None:
+        pass
+
+
+class ProfileEnrichment(StatefulProcessor):
+    """Per user: applies profile changes and enriches purchases with the profile in force.
+
+    Input rows are the two logs unioned: `side` 0 for a profile record
+    (value null deletes), 1 for a purchase. On an equal seq the profile
+    change applies first. State: the profile (if any) and the last seq seen
+    on each side, which also drops replayed records.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState(
+            "user", "has_profile boolean, profile string, last_profile bigint, last_purchase bigint")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _gather(rows, ["seq", "side"]).drop_duplicates(["seq", "side"])
+        has, profile, last_pr, last_pu = (self.state.get() if self.state.exists()
+                                          else (False, None, None, None))
+        is_profile = pdf["side"] == 0
+        floor_pr = last_pr if last_pr is not None else -(2 ** 63)
+        floor_pu = last_pu if last_pu is not None else -(2 ** 63)
+        pdf = pdf[(is_profile & (pdf["seq"] > floor_pr)) | (~is_profile & (pdf["seq"] > floor_pu))]
+        if pdf.empty:
+            return
+        side = pdf["side"].to_numpy()
+        values = pdf["value"].astype(object).where(pdf["value"].notna(), None).to_numpy()
+        seqs = pdf["seq"].to_numpy()
+        # Position of the newest profile row at or before each row (NaN: none in this batch).
+        newest = pd.Series(np.where(side == 0, np.arange(len(pdf)), np.nan)).ffill().to_numpy()
+        buys = side == 1
+        at = newest[buys]
+        from_batch = values[np.nan_to_num(at, nan=0).astype(int)] if len(at) else values[:0]
+        found = np.where(np.isnan(at), profile if has else None, from_batch)
+        out = pd.DataFrame({"seq": seqs[buys], "key": key[0], "purchase": values[buys],
+                            "profile": pd.Series(found, dtype=object)})
+        out["value"] = ("Purchase: " + out["purchase"] + ", User: "
+                        + out["profile"].where(out["profile"].notna(), "null"))
+        if (side == 0).any():
+            last_value = values[np.flatnonzero(side == 0)[-1]]
+            has, profile = last_value is not None, last_value
+            last_pr = int(seqs[side == 0].max())
+        if buys.any():
+            last_pu = int(seqs[buys].max())
+        self.state.update((bool(has), profile, last_pr, last_pu))
+        if len(out):
+            yield out
+
+    def close(self) -> None:
+        pass
