@@ -69,10 +69,17 @@ def top_words(spark: SparkSession, tables: str, k: int = 100) -> DataFrame:
         F.col("row.count").alias("count"))
 
 
-def distinct_words_approx(spark: SparkSession, tables: str, rsd: float = 0.005) -> DataFrame:
-    """Estimated number of distinct words (HyperLogLog++), with the exact token total."""
+def distinct_words_approx(spark: SparkSession, tables: str, lg_config_k: int = 16) -> DataFrame:
+    """Estimated number of distinct words, with the exact token total.
+
+    Each task builds a HyperLogLog sketch (DataSketches, 2^`lg_config_k`
+    buckets, about 0.4% relative standard error at the default) and only the
+    sketches are merged, so memory and network stay fixed however many
+    distinct words there are.
+    """
     toks = line_tokens(spread(log(spark, tables, LINES)))
-    return toks.agg(F.approx_count_distinct("token", rsd).cast("double").alias("distinct_words"),
+    return toks.agg(F.hll_sketch_estimate(F.hll_sketch_agg("token", lg_config_k)).cast("double")
+                    .alias("distinct_words"),
                     F.count(F.lit(1)).alias("tokens"))
 
 
@@ -162,6 +169,8 @@ FROM (SELECT seq,
       FROM (""" + LOWERED_LINES_SQL + r"""))
 """
 
+TOKENIZED_LINES_SQL = "SELECT seq, pos, token FROM (" + LINE_TOKENS_SQL + ")"
+
 WORD_COUNTS_SQL = ("SELECT token AS word, count(*) AS count FROM (" + LINE_TOKENS_SQL + ") GROUP BY token")
 
 TOP_WORDS_SQL = ("SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count "
