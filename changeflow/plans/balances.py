@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions import txn_json
 from ..operators.aggregates import count_sum_last, merge_count_sum_last
 from ..operators.ordered import SeqBuckets, global_position, previous_value, running_sums
+from ..sources.logs import distinct_records
 from .common import log, materialize, spread
 
 TXNS = "bank_txns"
@@ -27,11 +28,13 @@ USABLE_TIME = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?\z"
 def parse(txns: DataFrame) -> DataFrame:
     """One row per distinct record with `reason` (null when good), `name`, `amount`, `time`.
 
-    JSON is parsed before de-duplication, so the shuffle on `seq` carries the
-    compact typed fields rather than the raw text; copies parse identically.
+    JSON is parsed before de-duplication, so the shuffle carries the compact
+    typed fields rather than the raw text (the raw value is kept for
+    rejects only); copies of a record parse identically.
     """
     typed = txn_json.with_txn_fields(spread(txns).select("seq", "key", "value"))
-    return typed.dropDuplicates(["seq"])
+    typed = typed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    return distinct_records(typed)
 
 
 def good(parsed: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import lowercase, tokens
+from ..functions.text import lowercase, split_on_space
 from ..functions.wire import long_to_bytes
 from ..operators.ordered import SeqBuckets, global_position, running_sums
 from .common import log, materialize, spread
@@ -20,8 +20,8 @@ LINES = "text_lines"
 
 def line_tokens(lines: DataFrame) -> DataFrame:
     """One row per token: `seq` of its line, 0-based `pos`, `token`. Null lines give none."""
-    return (lines.where(F.col("value").isNotNull())
-                 .select("seq", F.posexplode(tokens("value")).alias("pos", "token")))
+    lowered = lines.where(F.col("value").isNotNull()).select("seq", lowercase("value").alias("_lc"))
+    return lowered.select("seq", F.posexplode(split_on_space("_lc")).alias("pos", "token"))
 
 
 def count_words(lines: DataFrame) -> DataFrame:
@@ -130,7 +130,8 @@ def word_count_batch_updates(spark: SparkSession, tables: str, rows_per_batch: i
     lines = log(spark, tables, LINES).select("seq", "value")
     batched = _line_batches(lines, rows_per_batch, buckets)
     toks = (batched.where(F.col("value").isNotNull())
-            .select("batch", F.explode(tokens("value")).alias("word")))
+            .select("batch", lowercase("value").alias("_lc"))
+            .select("batch", F.explode(split_on_space("_lc")).alias("word")))
     per_batch = toks.groupBy("batch", "word").agg(F.count(F.lit(1)).alias("n"))
     nb = max(1, -(-lines.count() // rows_per_batch))
     batch_buckets = SeqBuckets(1, nb, min(nb, spark.sparkContext.defaultParallelism * 4))

@@ -75,9 +75,13 @@ def read_kafka_log(spark: SparkSession, servers: str, topic: str, streaming: boo
     return kafka_records(raw)
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
+def distinct_records(df: DataFrame, copies_identical: bool = True) -> DataFrame:
     """One row per `seq`: rows repeating a seq are copies of one record.
 
-    Shuffles on `seq`, which spreads evenly whatever the key skew.
+    When repeated rows are identical in every column (a replayed batch), a
+    plain `distinct` over the selected columns removes them with a hash
+    aggregate; the shuffle is on all columns, seq included, so it spreads
+    evenly whatever the key skew. Otherwise the first row per `seq` is kept,
+    which needs a sort-based aggregate.
     """
-    return df.dropDuplicates(["seq"])
+    return df.distinct() if copies_identical else df.dropDuplicates(["seq"])
