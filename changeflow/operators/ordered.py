@@ -92,17 +92,21 @@ def previous_value(df: DataFrame, keys: list[str], order: str, value: str, out:
 def global_position(df: DataFrame, order: str, buckets: SeqBuckets, out: str = "position") -> DataFrame:
     """Add `out`, the 0-based place of each row in the total order of `order`.
 
-    Rows are counted per bucket (one small aggregate, at most `buckets.count`
-    numbers brought to the driver), and each bucket numbers its own rows.
+    Rows are counted per bucket (one small aggregate: at most
+    `buckets.count` numbers reach the driver), the counts become a table of
+    starting offsets with one row per bucket, and each bucket numbers its
+    own rows. The offsets table has a known size, `buckets.count` rows, so
+    it is broadcast.
     """
-    b = buckets.column(order)
-    d = df.withColumn(BUCKET, b)
-    counts = {r[BUCKET]: r["n"] for r in d.groupBy(BUCKET).agg(F.count("*").alias("n")).collect()}
+    spark = df.sparkSession
+    d = df.withColumn(BUCKET, buckets.column(order))
+    counts = {r[BUCKET]: r["n"] for r in d.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("n")).collect()}
     offsets, run = [], 0
     for i in range(buckets.count):
-        offsets.append(run)
+        offsets.append((i, run))
         run += counts.get(i, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col(BUCKET) + 1)
+    table = spark.createDataFrame(offsets, f"{BUCKET} int, _offset bigint")
     w = Window.partitionBy(BUCKET).orderBy(order)
-    return (d.withColumn(out, offset + F.row_number().over(w) - 1)
-             .drop(BUCKET))
+    return (d.join(F.broadcast(table), BUCKET)
+             .withColumn(out, F.col("_offset") + F.row_number().over(w) - 1)
+             .drop(BUCKET, "_offset"))
