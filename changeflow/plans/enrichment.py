@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import asof_join, asof_profiles, lookup_join
-from ..operators.ordered import SeqBuckets
+from ..operators.ordered import SeqBuckets, previous_value
 from ..operators.aggregates import count_by_key
 from ..operators.tables import compact, current_table
 from ..sources.logs import distinct_records
@@ -176,3 +176,35 @@ LIVE_ENRICHMENT_SQL = ("SELECT seq, 'left' AS sink, key, value FROM (" + ASOF_PR
 
 REPLAY_ENRICHMENT_SQL = ("SELECT seq, 'left' AS sink, key, value FROM (" + FINAL_PROFILE_LEFT_SQL + ") "
                          "UNION ALL SELECT seq, 'inner' AS sink, key, value FROM (" + FINAL_PROFILE_INNER_SQL + ")")
+
+
+def profile_history(spark: SparkSession, tables: str, buckets: int | None = None) -> DataFrame:
+    """Per user: how often the profile changed, was deleted and came back after a deletion.
+
+    Returns `key, changes, deletions, recreations, first_seq, last_seq,
+    has_profile`. A re-creation is a non-null record whose previous record
+    (in seq order) was a deletion; the previous record is found with the
+    bucketed operator, so very active users do not end up in one task.
+    """
+    profiles = log(spark, tables, PROFILES).where(F.col("key").isNotNull()).select("seq", "key", "value")
+    b = SeqBuckets.of(profiles, "seq", buckets)
+    marked = profiles.withColumn("deleted", F.col("value").isNull())
+    with_prev = previous_value(marked, ["key"], "seq", "deleted", "prev_deleted", b.column("seq"))
+    return with_prev.groupBy("key").agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.count_if(F.col("deleted")).alias("deletions"),
+        F.count_if(~F.col("deleted") & F.coalesce(F.col("prev_deleted"), F.lit(False))).alias("recreations"),
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+        (~F.max_by("deleted", "seq")).alias("has_profile"))
+
+
+PROFILE_HISTORY_SQL = r"""
+WITH p AS (SELECT seq, key, value IS NULL AS deleted,
+                  lag(value IS NULL) OVER (PARTITION BY key ORDER BY seq) AS prev_deleted
+           FROM profile_changes WHERE key IS NOT NULL)
+SELECT key, count(*) AS changes, count(*) FILTER (WHERE deleted) AS deletions,
+       count(*) FILTER (WHERE NOT deleted AND coalesce(prev_deleted, false)) AS recreations,
+       min(seq) AS first_seq, max(seq) AS last_seq, NOT arg_max(deleted, seq) AS has_profile
+FROM p GROUP BY key
+"""

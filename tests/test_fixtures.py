@@ -150,3 +150,19 @@ def test_profile_tables(spark, scratch):
     assert as_of == {"u1": ("First=A2", 4), "u3": ("First=C", 7)}
     counts = {r.key: r["count"] for r in enrichment.purchases_per_user(spark, scratch).collect()}
     assert counts == {"u1": 2, "u2": 1, "u3": 2, "u4": 1}
+
+
+def test_profile_history_counts_recreations(spark, scratch):
+    write_log(spark, scratch, "profile_changes", [(1, "u1", "A"), (2, "u1", None), (3, "u1", "B"), (4, "u1", "B"),
+                                                  (5, "u2", None), (6, "u2", "C"), (7, "u3", "D"), (8, "u3", None),
+                                                  (9, None, "X")])
+    got = {r.key: tuple(r)[1:] for r in enrichment.profile_history(spark, scratch, buckets=3).collect()}
+    assert got == {"u1": (4, 1, 1, 1, 4, True), "u2": (2, 1, 1, 5, 6, True), "u3": (2, 1, 0, 7, 8, False)}
+
+
+def test_hot_keys_rank_and_share(spark, scratch):
+    from changeflow.plans import skew
+    for name in skew.LOGS:
+        write_log(spark, scratch, name, [(1, "a", "x"), (2, "b", "x"), (3, "a", "x"), (3, "a", "x"), (4, None, "x")])
+    rows = [tuple(r) for r in skew.hot_keys(spark, scratch, k=2).collect() if r.log == "bank_txns"]
+    assert rows == [("bank_txns", 1, "a", 2, 0.5), ("bank_txns", 2, None, 1, 0.25)]
