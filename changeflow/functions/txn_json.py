@@ -74,14 +74,16 @@ def name_text(v: Column) -> Column:
 def with_txn_fields(df: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
     """Add `reason` (null for a good record), `name`, `amount` and `time`.
 
-    The JSON text is parsed once per row into a VARIANT column that the
-    derived columns share; it is dropped again before returning.
+    The JSON text is parsed once per row into a VARIANT column, and the four
+    fields are produced together by one generator over it. Jobs then filter
+    on `reason`; a filter on generator output stays after the generator, so
+    the parse runs once, where the rows are. With plain columns the
+    optimizer would push the filter, with its own copy of the parse, down
+    to the scan, and every record would be parsed twice.
     """
-    parsed_df = df.withColumn("_txn", parsed(F.col(value)))
     v = F.col("_txn")
-    return (parsed_df
-            .withColumn("reason", reason(F.col(key), F.col(value), v))
-            .withColumn("name", name_text(v))
-            .withColumn("amount", amount(v))
-            .withColumn("time", time_text(v))
-            .drop("_txn"))
+    fields = F.struct(reason(F.col(key), F.col(value), v).alias("reason"), name_text(v).alias("name"),
+                      amount(v).alias("amount"), time_text(v).alias("time"))
+    others = [F.col(c) for c in df.columns]
+    return (df.withColumn("_txn", parsed(F.col(value)))
+              .select(*others, F.inline(F.array(fields))))
