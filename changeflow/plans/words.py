@@ -94,7 +94,9 @@ def frequent_words_approx(spark: SparkSession, tables: str, share: float = 0.001
     every word at the threshold and none well below it.
     """
     toks = line_tokens(spread(log(spark, tables, LINES)))
-    max_items = int(1 / share) + 1
+    # At most 1/share words can reach the threshold; twice that many are
+    # returned so that no word near it is cut off by the top-k.
+    max_items = 2 * int(1 / share) + 1
     sketch = toks.agg(
         F.count(F.lit(1)).alias("total"),
         F.expr(f"approx_top_k(token, {max_items}, {tracked})").alias("top"))
