@@ -10,9 +10,13 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def build_session(app_name: str = "changeflow", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings these jobs rely on."""
-    builder = SparkSession.builder.appName(app_name)
+                  shuffle_partitions: int | None = None, ui: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the settings these jobs rely on.
+
+    Adaptive execution (with skew-join splitting) is on, times are UTC,
+    streaming state lives in RocksDB, and the web UI is off unless `ui`.
+    """
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", str(ui).lower())
     if master:
         builder = builder.master(master)
     builder = (builder
