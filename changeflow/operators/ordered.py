@@ -89,24 +89,25 @@ def previous_value(df: DataFrame, keys: list[str], order: str, value: str, out:
             .drop(BUCKET, "_prev_in", "_first", "_carry"))
 
 
-def global_position(df: DataFrame, order: str, buckets: SeqBuckets, out: str = "position") -> DataFrame:
+def global_position(df: DataFrame, order: str, buckets: SeqBuckets,
+                    out: str = "position") -> tuple[DataFrame, int]:
     """Add `out`, the 0-based place of each row in the total order of `order`.
 
-    Rows are counted per bucket (one small aggregate: at most
-    `buckets.count` numbers reach the driver), the counts become a table of
-    starting offsets with one row per bucket, and each bucket numbers its
-    own rows. The offsets table has a known size, `buckets.count` rows, so
-    it is broadcast.
+    Returns the frame and its number of rows. Rows are counted per bucket
+    (one small aggregate: at most `buckets.count` numbers reach the
+    driver), the counts become starting offsets, and each bucket numbers its
+    own rows. The offsets are passed back as one text literal that the
+    optimizer folds into a constant array, so no table is shipped and no
+    join is planned.
     """
-    spark = df.sparkSession
     d = df.withColumn(BUCKET, buckets.column(order))
     counts = {r[BUCKET]: r["n"] for r in d.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("n")).collect()}
     offsets, run = [], 0
     for i in range(buckets.count):
-        offsets.append((i, run))
+        offsets.append(run)
         run += counts.get(i, 0)
-    table = spark.createDataFrame(offsets, f"{BUCKET} int, _offset bigint")
+    starts = F.split(F.lit(",".join(str(o) for o in offsets)), ",").cast("array<bigint>")
     w = Window.partitionBy(BUCKET).orderBy(order)
-    return (d.join(F.broadcast(table), BUCKET)
-             .withColumn(out, F.col("_offset") + F.row_number().over(w) - 1)
-             .drop(BUCKET, "_offset"))
+    placed = (d.withColumn(out, F.element_at(starts, F.col(BUCKET) + 1) + F.row_number().over(w) - 1)
+              .drop(BUCKET))
+    return placed, run

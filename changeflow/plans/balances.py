@@ -142,8 +142,7 @@ def balance_batch_updates(spark: SparkSession, tables: str, records_per_batch: i
     b = SeqBuckets.of(txns, "seq", buckets)
     parsed = parse(txns).persist()
     try:
-        total = parsed.count()
-        placed = global_position(parsed, "seq", b)
+        placed, total = global_position(parsed, "seq", b)
         batched = placed.withColumn("batch", (F.floor(F.col("position") / records_per_batch) + 1)
                                     .cast("bigint"))
         per_batch = (batched.where(F.col("reason").isNull())

@@ -26,7 +26,7 @@ def top_keys(records: DataFrame, name: str, k: int) -> DataFrame:
     total is one scalar aggregate.
     """
     counts = records.groupBy("key").agg(F.count(F.lit(1)).alias("records"))
-    total = records.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("records")).scalar()
     top = counts.orderBy(F.col("records").desc(), F.col("key").asc_nulls_first()).limit(k)
     ranked = top.agg(F.sort_array(F.collect_list(F.struct(
         (-F.col("records")).alias("neg"), F.col("key").isNotNull().alias("has_key"), F.col("key"),

@@ -119,23 +119,23 @@ def word_count_changelog(spark: SparkSession, tables: str, buckets: int | None =
     return materialize(counted.select("seq", "pos", "word", "count"), "word_count_changelog")
 
 
-def _line_batches(lines: DataFrame, rows_per_batch: int, buckets: int | None) -> DataFrame:
-    """Number consecutive runs of `rows_per_batch` lines in seq order from 1."""
+def _line_batches(lines: DataFrame, rows_per_batch: int, buckets: int | None) -> tuple[DataFrame, int]:
+    """Number consecutive runs of `rows_per_batch` lines in seq order from 1; also the line count."""
     b = SeqBuckets.of(lines, "seq", buckets)
-    placed = global_position(lines, "seq", b)
-    return placed.withColumn("batch", (F.floor(F.col("position") / rows_per_batch) + 1).cast("bigint"))
+    placed, total = global_position(lines, "seq", b)
+    return placed.withColumn("batch", (F.floor(F.col("position") / rows_per_batch) + 1).cast("bigint")), total
 
 
 def word_count_batch_updates(spark: SparkSession, tables: str, rows_per_batch: int = 10_000,
                              buckets: int | None = None) -> DataFrame:
     """Per arrival batch of lines, the new total of every word that occurred in it."""
     lines = log(spark, tables, LINES).select("seq", "value")
-    batched = _line_batches(lines, rows_per_batch, buckets)
+    batched, total = _line_batches(lines, rows_per_batch, buckets)
     toks = (batched.where(F.col("value").isNotNull())
             .select("batch", lowercase("value").alias("_lc"))
             .select("batch", F.explode(split_on_space("_lc")).alias("word")))
     per_batch = toks.groupBy("batch", "word").agg(F.count(F.lit(1)).alias("n"))
-    nb = max(1, -(-lines.count() // rows_per_batch))
+    nb = max(1, -(-total // rows_per_batch))
     batch_buckets = SeqBuckets(1, nb, min(nb, spark.sparkContext.defaultParallelism * 4))
     totals = running_sums(per_batch, ["word"], ["batch"], {"count": F.col("n")},
                           batch_buckets.column("batch"))

@@ -64,8 +64,9 @@ def test_previous_value_equals_lag(spark, rows, buckets):
 def test_global_position_is_rank(spark, n, buckets, gap):
     df = spark.createDataFrame([(i * gap + (i % 3),) for i in range(n)], "seq long")
     b = SeqBuckets.of(df, "seq", buckets)
-    got = sorted((r.seq, r.position) for r in global_position(df, "seq", b).collect())
-    assert [p for _, p in got] == list(range(n))
+    placed, total = global_position(df, "seq", b)
+    got = sorted((r.seq, r.position) for r in placed.collect())
+    assert [p for _, p in got] == list(range(n)) and total == n
 
 
 profile_rows = st.lists(st.tuples(keys, st.one_of(st.none(), st.sampled_from(["", "p1", "p2", "p3"]))),
