@@ -1,8 +1,8 @@
 """Transaction JSON: validation, reject reasons and the field coercions.
 
 A transaction value is a JSON object with `amount` and `time` (and usually
-`name`). The coercions follow the lenient reading of the original balance
-application:
+`name`). The coercions are lenient, so that one oddly typed field does not
+cost a transaction:
 
 * amount: a number truncated toward zero; a string holding a decimal number
   (surrounding white space ignored) likewise; true 1, false 0; anything else 0.

@@ -8,16 +8,16 @@ from .conftest import write_log
 
 
 def test_word_changelog_counts_carry_across_lines(spark, scratch):
-    write_log(spark, scratch, "text_lines", [(1, None, "testing Kafka Streams"), (2, None, "testing Kafka again")])
+    write_log(spark, scratch, "text_lines", [(1, None, "testing Spark jobs"), (2, None, "testing Spark again")])
     rows = sorted(tuple(r) for r in words.word_count_changelog(spark, scratch, buckets=3).collect())
-    assert rows == [(1, 0, "testing", 1), (1, 1, "kafka", 1), (1, 2, "streams", 1),
-                    (2, 0, "testing", 2), (2, 1, "kafka", 2), (2, 2, "again", 1)]
+    assert rows == [(1, 0, "testing", 1), (1, 1, "spark", 1), (1, 2, "jobs", 1),
+                    (2, 0, "testing", 2), (2, 1, "spark", 2), (2, 2, "again", 1)]
 
 
 def test_word_changelog_case_folding(spark, scratch):
-    write_log(spark, scratch, "text_lines", [(1, None, "KAFKA kafka Kafka")])
+    write_log(spark, scratch, "text_lines", [(1, None, "SPARK spark Spark")])
     rows = sorted(tuple(r) for r in words.word_count_changelog(spark, scratch).collect())
-    assert rows == [(1, 0, "kafka", 1), (1, 1, "kafka", 2), (1, 2, "kafka", 3)]
+    assert rows == [(1, 0, "spark", 1), (1, 1, "spark", 2), (1, 2, "spark", 3)]
 
 
 def test_word_count_edges(spark, scratch):

@@ -43,9 +43,9 @@ KAFKA_SCHEMA = T.StructType([
 def test_kafka_records_project_onto_the_envelope(spark):
     when = dt.datetime(2026, 1, 2, 3, 4, 5)
     raw = spark.createDataFrame([
-        (b"user-1", b"First=A", "user-data", 0, 7, when, 0),
-        (None, b"\xff\xfeok", "user-data", 3, 2, when, 0),
-        (b"user-2", None, "user-data", 3, 3, when, 0),
+        (b"user-1", b"First=A", "profiles", 0, 7, when, 0),
+        (None, b"\xff\xfeok", "profiles", 3, 2, when, 0),
+        (b"user-2", None, "profiles", 3, 3, when, 0),
     ], KAFKA_SCHEMA)
     rows = sorted(kafka_records(raw).collect(), key=lambda r: r.seq)
     assert [c for c in kafka_records(raw).columns] == LOG_COLUMNS
