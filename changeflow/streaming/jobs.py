@@ -44,22 +44,40 @@ def _use_rocksdb(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def _start(writer, checkpoint: str, available_now: bool, processing_time: str) -> StreamingQuery:
+def _start(df: DataFrame, writer, checkpoint: str, available_now: bool, processing_time: str,
+           state_partitions: int | None) -> StreamingQuery:
+    """Start a query; `state_partitions` sets how many partitions its keyed state has.
+
+    A query copies the session's settings when it starts and its checkpoint
+    keeps the partition count from then on, so the setting is applied only
+    around `start` and matters only for a new checkpoint. Size it to the
+    cluster's cores; Spark's default of 200 is too many for a small stream
+    and too few for a large one.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    if not state_partitions:
+        return writer.start()
+    conf = df.sparkSession.conf
+    key = "spark.sql.shuffle.partitions"
+    before = conf.get(key)
+    conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set(key, before)
 
 
 def _append_files(df: DataFrame, output: str, checkpoint: str, available_now: bool,
-                  processing_time: str) -> StreamingQuery:
+                  processing_time: str, state_partitions: int | None = None) -> StreamingQuery:
     w = df.writeStream.format("parquet").option("path", output).outputMode("append")
-    return _start(w, checkpoint, available_now, processing_time)
+    return _start(df, w, checkpoint, available_now, processing_time, state_partitions)
 
 
 def _per_batch(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, mode: str,
-               available_now: bool, processing_time: str) -> StreamingQuery:
+               available_now: bool, processing_time: str, state_partitions: int | None = None) -> StreamingQuery:
     w = df.writeStream.outputMode(mode).foreachBatch(sink)
-    return _start(w, checkpoint, available_now, processing_time)
+    return _start(df, w, checkpoint, available_now, processing_time, state_partitions)
 
 
 def _fan_out(outputs: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]],
@@ -92,7 +110,7 @@ def _lines_tokens(lines: DataFrame) -> DataFrame:
 
 def word_count_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                       max_files_per_trigger: int | None = None, available_now: bool = True,
-                      processing_time: str = "1 minute") -> StreamingQuery:
+                      processing_time: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
     """Word counts kept up to date; each batch writes the counts that changed.
 
     The current table is `sources.sinks.latest_by_batch(output, ["word"])`.
@@ -100,18 +118,18 @@ def word_count_stream(spark: SparkSession, source: str, output: str, checkpoint:
     lines = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     counts = _lines_tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     sink = _fan_out({"counts": (output, lambda b: b)}, None)
-    return _per_batch(counts, sink, checkpoint, "update", available_now, processing_time)
+    return _per_batch(counts, sink, checkpoint, "update", available_now, processing_time, state_partitions)
 
 
 def word_count_changelog_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                                 max_files_per_trigger: int | None = None, available_now: bool = True,
-                                processing_time: str = "1 minute") -> StreamingQuery:
+                                processing_time: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
     """A word's running count after each occurrence, appended once per token."""
     _use_rocksdb(spark)
     lines = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     changes = _lines_tokens(lines).groupBy("word").transformWithStateInPandas(
         P.RunningWordCount(), outputStructType=P.WORD_CHANGE_SCHEMA, outputMode="Append", timeMode="None")
-    return _append_files(changes, output, checkpoint, available_now, processing_time)
+    return _append_files(changes, output, checkpoint, available_now, processing_time, state_partitions)
 
 
 def _valid_votes(votes: DataFrame) -> DataFrame:
@@ -120,7 +138,7 @@ def _valid_votes(votes: DataFrame) -> DataFrame:
 
 def preference_tally_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                             max_files_per_trigger: int | None = None, available_now: bool = True,
-                            processing_time: str = "1 minute") -> StreamingQuery:
+                            processing_time: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
     """The color tally, retracting a user's old color when they vote again.
 
     Per-user state turns each vote into -1/+1 changes; a streaming sum per
@@ -133,13 +151,13 @@ def preference_tally_stream(spark: SparkSession, source: str, output: str, check
         P.VoteRetraction(), outputStructType=P.VOTE_DELTA_SCHEMA, outputMode="Append", timeMode="None")
     tally = deltas.groupBy("color").agg(F.sum("delta").cast("bigint").alias("count"))
     sink = _fan_out({"tally": (output, lambda b: b)}, None)
-    return _per_batch(tally, sink, checkpoint, "update", available_now, processing_time)
+    return _per_batch(tally, sink, checkpoint, "update", available_now, processing_time, state_partitions)
 
 
 def preference_tally_changelog_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                                       max_files_per_trigger: int | None = None,
                                       available_now: bool = True,
-                                      processing_time: str = "1 minute") -> StreamingQuery:
+                                      processing_time: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
     """Retract-then-add tally changes per vote, appended once each."""
     _use_rocksdb(spark)
     votes = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
@@ -147,7 +165,7 @@ def preference_tally_changelog_stream(spark: SparkSession, source: str, output:
         P.VoteRetraction(), outputStructType=P.VOTE_DELTA_SCHEMA, outputMode="Append", timeMode="None")
     changes = deltas.groupBy("color").transformWithStateInPandas(
         P.RunningTally(), outputStructType=P.TALLY_CHANGE_SCHEMA, outputMode="Append", timeMode="None")
-    return _append_files(changes, output, checkpoint, available_now, processing_time)
+    return _append_files(changes, output, checkpoint, available_now, processing_time, state_partitions)
 
 
 def _typed_txns(txns: DataFrame) -> DataFrame:
@@ -165,7 +183,7 @@ def _fold_txns(txns: DataFrame, mode: str) -> DataFrame:
 
 def account_balances_stream(spark: SparkSession, source: str, output: str, rejects: str, checkpoint: str,
                             max_files_per_trigger: int | None = None, available_now: bool = True,
-                            processing_time: str = "1 minute",
+                            processing_time: str = "1 minute", state_partitions: int | None = None,
                             on_batch_written: BatchHook | None = None) -> StreamingQuery:
     """Account balances, exactly once: every record applied once, replays ignored.
 
@@ -183,23 +201,23 @@ def account_balances_stream(spark: SparkSession, source: str, output: str, rejec
         "rejects": (rejects, lambda b: b.where(F.col("kind") == "reject")
                     .select("seq", "key", "value", "reason")),
     }, on_batch_written)
-    return _per_batch(folded, sink, checkpoint, "append", available_now, processing_time)
+    return _per_batch(folded, sink, checkpoint, "append", available_now, processing_time, state_partitions)
 
 
 def account_balance_changelog_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                                      max_files_per_trigger: int | None = None,
                                      available_now: bool = True,
-                                     processing_time: str = "1 minute") -> StreamingQuery:
+                                     processing_time: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
     """An account's count, balance and time after every good transaction, appended once each."""
     _use_rocksdb(spark)
     txns = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     rows = _fold_txns(txns, "changelog").select("seq", "key", "count", "balance", "time")
-    return _append_files(rows, output, checkpoint, available_now, processing_time)
+    return _append_files(rows, output, checkpoint, available_now, processing_time, state_partitions)
 
 
 def txn_ingest_stream(spark: SparkSession, source: str, output: str, rejects: str, checkpoint: str,
                       max_files_per_trigger: int | None = None, available_now: bool = True,
-                      processing_time: str = "1 minute",
+                      processing_time: str = "1 minute", state_partitions: int | None = None,
                       on_batch_written: BatchHook | None = None) -> StreamingQuery:
     """Typed transactions and rejects, each record written once to exactly one of them."""
     _use_rocksdb(spark)
@@ -211,12 +229,12 @@ def txn_ingest_stream(spark: SparkSession, source: str, output: str, rejects: st
         "rejects": (rejects, lambda b: b.where(F.col("kind") == "reject")
                     .select("seq", "key", "value", "reason")),
     }, on_batch_written)
-    return _per_batch(records, sink, checkpoint, "append", available_now, processing_time)
+    return _per_batch(records, sink, checkpoint, "append", available_now, processing_time, state_partitions)
 
 
 def current_profiles_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                             max_files_per_trigger: int | None = None, available_now: bool = True,
-                            processing_time: str = "1 minute") -> StreamingQuery:
+                            processing_time: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
     """The current profile table: each batch upserts changed keys, a null profile deleting.
 
     The newest record per key is a streaming aggregate; read the table with
@@ -227,13 +245,13 @@ def current_profiles_stream(spark: SparkSession, source: str, output: str, check
               .groupBy("key").agg(F.max_by(F.struct("seq", "value"), "seq").alias("_r"))
               .select("key", F.col("_r.value").alias("profile")))
     sink = _fan_out({"profiles": (output, lambda b: b)}, None)
-    return _per_batch(newest, sink, checkpoint, "update", available_now, processing_time)
+    return _per_batch(newest, sink, checkpoint, "update", available_now, processing_time, state_partitions)
 
 
 def purchase_enrichment_stream(spark: SparkSession, profiles_source: str, purchases_source: str,
                                left_output: str, inner_output: str, checkpoint: str,
                                max_files_per_trigger: int | None = None, available_now: bool = True,
-                               processing_time: str = "1 minute",
+                               processing_time: str = "1 minute", state_partitions: int | None = None,
                                on_batch_written: BatchHook | None = None) -> StreamingQuery:
     """Purchases enriched with the profile current at their arrival, from both logs as streams.
 
@@ -253,13 +271,13 @@ def purchase_enrichment_stream(spark: SparkSession, profiles_source: str, purcha
         "inner": (inner_output, lambda b: b.where(F.col("profile").isNotNull())
                   .select("seq", "key", "value", "profile")),
     }, on_batch_written)
-    return _per_batch(enriched, sink, checkpoint, "append", available_now, processing_time)
+    return _per_batch(enriched, sink, checkpoint, "append", available_now, processing_time, state_partitions)
 
 
 def enrichment_refreshed_lookup(spark: SparkSession, profiles_path: str, purchases_source: str,
                                 output: str, checkpoint: str,
                                 max_files_per_trigger: int | None = None, available_now: bool = True,
-                                processing_time: str = "1 minute") -> StreamingQuery:
+                                processing_time: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
     """Purchases joined to the profile table re-read at every batch.
 
     A static lookup side would be fixed when the query starts; reading the
@@ -277,23 +295,23 @@ def enrichment_refreshed_lookup(spark: SparkSession, profiles_path: str, purchas
                           render(F.col("purchase"), F.col("profile")).alias("value")))
         write_batch(joined, output, batch_id)
 
-    return _per_batch(clean, sink, checkpoint, "append", available_now, processing_time)
+    return _per_batch(clean, sink, checkpoint, "append", available_now, processing_time, state_partitions)
 
 
 def staging_stream(spark: SparkSession, source: str, staging: str, checkpoint: str,
                    max_files_per_trigger: int | None = None, available_now: bool = True,
-                   processing_time: str = "1 minute") -> StreamingQuery:
+                   processing_time: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
     """First job of the staged tally: append cleaned votes, keyed by user, to a staging log."""
     votes = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     staged = _valid_votes(votes).select("seq", F.col("user").alias("key"), F.col("color").alias("value"))
-    return _append_files(staged, staging, checkpoint, available_now, processing_time)
+    return _append_files(staged, staging, checkpoint, available_now, processing_time, state_partitions)
 
 
 def staged_choices_stream(spark: SparkSession, staging: str, output: str, checkpoint: str,
-                          available_now: bool = True, processing_time: str = "1 minute") -> StreamingQuery:
+                          available_now: bool = True, processing_time: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
     """Second job: read the staging log as an upsert table of each user's current color."""
     staged = spark.readStream.schema("seq bigint, key string, value string").parquet(staging)
     table = (staged.groupBy("key").agg(F.max_by("value", "seq").alias("color"))
              .select(F.col("key").alias("user"), "color"))
     sink = _fan_out({"choices": (output, lambda b: b)}, None)
-    return _per_batch(table, sink, checkpoint, "update", available_now, processing_time)
+    return _per_batch(table, sink, checkpoint, "update", available_now, processing_time, state_partitions)
