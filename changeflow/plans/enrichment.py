@@ -61,7 +61,7 @@ def profiles_as_of(spark: SparkSession, tables: str, upto_seq: int | None = None
     profiles = log(spark, tables, PROFILES)
     if upto_seq is None:
         row = profiles.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-        upto_seq = (int(row["lo"]) + int(row["hi"])) // 2
+        upto_seq = 0 if row["lo"] is None else (int(row["lo"]) + int(row["hi"])) // 2
     return current_table(profiles, value_name="profile", upto_seq=upto_seq, keep_seq=True)
 
 

@@ -72,7 +72,7 @@ def run_incremental(spark: SparkSession, source: DataFrame, table_dir: str,
 
 def _midpoint(df: DataFrame) -> int:
     row = df.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-    return (int(row["lo"]) + int(row["hi"])) // 2
+    return 0 if row["lo"] is None else (int(row["lo"]) + int(row["hi"])) // 2
 
 
 def word_count_merge(spark: SparkSession, tables: str, split_seq: int | None = None) -> DataFrame:

@@ -166,3 +166,19 @@ def test_hot_keys_rank_and_share(spark, scratch):
         write_log(spark, scratch, name, [(1, "a", "x"), (2, "b", "x"), (3, "a", "x"), (3, "a", "x"), (4, None, "x")])
     rows = [tuple(r) for r in skew.hot_keys(spark, scratch, k=2).collect() if r.log == "bank_txns"]
     assert rows == [("bank_txns", 1, "a", 2, 0.5), ("bank_txns", 2, None, 1, 0.25)]
+
+
+def test_jobs_accept_empty_logs(spark, scratch):
+    from changeflow.plans import skew
+    for name in skew.LOGS:
+        write_log(spark, scratch, name, [])
+    assert words.word_count(spark, scratch).count() == 0
+    assert words.top_words(spark, scratch).count() == 0
+    assert words.word_count_batch_updates(spark, scratch).count() == 0
+    assert votes.preference_tally(spark, scratch).count() == 0
+    assert balances.account_balance_changelog(spark, scratch).count() == 0
+    assert incremental.account_balances_merge(spark, scratch).count() == 0
+    assert incremental.word_count_merge(spark, scratch).count() == 0
+    assert enrichment.profiles_as_of(spark, scratch).count() == 0
+    assert enrichment.asof_join_left(spark, scratch).count() == 0
+    assert skew.hot_keys(spark, scratch).count() == 0
