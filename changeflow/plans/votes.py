@@ -15,6 +15,7 @@ from ..functions.votes import ALLOWED_COLORS, is_allowed_color, is_well_formed,
 from ..operators.ordered import SeqBuckets, previous_value, running_sums
 from ..session import new_run_dir
 from .common import log, materialize
+from .incremental import Position, current_result, run_incremental, saved_position
 
 VOTES = "color_votes"
 
@@ -123,20 +124,64 @@ def preference_tally_changelog(spark: SparkSession, tables: str, buckets: int |
     return materialize(tally_changes(valid(votes), b.column), "preference_tally_changelog")
 
 
+def stage_valid_votes(spark: SparkSession, votes: DataFrame, staging: str) -> Position:
+    """First job: append the valid votes after its saved position to the staging log.
+
+    Each run writes its rows as `log/run=N` and then records `(N, last seq)`
+    in `positions`; readers use committed runs only, so a run that failed
+    before recording is invisible and is redone in place.
+    """
+    pos = saved_position(spark, staging)
+    after = pos.upto_seq if pos else None
+    newest = votes.agg(F.max("seq")).first()[0]
+    upto = int(newest) if newest is not None else (after or 0)
+    sel = votes.where(F.col("seq") <= F.lit(upto))
+    if after is not None:
+        sel = sel.where(F.col("seq") > F.lit(after))
+    run = (pos.run + 1) if pos else 1
+    (valid(sel).select("seq", F.col("user").alias("key"), F.col("color").alias("value"))
+     .write.mode("overwrite").parquet(f"{staging}/log/run={run}"))
+    spark.createDataFrame([(run, upto)], "run bigint, upto_seq bigint") \
+        .write.mode("append").parquet(f"{staging}/positions")
+    return Position(run, upto)
+
+
+def read_staging(spark: SparkSession, staging: str) -> DataFrame:
+    """The committed part of the staging log: `seq, key, value` keyed by user."""
+    pos = saved_position(spark, staging)
+    if pos is None:
+        return spark.createDataFrame([], "seq bigint, key string, value string")
+    return (spark.read.parquet(f"{staging}/log").where(F.col("run") <= F.lit(pos.run))
+            .select("seq", "key", "value"))
+
+
+def _staged_latest(staged: DataFrame, after: int | None, upto: int) -> DataFrame:
+    sel = staged.where(F.col("seq") <= F.lit(upto))
+    if after is not None:
+        sel = sel.where(F.col("seq") > F.lit(after))
+    return latest_votes(sel.select("seq", F.col("key").alias("user"), F.col("value").alias("color")))
+
+
+def _merge_latest(existing: DataFrame, update: DataFrame) -> DataFrame:
+    both = existing.select("user", "color", "seq").unionByName(update.select("user", "color", "seq"))
+    return latest_votes(both)
+
+
 def staged_votes(spark: SparkSession, tables: str) -> DataFrame:
     """Stage cleaned votes as a log keyed by user, then read it back as the current-choice table.
 
-    The first job appends the valid votes to a staging log; the second reads
-    that log as an upsert table. Each job could run on its own schedule; the
-    streaming form (see `streaming.jobs`) keeps a checkpoint for each.
+    Two jobs, each with its own saved position: the first appends new valid
+    votes to the staging log, the second reads the staged records after its
+    position and upserts each user's newest color into its table. Run again,
+    each picks up only what arrived since.
     """
     votes = log(spark, tables, VOTES)
-    staging = new_run_dir(spark, "staged_votes")
-    valid(votes).select("seq", F.col("user").alias("key"), F.col("color").alias("value")) \
-        .write.mode("append").parquet(staging)
-    staged = spark.read.parquet(staging)
-    table = latest_votes(staged.select("seq", F.col("key").alias("user"), F.col("value").alias("color")))
-    return table.select("user", "color")
+    staging = new_run_dir(spark, "staged_votes-log")
+    table = new_run_dir(spark, "staged_votes-table")
+    stage_valid_votes(spark, votes, staging)
+    staged = read_staging(spark, staging)
+    run_incremental(spark, staged, table, _staged_latest, _merge_latest)
+    return current_result(spark, table).select("user", "color")
 
 
 # Reference SQL (DuckDB dialect) over a view named `color_votes`.

@@ -182,3 +182,22 @@ def test_jobs_accept_empty_logs(spark, scratch):
     assert enrichment.profiles_as_of(spark, scratch).count() == 0
     assert enrichment.asof_join_left(spark, scratch).count() == 0
     assert skew.hot_keys(spark, scratch).count() == 0
+
+
+def test_staged_vote_jobs_resume_from_their_positions(spark, scratch):
+    from changeflow.plans.incremental import current_result, run_incremental
+
+    staging, table = f"{scratch}/staging", f"{scratch}/table"
+
+    def run_both():
+        votes.stage_valid_votes(spark, votes.log(spark, scratch, "color_votes"), staging)
+        run_incremental(spark, votes.read_staging(spark, staging), table, votes._staged_latest, votes._merge_latest)
+        return {r.user: r.color for r in current_result(spark, table).collect()}
+
+    write_log(spark, scratch, "color_votes", VOTES[:4])
+    assert run_both() == {"ana": "red", "ben": "green", "cy": "red"}
+    write_log(spark, scratch, "color_votes", VOTES + [(11, None, "ben,blue")])
+    assert run_both() == {"ana": "red", "ben": "blue", "cy": "red"}
+    assert spark.read.parquet(f"{staging}/log").count() == 6
+    assert run_both() == {"ana": "red", "ben": "blue", "cy": "red"}
+    assert spark.read.parquet(f"{staging}/log").count() == 6
