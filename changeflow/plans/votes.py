@@ -167,6 +167,11 @@ def _merge_latest(existing: DataFrame, update: DataFrame) -> DataFrame:
     return latest_votes(both)
 
 
+def update_choice_table(spark: SparkSession, staging: str, table: str) -> Position:
+    """Second job: upsert each user's newest staged color after its saved position into `table`."""
+    return run_incremental(spark, read_staging(spark, staging), table, _staged_latest, _merge_latest)
+
+
 def staged_votes(spark: SparkSession, tables: str) -> DataFrame:
     """Stage cleaned votes as a log keyed by user, then read it back as the current-choice table.
 
@@ -179,8 +184,7 @@ def staged_votes(spark: SparkSession, tables: str) -> DataFrame:
     staging = new_run_dir(spark, "staged_votes-log")
     table = new_run_dir(spark, "staged_votes-table")
     stage_valid_votes(spark, votes, staging)
-    staged = read_staging(spark, staging)
-    run_incremental(spark, staged, table, _staged_latest, _merge_latest)
+    update_choice_table(spark, staging, table)
     return current_result(spark, table).select("user", "color")
 
 

@@ -185,13 +185,13 @@ def test_jobs_accept_empty_logs(spark, scratch):
 
 
 def test_staged_vote_jobs_resume_from_their_positions(spark, scratch):
-    from changeflow.plans.incremental import current_result, run_incremental
+    from changeflow.plans.incremental import current_result
 
     staging, table = f"{scratch}/staging", f"{scratch}/table"
 
     def run_both():
         votes.stage_valid_votes(spark, votes.log(spark, scratch, "color_votes"), staging)
-        run_incremental(spark, votes.read_staging(spark, staging), table, votes._staged_latest, votes._merge_latest)
+        votes.update_choice_table(spark, staging, table)
         return {r.user: r.color for r in current_result(spark, table).collect()}
 
     write_log(spark, scratch, "color_votes", VOTES[:4])
