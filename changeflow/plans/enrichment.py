@@ -14,7 +14,9 @@ from ..operators.joins import asof_join, asof_profiles, lookup_join
 from ..operators.ordered import SeqBuckets, previous_value
 from ..operators.aggregates import count_by_key
 from ..operators.tables import compact, current_table
-from ..sources.logs import distinct_records
+from ..session import new_run_dir
+from ..sources.logs import LOG_DDL, distinct_records
+from .incremental import append_after_position, committed_log
 from .common import log, materialize
 
 PROFILES = "profile_changes"
@@ -34,8 +36,25 @@ def shared_buckets(profiles: DataFrame, purchase_log: DataFrame, buckets: int |
 
 
 def read_keyed_log(spark: SparkSession, tables: str) -> DataFrame:
-    """The purchase log with its envelope, one row per record, from the earliest record."""
-    return distinct_records(log(spark, tables, PURCHASES))
+    """The purchase log with its envelope, one row per record, from the earliest record.
+
+    The records are landed in a log of their own with a saved position (see
+    `land_new_records`): this first run starts from the earliest record, and
+    a later run against the same target adds only what arrived since.
+    """
+    target = new_run_dir(spark, "read_keyed_log")
+    land_new_records(spark, log(spark, tables, PURCHASES), target)
+    return landed_records(spark, target)
+
+
+def land_new_records(spark: SparkSession, raw: DataFrame, target: str):
+    """Append the distinct records after the target's saved position, with their envelope."""
+    return append_after_position(spark, raw, target, distinct_records)
+
+
+def landed_records(spark: SparkSession, target: str) -> DataFrame:
+    """The records landed so far by `land_new_records`."""
+    return committed_log(spark, target, LOG_DDL)
 
 
 def purchases_per_user(spark: SparkSession, tables: str) -> DataFrame:

@@ -70,6 +70,41 @@ def run_incremental(spark: SparkSession, source: DataFrame, table_dir: str,
     return Position(run, upto_seq)
 
 
+def append_after_position(spark: SparkSession, source: DataFrame, target: str,
+                          transform: Callable[[DataFrame], DataFrame] | None = None,
+                          upto_seq: int | None = None) -> Position:
+    """Append the records after the saved position (up to `upto_seq`) to the log at `target`.
+
+    Each run writes its rows as `log/run=N` and then records `(N, last seq)`
+    in `positions`; `committed_log` shows committed runs only, so a run that
+    failed before recording is invisible and is redone in place. A run with
+    nothing new appends nothing.
+    """
+    pos = saved_position(spark, target)
+    after = pos.upto_seq if pos else None
+    if upto_seq is None:
+        newest = source.agg(F.max("seq")).first()[0]
+        upto_seq = int(newest) if newest is not None else (after or 0)
+    sel = source.where(F.col("seq") <= F.lit(upto_seq))
+    if after is not None:
+        sel = sel.where(F.col("seq") > F.lit(after))
+    run = (pos.run + 1) if pos else 1
+    rows = transform(sel) if transform else sel
+    rows.write.mode("overwrite").parquet(f"{target}/log/run={run}")
+    spark.createDataFrame([(run, upto_seq)], "run bigint, upto_seq bigint") \
+        .write.mode("append").parquet(f"{target}/positions")
+    return Position(run, upto_seq)
+
+
+def committed_log(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """The records of committed runs of a log written by `append_after_position`."""
+    pos = saved_position(spark, target)
+    if pos is None:
+        return spark.createDataFrame([], schema)
+    cols = [c.strip().split(" ")[0] for c in schema.split(",")]
+    return spark.read.parquet(f"{target}/log").where(F.col("run") <= F.lit(pos.run)).select(*cols)
+
+
 def _midpoint(df: DataFrame) -> int:
     row = df.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
     return 0 if row["lo"] is None else (int(row["lo"]) + int(row["hi"])) // 2

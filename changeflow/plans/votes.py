@@ -15,7 +15,8 @@ from ..functions.votes import ALLOWED_COLORS, is_allowed_color, is_well_formed,
 from ..operators.ordered import SeqBuckets, previous_value, running_sums
 from ..session import new_run_dir
 from .common import log, materialize
-from .incremental import Position, current_result, run_incremental, saved_position
+from .incremental import (Position, append_after_position, committed_log, current_result,
+                          run_incremental)
 
 VOTES = "color_votes"
 
@@ -124,35 +125,19 @@ def preference_tally_changelog(spark: SparkSession, tables: str, buckets: int |
     return materialize(tally_changes(valid(votes), b.column), "preference_tally_changelog")
 
 
-def stage_valid_votes(spark: SparkSession, votes: DataFrame, staging: str) -> Position:
-    """First job: append the valid votes after its saved position to the staging log.
+STAGED_SCHEMA = "seq bigint, key string, value string"
 
-    Each run writes its rows as `log/run=N` and then records `(N, last seq)`
-    in `positions`; readers use committed runs only, so a run that failed
-    before recording is invisible and is redone in place.
-    """
-    pos = saved_position(spark, staging)
-    after = pos.upto_seq if pos else None
-    newest = votes.agg(F.max("seq")).first()[0]
-    upto = int(newest) if newest is not None else (after or 0)
-    sel = votes.where(F.col("seq") <= F.lit(upto))
-    if after is not None:
-        sel = sel.where(F.col("seq") > F.lit(after))
-    run = (pos.run + 1) if pos else 1
-    (valid(sel).select("seq", F.col("user").alias("key"), F.col("color").alias("value"))
-     .write.mode("overwrite").parquet(f"{staging}/log/run={run}"))
-    spark.createDataFrame([(run, upto)], "run bigint, upto_seq bigint") \
-        .write.mode("append").parquet(f"{staging}/positions")
-    return Position(run, upto)
+
+def stage_valid_votes(spark: SparkSession, votes: DataFrame, staging: str) -> Position:
+    """First job: append the valid votes after its saved position to the staging log, keyed by user."""
+    return append_after_position(
+        spark, votes, staging,
+        lambda sel: valid(sel).select("seq", F.col("user").alias("key"), F.col("color").alias("value")))
 
 
 def read_staging(spark: SparkSession, staging: str) -> DataFrame:
     """The committed part of the staging log: `seq, key, value` keyed by user."""
-    pos = saved_position(spark, staging)
-    if pos is None:
-        return spark.createDataFrame([], "seq bigint, key string, value string")
-    return (spark.read.parquet(f"{staging}/log").where(F.col("run") <= F.lit(pos.run))
-            .select("seq", "key", "value"))
+    return committed_log(spark, staging, STAGED_SCHEMA)
 
 
 def _staged_latest(staged: DataFrame, after: int | None, upto: int) -> DataFrame:

@@ -24,6 +24,8 @@ LOG_SCHEMA = T.StructType([
 
 LOG_COLUMNS = [f.name for f in LOG_SCHEMA.fields]
 
+LOG_DDL = "seq bigint, log_partition int, log_offset bigint, log_time timestamp, key string, value string"
+
 
 def table_path(folder: str, name: str) -> str:
     """Path of the Parquet table `name` inside a folder of tables."""

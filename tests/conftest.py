@@ -44,7 +44,8 @@ def write_log(spark, folder: str, name: str, rows: list[tuple], mode: str = "ove
     With `as_file`, the log is `<folder>/<name>.parquet`; otherwise the rows
     are appended as one new file to the folder `<folder>/<name>`.
     """
-    full = [(seq, 0, i, dt.datetime(2026, 1, 1) + dt.timedelta(seconds=i), key, value)
-            for i, (seq, key, value) in enumerate(rows)]
+    # The envelope follows seq, so repeated rows are copies in every column.
+    full = [(seq, 0, seq, dt.datetime(2026, 1, 1) + dt.timedelta(seconds=seq), key, value)
+            for seq, key, value in rows]
     path = f"{folder}/{name}.parquet" if as_file else f"{folder}/{name}"
     spark.createDataFrame(full, LOG_SCHEMA).coalesce(1).write.mode(mode).parquet(path)

@@ -201,3 +201,16 @@ def test_staged_vote_jobs_resume_from_their_positions(spark, scratch):
     assert spark.read.parquet(f"{staging}/log").count() == 6
     assert run_both() == {"ana": "red", "ben": "blue", "cy": "red"}
     assert spark.read.parquet(f"{staging}/log").count() == 6
+
+
+def test_landing_records_resumes_from_saved_progress(spark, scratch):
+    target = f"{scratch}/landed"
+    write_log(spark, scratch, "purchase_events", PURCHASES[:3])
+    enrichment.land_new_records(spark, enrichment.log(spark, scratch, "purchase_events"), target)
+    assert enrichment.landed_records(spark, target).count() == 3
+    write_log(spark, scratch, "purchase_events", PURCHASES)
+    enrichment.land_new_records(spark, enrichment.log(spark, scratch, "purchase_events"), target)
+    enrichment.land_new_records(spark, enrichment.log(spark, scratch, "purchase_events"), target)
+    landed = enrichment.landed_records(spark, target)
+    assert sorted(r.seq for r in landed.collect()) == [2, 3, 5, 6, 8, 12, 14]
+    assert landed.columns == ["seq", "log_partition", "log_offset", "log_time", "key", "value"]
