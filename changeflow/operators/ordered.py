@@ -66,9 +66,8 @@ def running_sums(df: DataFrame, keys: list[str], order: list[str], values: dict[
     carry = totals.select(*keys, BUCKET, *[
         F.coalesce(F.sum(f"_t_{n}").over(earlier), F.lit(0)).alias(f"_c_{n}") for n in values])
     out = within.join(carry, [*keys, BUCKET])
-    for name in values:
-        out = out.withColumn(name, (F.col(f"_in_{name}") + F.col(f"_c_{name}")).cast("bigint"))
-    return out.drop(BUCKET, *[f"_in_{n}" for n in values], *[f"_c_{n}" for n in values])
+    sums = [(F.col(f"_in_{n}") + F.col(f"_c_{n}")).cast("bigint").alias(n) for n in values]
+    return out.select(*[c for c in df.columns if c not in values], *sums)
 
 
 def previous_value(df: DataFrame, keys: list[str], order: str, value: str, out: str,
@@ -84,9 +83,8 @@ def previous_value(df: DataFrame, keys: list[str], order: str, value: str, out:
     lasts = d.groupBy(*keys, BUCKET).agg(F.max_by(F.col(value), F.col(order)).alias("_last"))
     carry = lasts.select(*keys, BUCKET,
                          F.lag("_last").over(Window.partitionBy(*keys).orderBy(BUCKET)).alias("_carry"))
-    return (within.join(carry, [*keys, BUCKET])
-            .withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev_in")))
-            .drop(BUCKET, "_prev_in", "_first", "_carry"))
+    prev = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev_in")).alias(out)
+    return within.join(carry, [*keys, BUCKET]).select(*[c for c in df.columns if c != out], prev)
 
 
 def global_position(df: DataFrame, order: str, buckets: SeqBuckets,

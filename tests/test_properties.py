@@ -111,3 +111,18 @@ def test_tally_laws_and_changelog_agree(spark, rows, buckets):
     for _, _, color, count in changes:
         final[color] = count
     assert final == tally
+
+
+def test_hot_key_is_split_over_buckets_and_matches_plain_window(spark):
+    """One key holds a third of the rows; its history must be cut into many buckets."""
+    from pyspark.sql import Window
+
+    rows = [(i * 5 + 1, "hot" if i % 3 == 0 else f"k{i % 97}", (i * 31) % 17 - 8) for i in range(3000)]
+    df = spark.createDataFrame(rows, "seq long, key string, amount long")
+    b = SeqBuckets.of(df, "seq", 16)
+    hot_buckets = df.where("key = 'hot'").select(b.column("seq").alias("b")).distinct().count()
+    assert hot_buckets == 16
+    got = running_sums(df, ["key"], ["seq"], {"balance": F.col("amount")}, b.column("seq"))
+    plain = df.withColumn("balance", F.sum("amount").over(
+        Window.partitionBy("key").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)))
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in plain.collect())
