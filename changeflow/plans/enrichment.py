@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import asof_join, asof_profiles, lookup_join
-from ..operators.ordered import SeqBuckets, previous_value
 from ..operators.aggregates import count_by_key
+from ..operators.ordered import SeqBuckets, previous_value
 from ..operators.tables import compact, current_table
 from ..session import new_run_dir
 from ..sources.logs import LOG_DDL, distinct_records
-from .incremental import append_after_position, committed_log
+from .incremental import Position, append_after_position, committed_log
 from .common import log, materialize
 
 PROFILES = "profile_changes"
@@ -47,7 +47,7 @@ def read_keyed_log(spark: SparkSession, tables: str) -> DataFrame:
     return landed_records(spark, target)
 
 
-def land_new_records(spark: SparkSession, raw: DataFrame, target: str):
+def land_new_records(spark: SparkSession, raw: DataFrame, target: str) -> Position:
     """Append the distinct records after the target's saved position, with their envelope."""
     return append_after_position(spark, raw, target, distinct_records)
 
