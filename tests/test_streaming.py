@@ -187,3 +187,24 @@ def test_staged_vote_jobs_keep_their_own_progress(spark, scratch):
     staged = spark.read.parquet(f"{scratch}/stage")
     assert staged.count() == votes.valid(staged.sparkSession.createDataFrame(
         [r for chunk in VOTES for r in chunk], "seq long, key string, value string")).count() == 5
+
+
+def test_refreshed_lookup_sees_newer_profiles_in_later_batches(spark, scratch):
+    prof, buys, out, ck = f"{scratch}/prof", f"{scratch}/buys", f"{scratch}/out", f"{scratch}/ck"
+
+    def run():
+        _run(jobs.enrichment_refreshed_lookup(spark, prof, buys, out, ck, max_files_per_trigger=1))
+
+    _deliver(spark, scratch, "prof", [[(1, "u1", "First=A"), (2, "u2", "First=B")]])
+    _deliver(spark, scratch, "buys", [[(3, "u1", "tea"), (4, "u2", "jam"), (5, "u3", "pen")]])
+    run()
+    _deliver(spark, scratch, "prof", [[(6, "u1", "First=A2"), (7, "u2", None), (8, "u3", "First=C")]])
+    _deliver(spark, scratch, "buys", [[(9, "u1", "cup"), (10, "u2", "mug"), (11, "u3", "ink")]])
+    run()
+    got = {r.seq: (r[BATCH_COLUMN], r.value) for r in read_batches(spark, out).collect()}
+    assert got[3][1] == "Purchase: tea, User: First=A"
+    assert got[5][1] == "Purchase: pen, User: null"
+    assert got[9][1] == "Purchase: cup, User: First=A2"
+    assert got[10][1] == "Purchase: mug, User: null"
+    assert got[11][1] == "Purchase: ink, User: First=C"
+    assert got[3][0] < got[9][0]
