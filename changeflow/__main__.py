@@ -41,6 +41,7 @@ JOBS = {
     "account_balances_merge": incremental.account_balances_merge,
     "balance_batch_updates": balances.balance_batch_updates,
     "balance_json_export": balances.balance_json_export,
+    "balance_changelog_wire": balances.balance_changelog_wire,
     "txn_json_publish": balances.txn_json_publish,
     "customer_balance_fold": balances.customer_balance_fold,
     "late_time_txns": balances.late_time_txns,

@@ -103,6 +103,17 @@ def account_balance_changelog(spark: SparkSession, tables: str, buckets: int | N
     return materialize(run.select("seq", "key", "count", "balance", "time"), "account_balance_changelog")
 
 
+def balance_changelog_wire(spark: SparkSession, tables: str, buckets: int | None = None) -> DataFrame:
+    """The balance changelog as a keyed log: after every good transaction, the account's
+    `{"count":..,"balance":..,"time":".."}` as compact JSON, with the transaction's seq."""
+    txns = log(spark, tables, TXNS)
+    b = SeqBuckets.of(txns, "seq", buckets)
+    run = running_sums(good(parse(txns)), ["key"], ["seq"], {"count": F.lit(1), "balance": F.col("amount")},
+                       b.column("seq"))
+    return materialize(run.select("seq", "key", F.to_json(F.struct("count", "balance", "time")).alias("value")),
+                       "balance_changelog_wire")
+
+
 def customer_balance_fold(spark: SparkSession, tables: str, buckets: int | None = None) -> DataFrame:
     """Per account: totals, last time, and the lowest and highest running balance.
 
@@ -247,3 +258,6 @@ SELECT CAST(batch AS BIGINT) AS batch, key,
        CAST(sum(n) OVER w AS BIGINT) AS count, CAST(sum(amt) OVER w AS BIGINT) AS balance, time
 FROM per WINDOW w AS (PARTITION BY key ORDER BY batch ROWS UNBOUNDED PRECEDING)
 """
+
+BALANCE_CHANGELOG_JSON_SQL = ("SELECT seq, key, '{\"count\":' || count || ',\"balance\":' || balance "
+                              "|| ',\"time\":' || to_json(time) || '}' AS value FROM (" + BALANCE_CHANGELOG_SQL + ")")

@@ -214,3 +214,11 @@ def test_landing_records_resumes_from_saved_progress(spark, scratch):
     landed = enrichment.landed_records(spark, target)
     assert sorted(r.seq for r in landed.collect()) == [2, 3, 5, 6, 8, 12, 14]
     assert landed.columns == ["seq", "log_partition", "log_offset", "log_time", "key", "value"]
+
+
+def test_balance_changelog_wire_values(spark, scratch):
+    write_log(spark, scratch, "bank_txns", TXNS)
+    got = {r.seq: (r.key, r.value) for r in balances.balance_changelog_wire(spark, scratch, buckets=2).collect()}
+    assert got[4] == ("John", '{"count":3,"balance":300,"time":"2024-01-01T09:00:01"}')
+    assert got[7] == ("Sam", '{"count":2,"balance":2147483648,"time":"2024-01-01T10:05:01"}')
+    assert sorted(got) == [1, 2, 3, 4, 6, 7]
