@@ -38,6 +38,7 @@ class TextEncoder:
     def __init__(self, tokenizer: Tokenizer, end_id: int | None, remember: int = 1_000_000):
         self.tokenizer, self.end, self.remember = tokenizer, end_id, remember
         self.by_word = tokenizer.normalizer is None and "ByteLevel(add_prefix_space=False" in repr(tokenizer.pre_tokenizer)
+        self.bytes = np.array([len(tokenizer.id_to_token(k) or "") for k in range(tokenizer.get_vocab_size())])
         self._forget()
 
     def _forget(self) -> None:
@@ -45,12 +46,16 @@ class TextEncoder:
         self.pool, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _learn(self, words: set[str]) -> None:
-        words = list(words)
-        found = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        # Words that start with a space can be encoded in a row; the ids' lengths in bytes tell them apart again.
+        inner, first = [w for w in words if w[:1] == " "], [w for w in words if w[:1] != " "]
+        words = inner + first
+        ends = np.cumsum(np.fromiter((len(w.encode()) for w in words), np.int64, len(words)))
+        found = self.tokenizer.encode_batch_fast(["".join(inner), *first], add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, np.uint32) for e in found])
+        stops = np.searchsorted(np.cumsum(self.bytes[ids]), ends, "right")
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
-        self.pool = np.concatenate([self.pool, *[np.array(ids, np.uint32) for ids in found]])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + stops])
+        self.pool = np.concatenate([self.pool, ids])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each with the end id after it, and the length of each."""
@@ -67,7 +72,7 @@ class TextEncoder:
                 split[k] = words
         if len(self.known) > self.remember:
             self._forget()
-        fresh = set().union(*split.values()).difference(self.known) if split else set()
+        fresh = set().union(*split.values()).difference(self.known)
         if fresh:
             self._learn(fresh)
         for k, words in split.items():
