@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
-from . import contamination, mixing, near_copies, quality, token_store
+from . import contamination, credentials, mixing, near_copies, page_text, quality, repeats, token_store, url_rules
 
 #: The mix aimed at: share of tokens by length of text, then by language; sources weigh the same.
 MIX_WEIGHTS = [{"notes": 1.0, "articles": 6.0, "long reads": 3.0}, {"en": 5.0, "de": 2.0, "fr": 2.0, "es": 2.0}, {}]
+#: Whole domains and single sections that are kept out or let in.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 TOKENIZER = "byte_bpe_50k.json"
 
 
@@ -58,3 +60,27 @@ def stored_tokens(spark: SparkSession, documents: DataFrame) -> DataFrame:
     path = new_run_dir(spark, "tokens")
     token_store.write_tokens(documents, path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
     return token_store.stored_lengths(spark, path)
+
+
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each page's url is allowed or blocked, and by which rule."""
+    return url_rules.judged(table(spark, tables, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def credential_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each document holds credentials, and how many of each certain kind."""
+    found = credentials.with_credentials(table(spark, tables, "documents"))
+    certain = F.filter("spans", lambda s: s["kind"].isin(credentials.CERTAIN))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in credentials.CERTAIN],
+                        F.sha2(credentials.listing(certain), 256).alias("base_sha256"), credentials.listing(F.col("spans")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document without the passages that stand in an earlier one, and what was removed."""
+    return repeats.without_repeats(table(spark, tables, "documents"))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.with_main_text(table(spark, tables, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))

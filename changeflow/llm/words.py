@@ -107,3 +107,30 @@ def shingle_hashes(words: np.ndarray, offsets: np.ndarray, length: int = 5) -> t
     text = np.repeat(np.arange(len(full)), full)
     starts = np.arange(where[-1]) - where[text] + offsets[text]
     return span_hashes(words, starts, np.minimum(starts + length, offsets[text + 1])), where
+
+
+def passages(data: np.ndarray, at: np.ndarray, longest: int = 25) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Cut texts into sentences and lines; return the passages' hashes, word counts, offsets and byte starts.
+
+    A passage ends at a line break or at . ! ? before white space. One of more
+    than `longest` words is also cut after words chosen by their hash, so equal
+    passages are cut alike wherever they stand. Signs belong to the passage
+    before them; a text without words has no passage.
+    """
+    hashes, offsets, starts = word_hashes(data, at)
+    if not len(hashes):
+        return hashes, np.zeros(0, np.int64), np.zeros(len(at), np.int64), starts
+    space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    stop = (data == 0x2E) | (data == 0x21) | (data == 0x3F)
+    stop[:-1] &= space[1:]
+    breaks = np.flatnonzero(stop | (data == 0x0A))
+    within = np.searchsorted(breaks, starts)
+    fresh = np.ones(len(hashes), bool)
+    fresh[1:] = within[1:] != within[:-1]
+    fresh[offsets[:-1][offsets[:-1] < len(hashes)]] = True
+    first = np.flatnonzero(fresh)
+    long = np.repeat(np.diff(np.append(first, len(hashes))) > longest, np.diff(np.append(first, len(hashes))))
+    fresh[1:] |= (long & (hashes % np.uint64(12) == 0))[:-1]
+    first = np.flatnonzero(fresh)
+    last = np.append(first[1:], len(hashes))
+    return span_hashes(hashes, first, last), last - first, np.searchsorted(first, offsets), starts[first]
