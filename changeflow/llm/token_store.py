@@ -21,7 +21,7 @@ from . import range_coder
 from . import words as W
 
 #: A segment is closed once it holds so many ids.
-SEGMENT_IDS = 1 << 22
+SEGMENT_IDS = 1 << 21
 SEGMENT = ("part int, segment int, doc_ids array<long>, lengths array<long>, ids binary, weights binary, "
            "blocks array<binary>, checksums array<long>")
 
@@ -35,7 +35,7 @@ class TextEncoder:
     are encoded whole.
     """
 
-    def __init__(self, tokenizer: Tokenizer, end_id: int | None, remember: int = 1_000_000):
+    def __init__(self, tokenizer: Tokenizer, end_id: int | None, remember: int = 300_000):
         self.tokenizer, self.end, self.remember = tokenizer, end_id, remember
         self.by_word = tokenizer.normalizer is None and "ByteLevel(add_prefix_space=False" in repr(tokenizer.pre_tokenizer)
         self.bytes = np.array([len(tokenizer.id_to_token(k) or "") for k in range(tokenizer.get_vocab_size())])
