@@ -7,6 +7,15 @@ from pyspark.sql import functions as F
 
 from ..plans.common import materialize
 
+#: Tables of ids with up to so many rows (tens of megabytes) are sent to every executor.
+IDS_TO_BROADCAST = 4_000_000
+
+
+def ids_to_join(ids: DataFrame) -> DataFrame:
+    """Write out a table of ids, and mark it for broadcasting if it is small enough to spare the other side a shuffle."""
+    ids = materialize(ids, "ids")
+    return F.broadcast(ids) if ids.count() <= IDS_TO_BROADCAST else ids
+
 
 def _stars(edges: DataFrame, larger: bool) -> DataFrame:
     """Hang the larger (or the smaller) neighbours of every id onto its smallest neighbour.
