@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..plans.common import materialize
+from .scratch import Keep
 
 #: Tables of ids with up to so many rows (tens of megabytes) are sent to every executor.
 IDS_TO_BROADCAST = 4_000_000
 
 
-def ids_to_join(ids: DataFrame) -> DataFrame:
+def ids_to_join(ids: DataFrame, keep: Keep) -> DataFrame:
     """Write out a table of ids, and mark it for broadcasting if it is small enough to spare the other side a shuffle."""
-    ids = materialize(ids, "ids")
+    ids = keep(ids, "ids")
     return F.broadcast(ids) if ids.count() <= IDS_TO_BROADCAST else ids
 
 
@@ -32,20 +32,19 @@ def _stars(edges: DataFrame, larger: bool) -> DataFrame:
             .union(hung.select("a", F.col("least").alias("b"))).where("a <> b").distinct())
 
 
-def connected(links: DataFrame) -> DataFrame:
+def connected(links: DataFrame, keep: Keep) -> DataFrame:
     """Map every linked id to the smallest id it is connected to.
 
     `links` has integer columns a and b; direction, repeats and links of an id
     to itself do not matter, and links with a null are left out. Returns
     (id, class_id), one row for each id that is not the smallest of its class;
-    an empty table for no links. Each step writes its edges to the shared
-    folder, so lost executors only repeat the step they were in.
+    an empty table for no links. Each step writes its edges with `keep`, so lost executors only repeat the step they were in.
     """
-    edges = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    edges = keep(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     state = None
     while True:
         now = edges.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long"))).first()
         if now == state or not now[0]:
             return edges.select(F.col("a").alias("id"), F.col("b").alias("class_id"))
         state = now
-        edges = materialize(_stars(_stars(edges, True), False), "links")
+        edges = keep(_stars(_stars(edges, True), False), "links")

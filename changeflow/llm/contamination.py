@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..plans.common import materialize
 from .classes import ids_to_join
 
 WINDOW = 10
@@ -88,6 +89,6 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_benchmark_text(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark window, with their columns and repeated rows as they are."""
-    held = ids_to_join(benchmark_hits(documents, benchmark).where("contaminated").select(F.xxhash64("doc_id", "text_hash").alias("_held")))
+    held = ids_to_join(benchmark_hits(documents, benchmark).where("contaminated").select(F.xxhash64("doc_id", "text_hash").alias("_held")), materialize)
     key = F.xxhash64(F.col("doc_id"), F.xxhash64("text"))
     return documents.join(held, key == F.col("_held"), "left_anti")
