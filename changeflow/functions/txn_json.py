@@ -28,8 +28,15 @@ _OBJECT_START = r"\A[ \t\n\r]*\{"
 
 
 def parsed(value: Column) -> Column:
-    """The value as a VARIANT when it is a strict JSON object, else null."""
-    return F.when(value.rlike(_OBJECT_START), F.try_parse_json(value))
+    """The value as a VARIANT when it is a strict JSON object, else null.
+
+    The parser stops after the first value of a text, so the text is read as the
+    first element of an array with a known end: anything after the object
+    then shifts or breaks the end. An object that repeats a field name is not strict.
+    """
+    framed = F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"#end"]')))
+    whole = F.try_variant_get(framed, "$[1]", "string") == "#end"
+    return F.when(value.rlike(_OBJECT_START) & whole, F.try_variant_get(framed, "$[0]", "variant"))
 
 
 def field(v: Column, name: str) -> Column:
@@ -52,17 +59,20 @@ def reason(key: Column, value: Column, v: Column) -> Column:
 def amount(v: Column) -> Column:
     """`amount` as a 64-bit integer, truncated toward zero; 0 when not numeric.
 
-    Reading through a wide decimal keeps integers exact, parses numeric text
-    (white space trimmed) and maps booleans to 1 and 0; the cast to bigint
-    truncates the fraction.
+    A fraction in plain notation is cut off as text, since a cast to decimal
+    could round it up. Other numbers, numeric text and booleans (1 and 0) are
+    read through a wide decimal.
     """
+    text = F.try_variant_get(v, "$.amount", "string")
+    plain = F.coalesce(F.regexp_extract(text, r"^\s*([+-]?\d+)", 1).try_cast("bigint"), F.lit(0).cast("bigint"))
     dec = F.try_variant_get(v, "$.amount", "decimal(38,18)")
-    return F.coalesce(dec.try_cast("bigint"), F.lit(0).cast("bigint"))
+    return F.when(text.rlike(r"^\s*[+-]?(\d+\.\d*|\.\d+)\s*$"), plain).otherwise(F.coalesce(dec.try_cast("bigint"), F.lit(0).cast("bigint")))
 
 
-def time_text(v: Column) -> Column:
-    """`time` as text: string content, `null` for JSON null, else compact JSON."""
-    return F.coalesce(F.try_variant_get(v, "$.time", "string"), F.lit("null"))
+def time_text(v: Column, value: Column) -> Column:
+    """`time` as text: string content, `null` for JSON null, else compact JSON with its fields in their order."""
+    nested = F.when(F.schema_of_variant(field(v, "time")).rlike("^(OBJECT|ARRAY)"), F.get_json_object(value, "$.time"))
+    return F.coalesce(nested, F.try_variant_get(v, "$.time", "string"), F.lit("null"))
 
 
 def name_text(v: Column) -> Column:
@@ -83,7 +93,7 @@ def with_txn_fields(df: DataFrame, key: str = "key", value: str = "value") -> Da
     """
     v = F.col("_txn")
     fields = F.struct(reason(F.col(key), F.col(value), v).alias("reason"), name_text(v).alias("name"),
-                      amount(v).alias("amount"), time_text(v).alias("time"))
+                      amount(v).alias("amount"), time_text(v, F.col(value)).alias("time"))
     others = [F.col(c) for c in df.columns]
     return (df.withColumn("_txn", parsed(F.col(value)))
               .select(*others, F.inline(F.array(fields))))

@@ -53,7 +53,8 @@ def balances(good_txns: DataFrame) -> DataFrame:
 
 
 def txn_json_ingest(spark: SparkSession, tables: str) -> DataFrame:
-    """Typed transactions; records that are not good are left to the rejects table."""
+    """Typed transactions; records that are not good are written to the rejects table."""
+    txn_rejects(spark, tables)
     return good(parse(log(spark, tables, TXNS)))
 
 

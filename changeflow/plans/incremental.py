@@ -34,7 +34,9 @@ def saved_position(spark: SparkSession, table_dir: str) -> Position | None:
     try:
         row = (spark.read.parquet(f"{table_dir}/positions")
                .orderBy(F.col("run").desc()).first())
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return None if row is None else Position(int(row["run"]), int(row["upto_seq"]))
 
@@ -46,6 +48,13 @@ def current_result(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.parquet(f"{table_dir}/data/run={pos.run}")
 
 
+def _reachable(source: DataFrame, after: int | None, upto_seq: int | None) -> int:
+    """The last seq this run covers: never beyond the newest record, never before the saved position."""
+    newest = source.agg(F.max("seq")).first()[0]
+    bounds = [int(x) for x in (newest, upto_seq) if x is not None] if newest is not None else []
+    return max(min(bounds, default=0), after or 0)
+
+
 def run_incremental(spark: SparkSession, source: DataFrame, table_dir: str,
                     compute: Callable[[DataFrame, int | None, int], DataFrame],
                     merge: Callable[[DataFrame, DataFrame], DataFrame],
@@ -57,9 +66,7 @@ def run_incremental(spark: SparkSession, source: DataFrame, table_dir: str,
     """
     pos = saved_position(spark, table_dir)
     after = pos.upto_seq if pos else None
-    if upto_seq is None:
-        newest = source.agg(F.max("seq")).first()[0]
-        upto_seq = int(newest) if newest is not None else (after or 0)
+    upto_seq = _reachable(source, after, upto_seq)
     update = compute(source, after, upto_seq)
     merged = update if pos is None else merge(
         spark.read.parquet(f"{table_dir}/data/run={pos.run}"), update)
@@ -82,9 +89,7 @@ def append_after_position(spark: SparkSession, source: DataFrame, target: str,
     """
     pos = saved_position(spark, target)
     after = pos.upto_seq if pos else None
-    if upto_seq is None:
-        newest = source.agg(F.max("seq")).first()[0]
-        upto_seq = int(newest) if newest is not None else (after or 0)
+    upto_seq = _reachable(source, after, upto_seq)
     sel = source.where(F.col("seq") <= F.lit(upto_seq))
     if after is not None:
         sel = sel.where(F.col("seq") > F.lit(after))

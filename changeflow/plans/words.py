@@ -78,7 +78,8 @@ def distinct_words_approx(spark: SparkSession, tables: str, lg_config_k: int = 1
     distinct words there are.
     """
     toks = line_tokens(spread(log(spark, tables, LINES)))
-    return toks.agg(F.hll_sketch_estimate(F.hll_sketch_agg("token", lg_config_k)).cast("double")
+    # The sketch passes over empty strings, and the empty token is a word too.
+    return toks.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("."), "token"), lg_config_k)).cast("double")
                     .alias("distinct_words"),
                     F.count(F.lit(1)).alias("tokens"))
 

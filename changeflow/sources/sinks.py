@@ -44,14 +44,20 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
        .partitionBy(BATCH_COLUMN).parquet(path))
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All rows written by `write_batch`, with their `batch_id`."""
-    return spark.read.parquet(path)
+def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """All rows written by `write_batch`, with their `batch_id`.
+
+    With a schema of the written columns, an output without rows can be read too.
+    """
+    reader = spark.read
+    if schema:
+        reader = reader.schema(f"{schema}, {BATCH_COLUMN} bigint")
+    return reader.parquet(path)
 
 
-def latest_by_batch(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+def latest_by_batch(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
     """The current table behind a changelog of per-batch upserts: newest row per key."""
-    log = read_batches(spark, path)
+    log = read_batches(spark, path, schema)
     payload = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*payload), F.col(BATCH_COLUMN)).alias("_row"))

@@ -177,7 +177,8 @@ def _typed_txns(txns: DataFrame) -> DataFrame:
 
 
 def _fold_txns(txns: DataFrame, mode: str) -> DataFrame:
-    return _typed_txns(txns).groupBy("account").transformWithStateInPandas(
+    # The seqs seen so far are kept as state: a seq below the highest may be new.
+    return _typed_txns(txns.dropDuplicates(["seq"])).groupBy("account").transformWithStateInPandas(
         P.TransactionFold(mode), outputStructType=P.TXN_OUT_SCHEMA, outputMode="Append", timeMode="None")
 
 
@@ -262,7 +263,7 @@ def purchase_enrichment_stream(spark: SparkSession, profiles_source: str, purcha
     prof = read_log_stream(spark, profiles_source, max_files_per_trigger=max_files_per_trigger)
     buys = read_log_stream(spark, purchases_source, max_files_per_trigger=max_files_per_trigger)
     union = (prof.where(F.col("key").isNotNull()).select("seq", "key", "value", F.lit(0).alias("side"))
-             .unionByName(buys.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+             .unionByName(buys.dropDuplicates(["seq"]).where(F.col("key").isNotNull() & F.col("value").isNotNull())
                           .select("seq", "key", "value", F.lit(1).alias("side"))))
     enriched = union.groupBy("key").transformWithStateInPandas(
         P.ProfileEnrichment(), outputStructType=P.ENRICHED_SCHEMA, outputMode="Append", timeMode="None")

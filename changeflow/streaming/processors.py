@@ -96,13 +96,15 @@ class RunningTally(StatefulProcessor):
 
 
 class TransactionFold(StatefulProcessor):
-    """Per account: applies each good transaction once, in seq order.
+    """Per account: applies every good transaction, each batch in seq order.
+
+    Records sent again must be dropped before, so that a late one still counts.
 
     Input rows carry the typed fields and `reason` (null when good). The
     `mode` decides the output: "records" emits every new record once (kind
     `good` or `reject`); "changelog" emits a `balance` row after every good
     record; "table" emits rejects plus one `balance` row per account changed
-    in the batch. State: count, balance, time and the last applied seq.
+    in the batch. State: count, balance, time and the highest seq of a good record.
     """
 
     def __init__(self, mode: str = "table"):
@@ -115,14 +117,13 @@ class TransactionFold(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _gather(rows, ["seq"]).drop_duplicates(["seq"])
         count, balance, time, last = (self.state.get() if self.state.exists() else (0, 0, None, None))
-        if last is not None:
-            pdf = pdf[pdf["seq"] > last]
-        if pdf.empty:
-            return
         is_good = pdf["reason"].isna()
         good = pdf[is_good].copy()
         good["count"] = count + pd.RangeIndex(1, len(good) + 1).to_numpy()
         good["balance"] = balance + good["amount"].astype("int64").cumsum().to_numpy()
+        if last is not None and self.mode != "records":
+            # A record that comes late counts, but its time doesn't replace a later one.
+            good.loc[good["seq"] < last, "time"] = time
         parts = []
         if self.mode in ("records", "table"):
             parts.append(pdf[~is_good].assign(kind="reject", name=None, amount=None, time=None))
@@ -135,7 +136,8 @@ class TransactionFold(StatefulProcessor):
         if len(good):
             last_good = good.iloc[-1]
             count, balance, time = int(last_good["count"]), int(last_good["balance"]), last_good["time"]
-        self.state.update((int(count), int(balance), time, int(pdf["seq"].max())))
+            last = max(int(last_good["seq"]), last if last is not None else int(last_good["seq"]))
+        self.state.update((int(count), int(balance), time, last))
         out = pd.concat([p for p in parts if len(p)], ignore_index=True) if any(len(p) for p in parts) else None
         if out is not None:
             yield out.reindex(columns=["kind", "seq", "key", "value", "reason", "name", "amount",
@@ -151,7 +153,8 @@ class ProfileEnrichment(StatefulProcessor):
     Input rows are the two logs unioned: `side` 0 for a profile record
     (value null deletes), 1 for a purchase. On an equal seq the profile
     change applies first. State: the profile (if any) and the last seq seen
-    on each side, which also drops replayed records.
+    on each side. Older profiles are passed over; purchases sent again must be
+    dropped before, so that a late one is still enriched.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
@@ -164,8 +167,7 @@ class ProfileEnrichment(StatefulProcessor):
                                           else (False, None, None, None))
         is_profile = pdf["side"] == 0
         floor_pr = last_pr if last_pr is not None else -(2 ** 63)
-        floor_pu = last_pu if last_pu is not None else -(2 ** 63)
-        pdf = pdf[(is_profile & (pdf["seq"] > floor_pr)) | (~is_profile & (pdf["seq"] > floor_pu))]
+        pdf = pdf[(is_profile & (pdf["seq"] > floor_pr)) | ~is_profile]
         if pdf.empty:
             return
         side = pdf["side"].to_numpy()

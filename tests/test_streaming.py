@@ -136,10 +136,10 @@ def test_ingest_stream_writes_each_record_once(spark, scratch):
 
 
 def test_enrichment_stream_equals_live_batch(spark, scratch):
-    profiles = [[(1, "u1", "First=A")], [(4, "u1", "First=A2"), (7, "u3", "First=C")],
-                [(9, "u3", None), (10, "u4", "First=D"), (11, "u4", None)]]
-    purchases = [[(2, "u1", "apples"), (3, "u2", "course")], [(5, "u1", "oranges"), (6, "u3", "computer")],
-                 [(8, "u3", "books"), (12, "u4", "series"), (12, "u4", "series")]]
+    profiles = [[(20, "user-7", "City=Bern")], [(24, "user-8", "City=Oslo"), (31, "user-7", "City=Graz")],
+                [(36, "user-7", None), (41, "user-7", "City=Linz"), (42, "user-8", None)]]
+    purchases = [[(12, "user-7", "Desk Fan (1)"), (22, "user-7", "Kettle (2)")], [(26, "user-8", "Rug (1)"), (34, "user-7", "Mug (6)")],
+                 [(38, "user-7", "Shelf (1)"), (44, "user-7", "Chair (4)"), (44, "user-7", "Chair (4)"), (21, "user-9", "Vase (1)")]]
 
     def start():
         return jobs.purchase_enrichment_stream(spark, f"{scratch}/prof", f"{scratch}/buys", f"{scratch}/left",
@@ -152,11 +152,19 @@ def test_enrichment_stream_equals_live_batch(spark, scratch):
             _run(start())
     left = {r.seq: r.value for r in read_batches(spark, f"{scratch}/left").collect()}
     inner = sorted(r.seq for r in read_batches(spark, f"{scratch}/inner").collect())
-    assert left[2] == "Purchase: apples, User: First=A"
-    assert left[8] == "Purchase: books, User: First=C"
-    assert left[3] == "Purchase: course, User: null"
-    assert sorted(left) == [2, 3, 5, 6, 8, 12]
-    assert inner == [2, 5, 8]
+    assert left == {12: "Purchase: Desk Fan (1), User: null", 22: "Purchase: Kettle (2), User: City=Bern", 26: "Purchase: Rug (1), User: City=Oslo",
+                    34: "Purchase: Mug (6), User: City=Graz", 38: "Purchase: Shelf (1), User: null", 44: "Purchase: Chair (4), User: City=Linz",
+                    21: "Purchase: Vase (1), User: null"}
+    assert inner == [22, 26, 34, 44]
+
+
+def test_late_transaction_counts_once(spark, scratch):
+    src, out, rej, ck = f"{scratch}/txns", f"{scratch}/out", f"{scratch}/rej", f"{scratch}/ck"
+    txn = lambda seq, amount: (seq, "ACC-0000000003", f'{{"amount":{amount},"time":"t{seq}"}}')
+    for rows in ([txn(10, 5)], [txn(7, 3)], [txn(10, 5), txn(7, 3)]):
+        _deliver(spark, scratch, "txns", [rows])
+        _run(jobs.account_balances_stream(spark, src, out, rej, ck))
+    assert [tuple(r) for r in latest_by_batch(spark, out, ["key"]).select("count", "balance", "time").collect()] == [(2, 8, "t10")]
 
 
 def test_current_profiles_stream_applies_deletes(spark, scratch):
