@@ -51,7 +51,7 @@ def merge_counts(existing: DataFrame, update: DataFrame, key: str, count: str =
 
 
 def ordered_fold(df: DataFrame, key: str, order: list[str], init: dict,
-                 step: Callable[[dict, pd.Series], dict], schema: T.StructType | str) -> DataFrame:
+                 step: Callable[[dict, dict], dict], schema: T.StructType | str) -> DataFrame:
     """Fold each key's rows in `order` with a Python step that need not commute.
 
     `init` is the starting state (a dict of output fields other than the key)
@@ -67,8 +67,7 @@ def ordered_fold(df: DataFrame, key: str, order: list[str], init: dict,
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current_key, state, done = None, None, []
         for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                row = pd.Series(row._asdict())
+            for row in pdf.to_dict("records"):
                 k = row[key]
                 if state is None or k != current_key:
                     if state is not None:

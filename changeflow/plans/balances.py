@@ -25,14 +25,14 @@ TXNS = "bank_txns"
 USABLE_TIME = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?\z"
 
 
-def parse(txns: DataFrame) -> DataFrame:
-    """One row per distinct record with `reason` (null when good), `name`, `amount`, `time`.
+def parse(txns: DataFrame, *others: str) -> DataFrame:
+    """One row per distinct record with `reason` (null when good), `name`, `amount`, `time` and any `others` columns.
 
     JSON is parsed before de-duplication, so the shuffle carries the compact
     typed fields rather than the raw text (the raw value is kept for
     rejects only); copies of a record parse identically.
     """
-    typed = txn_json.with_txn_fields(spread(txns).select("seq", "key", "value"))
+    typed = txn_json.with_txn_fields(spread(txns).select("seq", "key", "value", *others))
     typed = typed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
     return distinct_records(typed)
 

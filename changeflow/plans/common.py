@@ -36,3 +36,9 @@ def materialize(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
     path = new_run_dir(spark, name)
     df.write.mode("errorifexists").format(fmt).save(path)
     return spark.read.format(fmt).load(path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made itself, on whatever file system it lies."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -8,9 +8,10 @@ validation happens before "latest" is chosen.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import utc_date
 from ..functions.votes import ALLOWED_COLORS, is_allowed_color, is_well_formed, vote_color, vote_user
 from ..operators.ordered import SeqBuckets, previous_value, running_sums
 from ..session import new_run_dir
@@ -173,6 +174,34 @@ def staged_votes(spark: SparkSession, tables: str) -> DataFrame:
     return current_result(spark, table).select("user", "color")
 
 
+def vote_history(spark: SparkSession, tables: str, buckets: int | None = None) -> DataFrame:
+    """Per user: valid votes, how often the color changed from one to the next, and the first and last vote's seq."""
+    votes = log(spark, tables, VOTES)
+    bucket = SeqBuckets.of(votes, "seq", buckets).column("seq")
+    with_prev = previous_value(valid(votes), ["user"], "seq", "color", "prev", bucket)
+    return with_prev.groupBy("user").agg(
+        F.count(F.lit(1)).alias("votes"), F.count_if(F.col("color") != F.col("prev")).alias("changes"),
+        F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
+
+
+def preference_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """The color tally at the end of every UTC day with a valid vote, late votes counted on their own day.
+
+    A user's votes are first reduced to one a day, so the window over a user
+    holds no more rows than the log has days.
+    """
+    votes = log(spark, tables, VOTES)
+    dated = votes.where(is_well_formed("value")).select("seq", utc_date("log_time").alias("day"), vote_user("value").alias("user"), vote_color("value").alias("color"))
+    daily = dated.where(is_allowed_color("color")).groupBy("user", "day").agg(F.max(F.struct("seq", "color")).alias("vote"))
+    by_day = Window.partitionBy("user").orderBy("day")
+    held = daily.withColumn("now", F.max("vote").over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
+    held = held.select("day", F.col("now.color").alias("now"), F.lag("now.color").over(by_day).alias("before"))
+    change = lambda color, delta: F.struct(color.alias("color"), F.lit(delta).alias("delta"))
+    moves = held.select("day", F.inline(F.array(change(F.col("now"), 1), change(F.col("before"), -1), *[change(F.lit(c), 0) for c in sorted(ALLOWED_COLORS)])))
+    net = moves.where(F.col("color").isNotNull()).groupBy("day", "color").agg(F.sum("delta").alias("delta"))
+    return net.select("day", "color", F.sum("delta").over(Window.partitionBy("color").orderBy("day")).alias("count"))
+
+
 # Reference SQL (DuckDB dialect) over a view named `color_votes`.
 WELL_FORMED_VOTES_SQL = r"""
 SELECT seq, value FROM color_votes WHERE regexp_full_match(value, '[A-Za-z0-9_]+,[A-Za-z0-9_]+')
@@ -211,3 +240,15 @@ SELECT seq, CAST(step AS INTEGER) AS step, color,
        CAST(sum(delta) OVER (PARTITION BY color ORDER BY seq, step ROWS UNBOUNDED PRECEDING) AS BIGINT) AS count
 FROM d
 """
+
+VOTE_HISTORY_SQL = (
+    "SELECT user, count(*) AS votes, count(*) FILTER (WHERE color <> prev) AS changes, min(seq) AS first_seq, max(seq) AS last_seq "
+    "FROM (SELECT *, lag(color) OVER (PARTITION BY user ORDER BY seq) AS prev FROM (" + VALID_VOTES_SQL + ")) GROUP BY user")
+
+DAILY_TALLY_SQL = (
+    "WITH v AS (SELECT user, color, seq, CAST(CAST(log_time AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE) AS day "
+    "FROM (" + VALID_VOTES_SQL + ") JOIN (SELECT seq, log_time FROM color_votes) USING (seq)), "
+    "d AS (SELECT DISTINCT day FROM v), "
+    "e AS (SELECT d.day, user, arg_max(color, seq) AS color FROM d JOIN v ON v.day <= d.day GROUP BY d.day, user) "
+    "SELECT d.day, c.color, count(e.user) AS count FROM d CROSS JOIN (VALUES ('green'), ('red'), ('blue')) c(color) "
+    "LEFT JOIN e ON e.day = d.day AND e.color = c.color GROUP BY d.day, c.color")

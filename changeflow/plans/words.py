@@ -7,10 +7,11 @@ a word (see `functions.text`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import lowercase, split_on_space
+from ..functions.dates import utc_week
+from ..functions.text import lowercase, split_on_space, tokens
 from ..functions.wire import long_to_bytes
 from ..operators.ordered import SeqBuckets, global_position, running_sums
 from .common import log, materialize, spread
@@ -153,6 +154,31 @@ def count_words_between(lines: DataFrame, after: int | None, upto: int | None) -
     return count_words(sel)
 
 
+def rising_words(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
+    """For each UTC week, the `k` words whose share of all words rose most over the week before.
+
+    Weeks without a word in the week before are left out. Rises of one week are
+    compared as whole numbers (shares over a common denominator), so ties are
+    exact; they go by word.
+    """
+    lines = spread(log(spark, tables, LINES)).where(F.col("value").isNotNull())
+    words = lines.select(utc_week("log_time").alias("week"), F.explode(tokens("value")).alias("word"))
+    counts = materialize(words.groupBy("week", "word").agg(F.count(F.lit(1)).alias("n")), "weekly_words")
+
+    def with_previous(table: DataFrame, *keys: str) -> DataFrame:
+        both = F.array(F.struct(F.col("week"), F.col("n").alias("count"), F.lit(0).alias("previous")),
+                       F.struct(F.date_add("week", 7).alias("week"), F.lit(0).alias("count"), F.col("n").alias("previous")))
+        return table.select(*keys, F.inline(both)).groupBy("week", *keys).agg(F.sum("count").alias("count"), F.sum("previous").alias("previous"))
+
+    totals = with_previous(counts.groupBy("week").agg(F.sum("n").alias("n"))).where("count > 0 and previous > 0").toDF("week", "total", "total_before")
+    exact = lambda a, b: F.col(a).cast("decimal(19,0)") * F.col(b).cast("decimal(18,0)")
+    risen = (with_previous(counts, "word").where("count > 0").join(totals, "week")
+             .withColumn("gain", exact("count", "total_before") - exact("previous", "total")).where("gain > 0"))
+    ranked = risen.withColumn("rank", F.row_number().over(Window.partitionBy("week").orderBy(F.desc("gain"), "word"))).where(F.col("rank") <= k)
+    return ranked.select("week", "rank", "word", "count", "previous",
+                         (F.col("count") / F.col("total") - F.col("previous") / F.col("total_before")).alias("rise"))
+
+
 # Reference SQL (DuckDB dialect) over views named after the logs, used by the
 # tests as an independent statement of each result. DuckDB's `lower` maps
 # only single characters, so the dotted capital I and the word-final sigma
@@ -196,3 +222,12 @@ SELECT CAST(batch AS BIGINT) AS batch, word,
        CAST(sum(n) OVER (PARTITION BY word ORDER BY batch ROWS UNBOUNDED PRECEDING) AS BIGINT) AS count
 FROM per_batch
 """
+
+RISING_WORDS_SQL = (
+    "WITH t AS (SELECT CAST(date_trunc('week', CAST(log_time AS TIMESTAMPTZ) AT TIME ZONE 'UTC') AS DATE) AS week, token AS word, count(*) AS n "
+    "FROM (" + LINE_TOKENS_SQL + ") JOIN (SELECT seq, log_time FROM text_lines) USING (seq) GROUP BY ALL), "
+    "w AS (SELECT week, sum(n) AS total FROM t GROUP BY week), "
+    "r AS (SELECT t.week, t.word, t.n AS count, coalesce(b.n, 0) AS previous, w.total, v.total AS before "
+    "FROM t JOIN w USING (week) JOIN w v ON v.week = t.week - 7 LEFT JOIN t b ON b.week = t.week - 7 AND b.word = t.word) "
+    "SELECT week, CAST(row_number() OVER (PARTITION BY week ORDER BY count * before - previous * total DESC, word) AS INTEGER) AS rank, "
+    "word, count, previous, count / total - previous / before AS rise FROM r WHERE count * before > previous * total QUALIFY rank <= 20")
