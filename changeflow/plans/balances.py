@@ -17,7 +17,7 @@ from ..functions import txn_json
 from ..operators.aggregates import count_sum_last, merge_count_sum_last
 from ..operators.ordered import SeqBuckets, global_position, previous_value, running_sums
 from ..sources.logs import distinct_records
-from .common import log, materialize, spread
+from .common import log, materialize, spread, written_once
 
 TXNS = "bank_txns"
 
@@ -68,13 +68,9 @@ def account_balances(spark: SparkSession, tables: str) -> DataFrame:
 
     The parsed records are reused for the rejects and the balances.
     """
-    parsed = parse(log(spark, tables, TXNS)).persist()
-    try:
+    with written_once(parse(log(spark, tables, TXNS)), "parsed_txns") as parsed:
         materialize(bad(parsed), "txn_rejects")
-        out = materialize(balances(good(parsed)).drop("last_seq"), "account_balances")
-    finally:
-        parsed.unpersist()
-    return out
+        return materialize(balances(good(parsed)).drop("last_seq"), "account_balances")
 
 
 def balance_json_export(spark: SparkSession, tables: str) -> DataFrame:
@@ -152,8 +148,7 @@ def balance_batch_updates(spark: SparkSession, tables: str, records_per_batch: i
     """Per arrival batch of records, the newest balance of each account changed in it."""
     txns = log(spark, tables, TXNS)
     b = SeqBuckets.of(txns, "seq", buckets)
-    parsed = parse(txns).persist()
-    try:
+    with written_once(parse(txns), "parsed_txns") as parsed:
         placed, total = global_position(parsed, "seq", b)
         batched = placed.withColumn("batch", (F.floor(F.col("position") / records_per_batch) + 1)
                                     .cast("bigint"))
@@ -166,8 +161,6 @@ def balance_batch_updates(spark: SparkSession, tables: str, records_per_batch: i
         run = running_sums(per_batch, ["key"], ["batch"], {"count": F.col("n"), "balance": F.col("amt")},
                            bb.column("batch"))
         return materialize(run.select("batch", "key", "count", "balance", "time"), "balance_batch_updates")
-    finally:
-        parsed.unpersist()
 
 
 def balances_between(txns: DataFrame, after: int | None, upto: int | None) -> DataFrame:

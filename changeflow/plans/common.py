@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import new_run_dir
@@ -38,7 +41,16 @@ def materialize(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(path)
 
 
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the calling job made itself, on whatever file system it lies."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+@contextmanager
+def written_once(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Write a table that a job reads several times to the shared folder, and delete it when the job is done.
+
+    Unlike a cached table it is not lost with an executor. Results must be written elsewhere before the end.
+    """
+    spark, path = df.sparkSession, new_run_dir(df.sparkSession, name)
+    try:
+        df.write.parquet(path)
+        yield spark.read.parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

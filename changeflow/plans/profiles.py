@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import asof_join, render
 from ..operators.ordered import BUCKET, SeqBuckets, previous_value, running_sums
-from ..session import new_run_dir
-from .common import log, materialize, remove_folder
+from .common import log, materialize, written_once
 from .enrichment import ASOF_PROFILE_LEFT_SQL, PROFILES, PURCHASES, PURCHASES_SQL, purchases, shared_buckets
 
 
@@ -80,11 +79,9 @@ def erase_deleted_profiles(spark: SparkSession, tables: str, buckets: int | None
     erased profile is left.
     """
     profiles, raw = log(spark, tables, PROFILES), log(spark, tables, PURCHASES)
-    first = new_run_dir(spark, "enriched_purchases")
-    asof_join(purchases(raw), profiles, shared_buckets(profiles, raw, buckets).column("seq")).write.parquet(first)
-    cleaned = materialize(without_deleted_profiles(spark.read.parquet(first), profiles), "enriched_purchases")
-    remove_folder(spark, first)
-    return cleaned
+    enriched = asof_join(purchases(raw), profiles, shared_buckets(profiles, raw, buckets).column("seq"))
+    with written_once(enriched, "enriched_purchases") as first:
+        return materialize(without_deleted_profiles(first, profiles), "cleaned_purchases")
 
 
 # Reference SQL (DuckDB dialect) over views named `profile_changes` and `purchase_events`.
