@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from .plans import balances, enrichment, incremental, skew, votes, words
+from .plans import accounts, balances, enrichment, incremental, profiles, skew, votes, words
 from .session import build_session
 
 JOBS = {
@@ -25,6 +25,14 @@ JOBS = {
     "word_count_merge": incremental.word_count_merge,
     "top_words": words.top_words,
     "distinct_words_approx": words.distinct_words_approx,
+    "rising_words": words.rising_words,
+    "vote_history": votes.vote_history,
+    "preference_trend": votes.preference_trend,
+    "settle_transactions": accounts.settle_transactions,
+    "account_statements": accounts.account_statements,
+    "profile_versions": profiles.profile_versions,
+    "purchase_enrichment_deferred": profiles.purchase_enrichment_deferred,
+    "erase_deleted_profiles": profiles.erase_deleted_profiles,
     "frequent_words_approx": words.frequent_words_approx,
     "vote_pattern_filter": votes.vote_pattern_filter,
     "rekey_votes": votes.rekey_votes,
