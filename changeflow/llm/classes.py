@@ -41,10 +41,10 @@ def connected(links: DataFrame, keep: Keep) -> DataFrame:
     an empty table for no links. Each step writes its edges with `keep`, so lost executors only repeat the step they were in.
     """
     edges = keep(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    state = None
     while True:
-        now = edges.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long"))).first()
-        if now == state or not now[0]:
+        # Done when every id hangs on one smaller id that hangs on nothing itself.
+        ends = (edges.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+                .union(edges.select("b", F.lit(0), F.lit(1))).groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down")))
+        if not ends.where("up > 1 or up > 0 and down > 0").count():
             return edges.select(F.col("a").alias("id"), F.col("b").alias("class_id"))
-        state = now
         edges = keep(_stars(_stars(edges, True), False), "links")
