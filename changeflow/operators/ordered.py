@@ -20,33 +20,52 @@ from ..session import default_buckets
 BUCKET = "_bucket"
 
 
+#: Pieces of similar row count that an order column is cut into before each gets its equal-width ranges.
+PIECES = 32
+
+
 @dataclass(frozen=True)
 class SeqBuckets:
-    """Equal-width ranges over `[low, high]` of an order column, numbered from 0."""
+    """Ranges over `[low, high]` of an order column, numbered from 0.
+
+    `starts` are where the pieces begin, `low` first; each piece is cut into
+    equally wide ranges. Without them the whole column is one piece.
+    """
 
     low: int
     high: int
     count: int
+    starts: tuple[int, ...] = ()
 
     @classmethod
     def of(cls, df: DataFrame, column: str = "seq", count: int | None = None) -> "SeqBuckets":
-        """Bounds from one small aggregate over the column (a pruned scan)."""
-        row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-        lo = int(row["lo"]) if row["lo"] is not None else 0
-        hi = int(row["hi"]) if row["hi"] is not None else 0
-        n = count or default_buckets(df.sparkSession)
-        return cls(lo, max(hi, lo), max(1, n))
-
-    @property
-    def width(self) -> int:
-        span = self.high - self.low + 1
-        return max(1, -(-span // self.count))
+        """Bounds and pieces from one small aggregate over the column (a pruned scan).
+
+        Pieces follow the data's quantiles, so gaps and outlying values don't
+        crowd the rows into a few buckets.
+        """
+        n = max(1, count or default_buckets(df.sparkSession))
+        pieces = min(n, PIECES)
+        low, high, quantiles = df.agg(F.min(column), F.max(column), F.percentile_approx(column, [i / pieces for i in range(pieces)])).first()
+        if low is None:
+            return cls(0, 0, n)
+        return cls(int(low), int(high), n, tuple(sorted({int(low), *map(int, quantiles)})))
 
     def column(self, column: str | Column = "seq") -> Column:
         """Bucket number of each row; monotone in the order column."""
         c = F.col(column) if isinstance(column, str) else column
-        b = F.floor((c - F.lit(self.low)) / F.lit(self.width))
-        return F.least(F.greatest(b, F.lit(0)), F.lit(self.count - 1)).cast("int")
+        starts = self.starts or (self.low,)
+        each = self.count // len(starts)
+
+        def place(first: int, last: int) -> Column:
+            if last - first > 1:
+                middle = (first + last) // 2
+                return F.when(c < starts[middle], place(first, middle)).otherwise(place(middle, last))
+            end = starts[last] if last < len(starts) else self.high + 1
+            width = max(1, -(-(end - starts[first]) // each))
+            return F.floor((c - F.lit(starts[first])) / F.lit(width)) + F.lit(first * each)
+
+        return F.least(F.greatest(place(0, len(starts)), F.lit(0)), F.lit(self.count - 1)).cast("int")
 
 
 def running_sums(df: DataFrame, keys: list[str], order: list[str], values: dict[str, Column],

@@ -1,12 +1,15 @@
-"""Operators not covered by a job: the general ordered fold and the Kafka record projection."""
+"""Operators not covered by a job: the general ordered fold, order buckets and the Kafka record projection."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.operators.aggregates import ordered_fold
+from changeflow.operators.ordered import SeqBuckets
 from changeflow.plans import balances
 from changeflow.sources.logs import LOG_COLUMNS, kafka_records
 
@@ -54,3 +57,13 @@ def test_kafka_records_project_onto_the_envelope(spark):
     assert rows[1].value.endswith("ok") and "�" in rows[1].value
     assert rows[2].value is None
     assert rows[0].seq < rows[1].seq < rows[2].seq
+
+
+@pytest.mark.parametrize("seq", ["if(id = 0, 1L << 50, id)", "(id % 12) * (1L << 40) + id div 12"])
+def test_uneven_order_values_spread_over_buckets(spark, seq):
+    rows = spark.range(12000).select(F.expr(seq).alias("seq"))
+    placed = rows.select("seq", SeqBuckets.of(rows, "seq", 64).column("seq").alias("bucket"))
+    sizes = [r["count"] for r in placed.groupBy("bucket").count().collect()]
+    assert max(sizes) < 12000 / 12
+    in_order = [r.bucket for r in placed.orderBy("seq").collect()]
+    assert in_order == sorted(in_order) and 0 <= in_order[0] and in_order[-1] < 64
