@@ -50,6 +50,15 @@ def test_near_copies_are_classed_and_others_left_alone(spark):
     assert kept.columns == frame.columns and sorted(r.doc_id for r in kept.collect()) == [10, 15, 16, 17]
 
 
+def test_a_passage_repeated_many_times_counts_once(spark):
+    texts = {}
+    for k in range(0, 40, 2):
+        texts[k] = prose(600 + k, 404)
+        texts[k + 1] = texts[k] + " " + " ".join([prose(700 + k, 80)] * 50)
+    found = {r.doc_id: r.class_id for r in near_copies.near_copy_classes(documents(spark, texts)).collect()}
+    assert found == {k: k - k % 2 for k in texts}
+
+
 def test_signatures_estimate_the_likeness_of_sets():
     rng = np.random.default_rng(5)
     shared, own = rng.integers(0, 2**63, 800).astype(np.uint64), rng.integers(0, 2**63, 200).astype(np.uint64)
