@@ -50,6 +50,19 @@ def test_near_copies_are_classed_and_others_left_alone(spark):
     assert kept.columns == frame.columns and sorted(r.doc_id for r in kept.collect()) == [10, 15, 16, 17]
 
 
+def test_near_copies_within_a_template_and_along_a_chain_are_all_found(spark):
+    template, chain = prose(800, 600), prose(801, 1500).split()
+    texts, classes = {}, {}
+    for k in range(0, 400, 2):
+        shared = f"{template} {prose(1000 + k, 40)}"
+        texts |= {k + i: f"{shared} {prose(2000 + k + i, 40)}" for i in (0, 1)}
+        classes |= {k: k, k + 1: k}
+    for k in range(60):
+        texts[1000 + k], classes[1000 + k] = " ".join(chain[20 * k:20 * k + 300]), 1000
+    found = {r.doc_id: r.class_id for r in near_copies.near_copy_classes(documents(spark, texts)).collect()}
+    assert found == classes
+
+
 def test_a_passage_repeated_many_times_counts_once(spark):
     texts = {}
     for k in range(0, 40, 2):
