@@ -1,8 +1,9 @@
 """Remove passages that repeat within or across documents.
 
-Every run of several consecutive sentences is hashed. Of the places where a run
-stands, the first one (in the smallest doc_id, then the earliest) keeps its
-text; elsewhere all sentences that the run covers are removed.
+Every run of consecutive sentences with enough words is hashed; long sentences
+count as several, cut at words that their neighbours determine. Of the places
+where a run stands, the first one (in the smallest doc_id, then the earliest)
+keeps its text; elsewhere all sentences that the run covers are removed.
 """
 
 from __future__ import annotations
@@ -16,20 +17,27 @@ from pyspark.sql import functions as F
 
 from ..plans.common import materialize
 from . import words as W
+from .classes import ids_to_join
 
-#: A run is the shortest one from its first sentence on that has so many sentences and words.
-SENTENCES, WORDS = 3, 20
+#: A run is the shortest one from its first sentence on, or back from its last, that has so many words.
+WORDS = 20
+#: Longer sentences are cut. A repeated stretch of over 50 words loses at most 15 at either end to sentences
+#: that run on into other text or to cuts that depend on it, so what is left always holds a run.
+LONGEST = 15
 
 
 def runs(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first and last (exclusive) sentence of every run; and the sentences' offsets and byte starts."""
-    hashes, words, offsets, starts = W.passages(data, at)
+    hashes, words, offsets, starts = W.passages(data, at, LONGEST, W.least_nearby)
     total = np.concatenate([[0], np.cumsum(words)])
     text = np.repeat(np.arange(len(at) - 1), np.diff(offsets))
-    first = np.arange(len(hashes))
-    last = np.maximum(np.searchsorted(total, total[:-1] + WORDS), first + SENTENCES)
-    whole = last <= offsets[text + 1]
-    first, last = first[whole], last[whole]
+    each = np.arange(len(hashes))
+    last = np.searchsorted(total, total[:-1] + WORDS)
+    onwards = last <= offsets[text + 1]
+    first = np.searchsorted(total, total[1:] - WORDS, "right") - 1
+    back = first >= offsets[text]
+    spans = np.unique(np.concatenate([each[onwards] * (len(hashes) + 1) + last[onwards], first[back] * (len(hashes) + 1) + each[back] + 1]))
+    first, last = np.divmod(spans, len(hashes) + 1)
     return W.span_hashes(hashes, first, last), first, last, offsets, starts
 
 
@@ -81,7 +89,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def without_repeats(documents: DataFrame) -> DataFrame:
     """One row (doc_id, text, n_removed, removed) for each row of documents.
 
-    `text` is what is left, `n_removed` the number of sentences removed, and
+    `text` is what is left, `n_removed` the number of sentences or parts of long ones removed, and
     `removed` their spans in the whole text, in characters. Rows that repeat a
     doc_id count as one document and are cut alike. In a row with a null doc_id
     only repeats within the text itself are removed. A null text counts as
@@ -90,5 +98,6 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = materialize(documents.where("doc_id is not null").mapInArrow(_distinct_runs, "run long, doc_id long"), "runs")
     shared = found.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("run", "first")
+    shared = ids_to_join(shared, materialize)
     elsewhere = found.join(shared, "run").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("run").alias("elsewhere"))
     return documents.join(elsewhere, "doc_id", "left").mapInArrow(_cut, "doc_id long, text string, n_removed long, removed array<struct<start: long, end: long>>")

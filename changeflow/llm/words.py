@@ -8,7 +8,7 @@ operations. Nulls count as empty texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -109,12 +109,32 @@ def shingle_hashes(words: np.ndarray, offsets: np.ndarray, length: int = 5) -> t
     return span_hashes(words, starts, np.minimum(starts + length, offsets[text + 1])), where
 
 
-def passages(data: np.ndarray, at: np.ndarray, longest: int = 25) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def by_hash(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Mark about every twelfth word, chosen by its hash alone."""
+    return words % np.uint64(12) == 0
+
+
+def least_nearby(words: np.ndarray, offsets: np.ndarray, window: int = 8) -> np.ndarray:
+    """Mark the word with the smallest hash, the first of equals, in every `window` consecutive words of a text.
+
+    So many words never pass without a mark, and whether a word is marked
+    depends only on the `window` - 1 words on either side.
+    """
+    marked = np.zeros(len(words), bool)
+    if len(words) >= window:
+        start = np.arange(len(words) - window + 1)
+        within = start + window <= offsets[np.searchsorted(offsets, start, "right")]
+        marked[(start + np.lib.stride_tricks.sliding_window_view(words, window).argmin(axis=1))[within]] = True
+    return marked
+
+
+def passages(data: np.ndarray, at: np.ndarray, longest: int = 25,
+             ends: Callable[[np.ndarray, np.ndarray], np.ndarray] = by_hash) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Cut texts into sentences and lines; return the passages' hashes, word counts, offsets and byte starts.
 
     A passage ends at a line break or at . ! ? before white space. One of more
-    than `longest` words is also cut after words chosen by their hash, so equal
-    passages are cut alike wherever they stand. Signs belong to the passage
+    than `longest` words is also cut after the words that `ends` marks by their
+    hashes, so equal passages are cut alike wherever they stand. Signs belong to the passage
     before them; a text without words has no passage.
     """
     hashes, offsets, starts = word_hashes(data, at)
@@ -130,7 +150,7 @@ def passages(data: np.ndarray, at: np.ndarray, longest: int = 25) -> tuple[np.nd
     fresh[offsets[:-1][offsets[:-1] < len(hashes)]] = True
     first = np.flatnonzero(fresh)
     long = np.repeat(np.diff(np.append(first, len(hashes))) > longest, np.diff(np.append(first, len(hashes))))
-    fresh[1:] |= (long & (hashes % np.uint64(12) == 0))[:-1]
+    fresh[1:] |= (long & ends(hashes, offsets))[:-1]
     first = np.flatnonzero(fresh)
     last = np.append(first[1:], len(hashes))
     return span_hashes(hashes, first, last), last - first, np.searchsorted(first, offsets), starts[first]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from changeflow.llm import (contamination, credentials, mixing, near_copies, page_text, quality, range_coder, repeats, revisions, token_store, url_rules)
+from changeflow.llm import words as W
 from changeflow.session import new_run_dir
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, class_id string, n string"
@@ -174,6 +175,20 @@ def test_repeated_passages_are_cut_from_all_but_the_first(spark):
     assert kept + texts[2][at:] == rows[2].text
 
 
+@pytest.mark.parametrize("length", [5, 15, 16, 26, 60, 1000])
+def test_every_repeated_stretch_of_over_50_words_holds_a_common_run(length):
+    rng = np.random.default_rng(length)
+    for variety in (2, 10, 5000):
+        for _ in range(100):
+            # Made-up words; the stretch starts and ends within sentences of the other text.
+            before, stretch, after = ([f"w{w}" for w in rng.integers(0, variety, n)] for n in (2 * 40, 51, 2 * 40))
+            stop = int(rng.integers(0, length))
+            stretch = " ".join(w + "." * (k % length == stop and k < 50) for k, w in enumerate(stretch))
+            texts = [" ".join([*(f"{side}{w}" for w in before[k::2]), stretch, *(f"{side}{w}" for w in after[k::2])]) for k, side in enumerate("ab")]
+            found = [set(repeats.runs(*W.flat_bytes(pa.array([text])))[0].tolist()) for text in texts]
+            assert found[0] & found[1]
+
+
 def test_fingerprints_recover_the_differing_paragraphs():
     old = [prose(k, 300) for k in range(30)] + ["", "same\nsame\nsame", "?!"]
     new = [t.replace(t.split(". ")[3], "another sentence") for t in old[:20]] + [prose(k + 500, 300) for k in range(10)] + [None, "same\nsame", "?!"]
