@@ -56,12 +56,26 @@ class Slot:
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
     def shape(self) -> str:
-        return self.label + "".join(f"<{child.shape()}>" for child in self.children.values())
+        """The labels below this node, each child in <>."""
+        parts: list[str] = []
+        left: list[Slot | str] = [self]
+        while left:
+            item = left.pop()
+            if isinstance(item, str):
+                parts.append(item)
+            else:
+                parts.append(item.label)
+                for child in reversed(item.children.values()):
+                    left += [">", child, "<"]
+        return "".join(parts)
 
     def walk(self) -> Iterator[Slot]:
-        yield self
-        for child in self.children.values():
-            yield from child.walk()
+        """This node and all below it, parents first, in the order of the page."""
+        left = [self]
+        while left:
+            slot = left.pop()
+            yield slot
+            left.extend(reversed(slot.children.values()))
 
 
 def parse(html: str | None) -> Slot:
@@ -119,17 +133,19 @@ def parse(html: str | None) -> Slot:
     return root
 
 
-def _tree(shape: str) -> tuple[str, list]:
-    """A shape as nested (label, children)."""
-    root: tuple[str, list] = ("", [])
-    path = [root]
-    for mark, label in re.findall(r"([<>]?)([^<>]*)", "<" + shape + ">"):
-        if mark == "<":
-            path[-1][1].append((label, []))
-            path.append(path[-1][1][-1])
-        elif mark == ">":
+def _nodes(shape: str) -> list[tuple[str, list[int]]]:
+    """Each node of a shape, from the root downwards, with its label and the numbers of its children."""
+    nodes: list[tuple[str, list[int]]] = []
+    path: list[int] = []
+    for mark, label in re.findall(r"([<>])([^<>]*)", f"<{shape}>"):
+        if mark == ">":
             path.pop()
-    return root[1][0]
+            continue
+        if path:
+            nodes[path[-1]][1].append(len(nodes))
+        path.append(len(nodes))
+        nodes.append((label, []))
+    return nodes
 
 
 @lru_cache(maxsize=10_000)
@@ -139,26 +155,30 @@ def align(shape: str, other: str) -> dict[int, int]:
     Matching nodes have the same label, matching parents and the same order, and
     there are as many of them as possible.
     """
-
-    def numbered(tree: tuple[str, list], n: int = 0) -> tuple[tuple, int]:
-        own, children = n, []
-        for child in tree[1]:
-            node, n = numbered(child, n + 1)
-            children.append(node)
-        return (own, tree[0], children), n
-
-    def match(a: tuple, b: tuple) -> list[tuple[int, int]]:
-        if a[1] != b[1]:
-            return []
-        row: list[list[tuple[int, int]]] = [[] for _ in range(len(b[2]) + 1)]
-        for x in a[2]:
+    a, b = _nodes(shape), _nodes(other)
+    pairs = [(0, 0)] if a[0][0] == b[0][0] else []
+    for i, j in pairs:
+        # Siblings have different labels, so a node has one possible partner.
+        partners = {b[y][0]: y for y in b[j][1]}
+        pairs.extend((x, partners[a[x][0]]) for x in a[i][1] if a[x][0] in partners)
+    # For each pair the number of matches from it downwards, and its matching children as a linked list.
+    best: dict[tuple[int, int], tuple[int, tuple | None]] = {}
+    for i, j in reversed(pairs):
+        row: list[tuple[int, tuple | None]] = [(0, None)] * (len(b[j][1]) + 1)
+        for x in a[i][1]:
             new = [row[0]]
-            for k, y in enumerate(b[2]):
-                new.append(max(row[k + 1], new[k], row[k] + match(x, y), key=len))
+            for k, y in enumerate(b[j][1]):
+                both = (row[k][0] + best[x, y][0], (row[k][1], (x, y))) if (x, y) in best else row[k]
+                new.append(max(row[k + 1], new[k], both, key=lambda found: found[0]))
             row = new
-        return [(a[0], b[0]), *row[-1]]
-
-    return dict(match(numbered(_tree(shape))[0], numbered(_tree(other))[0]))
+        best[i, j] = row[-1][0] + 1, row[-1][1]
+    matched = pairs[:1]
+    for pair in matched:
+        children = best[pair][1]
+        while children:
+            children, child = children
+            matched.append(child)
+    return dict(matched)
 
 
 def main_text(html: str | None, wrapper: str | None, template: list[int] | None) -> str:

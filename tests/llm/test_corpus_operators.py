@@ -208,6 +208,13 @@ def test_page_text_drops_template_and_asides(spark):
     assert found == {**{k: f"Head {k}\nOne & two {k} more\na < b" for k in range(4)}, 8: "", 9: "Alone\nloose text"}
 
 
+def test_depth_of_a_page_has_no_limit():
+    html = "<div>" * 20_000 + "<p>deep {}</p>"
+    shape = page_text.parse(html).shape()
+    assert page_text.align(shape, shape + "<p>") == {k: k for k in range(20_002)}
+    assert page_text.main_text(html.format(1), shape, [0]) == "deep 1"
+
+
 def test_weak_credentials_need_their_counterpart():
     # All of these credentials are made up for the test.
     key = "Ab3" + "dEfGh1" * 6 + "Z"
