@@ -34,11 +34,13 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 #: Elements that run within a line of text.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements, and words in class, id or role, that mark what is not part of the article.
+#: Elements, and names in class, id or role, that mark what is not part of the article.
 ASIDE = set("head title nav aside footer header form button select menu dialog iframe object".split())
 ASIDE_NAMES = set("ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary contentinfo consent cookie cookies "
                   "disqus footer header login menu modal nav navbar navigation newsletter notice notices popup promo promotion related search share sharing "
                   "sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Words that may stand beside those in a name, as in comment-list. Any other word gives the name another meaning, as in has-sidebar.
+NEUTRAL = set("area bar bottom box container global inner item items left list main outer page primary right secondary section site top wrap wrapper".split())
 MAIN = {"article", "main"}
 #: An element that starts while one of these is open closes it.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -52,6 +54,7 @@ class Slot:
     label: str
     aside: bool
     main: bool
+    named: bool = False
     children: dict[str, Slot] = field(default_factory=dict)
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
@@ -78,6 +81,34 @@ class Slot:
             left.extend(reversed(slot.children.values()))
 
 
+def _aside_names(attributes: str) -> set[str]:
+    """The words of ASIDE_NAMES in class names, ids and roles that say nothing else."""
+    found: set[str] = set()
+    for values in _NAMES.findall(attributes):
+        for name in "".join(values).lower().split():
+            words = {w for w in re.split(r"[^a-z0-9]+", name) if w.isalpha()} - (NEUTRAL - ASIDE_NAMES)
+            if words <= ASIDE_NAMES:
+                found |= words
+    return found
+
+
+def _settle_asides(root: Slot) -> None:
+    """Make what is named as an aside one, with all below it, unless it is a wrapper around the page's article.
+
+    Within an article the name always holds: comments and teasers are often marked up as articles too.
+    """
+    found: list[tuple[Slot, Slot | None, bool]] = [(root, None, False)]
+    for slot, _, within in found:
+        within = within or slot.label.split(".")[0] == "article"
+        found.extend((child, slot, within) for child in slot.children.values())
+    wraps: set[int] = set()
+    for slot, parent, _ in reversed(found):
+        if parent and not slot.aside and (id(slot) in wraps or slot.label in MAIN):
+            wraps.add(id(parent))
+    for slot, parent, within in found:
+        slot.aside |= bool(parent and parent.aside) or (slot.named and (within or id(slot) not in wraps))
+
+
 def parse(html: str | None) -> Slot:
     """The page's tree with the text of every block: decoded, white space turned into single spaces, and trimmed."""
     root = Slot("page", False, False)
@@ -120,16 +151,17 @@ def parse(html: str | None) -> Slot:
                 break
             if open_[k][0] in _KEEPS:
                 break
-        names = {w for found in _NAMES.findall(token[4] or "") for w in re.split(r"[^a-z]+", "".join(found).lower())} & ASIDE_NAMES
+        names = _aside_names(token[4] or "") if tag not in ("html", "body", "main") else set()
         parent = open_[-1][1]
         # An article's own header holds its title.
-        aside = parent.aside or (tag in ASIDE and not (tag == "header" and parent.main)) or (bool(names) and tag not in ("html", "body"))
+        aside = parent.aside or (tag in ASIDE and not (tag == "header" and parent.main))
         label = ".".join([tag, *sorted(names)])
-        slot = parent.children.setdefault(label, Slot(label, aside, parent.main or tag in MAIN))
+        slot = parent.children.setdefault(label, Slot(label, aside, parent.main or tag in MAIN, bool(names)))
         if tag not in VOID:
             open_.append((tag, slot))
     text.append(html[at:])
     flush()
+    _settle_asides(root)
     return root
 
 

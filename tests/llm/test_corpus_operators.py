@@ -208,6 +208,18 @@ def test_page_text_drops_template_and_asides(spark):
     assert found == {**{k: f"Head {k}\nOne & two {k} more\na < b" for k in range(4)}, 8: "", 9: "Alone\nloose text"}
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<div class='content-sidebar-wrap'><article>Story</article><div class=sidebar>Links</div></div>", "Story"),
+    ("<div class='has-sidebar'><p>Story</p><div class='sidebar-left'>Links</div><div id=ad-300x250>Buy</div></div>", "Story"),
+    ("<div class='sidebar wrap'><div><main>Story</main></div></div>", "Story"),
+    ("<div><p>Story</p></div><div id=comments><article class=comment>First!</article></div>", "Story"),
+    ("<article>Story<div class=related><article>Other</article></div></article>", "Story"),
+    ("<p class='share-price'>Story</p><div class='site-footer'>Imprint</div>", "Story"),
+])
+def test_names_exclude_asides_but_no_wrappers(html, text):
+    assert page_text.main_text(html, None, None) == text
+
+
 def test_depth_of_a_page_has_no_limit():
     html = "<div>" * 20_000 + "<p>deep {}</p>"
     shape = page_text.parse(html).shape()
