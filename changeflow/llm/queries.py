@@ -1,7 +1,7 @@
 """The corpus operators applied to stored tables.
 
 Each query takes `(spark, tables)`, `tables` being a folder that holds
-`documents.parquet`, `pages.parquet`, `benchmark.parquet` and `labels.parquet`.
+`documents.parquet`, `pages.parquet`, `benchmark.parquet`, `labels.parquet` and `embeddings.parquet`.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
-from . import contamination, credentials, mixing, near_copies, page_text, quality, repeats, token_store, url_rules
+from . import (contamination, credentials, infilling, lexical, mixing, near_copies, page_text, quality, repeats, token_store, url_rules,
+               vectors)
 
 #: The mix aimed at: share of tokens by length of text, then by language; sources weigh the same.
 MIX_WEIGHTS = [{"notes": 1.0, "articles": 6.0, "long reads": 3.0}, {"en": 5.0, "de": 2.0, "fr": 2.0, "es": 2.0}, {}]
@@ -84,3 +85,20 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The main text of every page."""
     return page_text.with_main_text(table(spark, tables, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def benchmark_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark text."""
+    return lexical.best_documents(table(spark, tables, "documents"), table(spark, tables, "benchmark"))
+
+
+def infilling_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, with hashes of the result and of the text rebuilt from it."""
+    return (infilling.rearranged(table(spark, tables, "documents"))
+            .select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                    F.sha2(infilling.original(), 256).alias("restored_sha256")))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The five vectors with the largest inner products for every fiftieth vector."""
+    return vectors.largest_products(table(spark, tables, "embeddings"), F.col("vec_id") % 50 == 0)
