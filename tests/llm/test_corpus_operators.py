@@ -73,11 +73,43 @@ def test_a_passage_repeated_many_times_counts_once(spark):
     assert found == {k: k - k % 2 for k in texts}
 
 
-def test_signatures_estimate_the_likeness_of_sets():
-    rng = np.random.default_rng(5)
-    shared, own = rng.integers(0, 2**63, 800).astype(np.uint64), rng.integers(0, 2**63, 200).astype(np.uint64)
-    rows = near_copies.signatures(np.concatenate([shared, own[:100], shared, own[100:]]), np.array([0, 900, 1800]), slots=2048)
-    assert abs((rows[0] == rows[1]).mean() - 0.8) < 0.04
+def shingle_weights(text: str) -> dict:
+    w = words(text)
+    return {tuple(w[k:k + 5]): len(set(w[k:k + 5])) for k in range(max(len(w) - 4, min(len(w), 1)))}
+
+
+def plain_likeness(a: dict, b: dict) -> float:
+    return sum(a[s] for s in a.keys() & b.keys()) / max(sum((a | b).values()), 1)
+
+
+def test_signatures_estimate_the_likeness_that_decides():
+    texts = [prose(5, 900) + " so it goes " * 60, prose(5, 900) + prose(6, 100), "to be or not to be", "a a a", ""]
+    hashes, offsets, _ = W.word_hashes(*W.flat_bytes(pa.array(texts)))
+    shingles, at = near_copies.weighted_shingles(hashes, offsets)
+    rows = near_copies.signatures(shingles, at, slots=4096)
+    for a in range(len(texts)):
+        for b in range(a):
+            exact = near_copies.likeness(shingles[at[a]:at[a + 1]], shingles[at[b]:at[b + 1]])
+            assert exact == pytest.approx(plain_likeness(shingle_weights(texts[a]), shingle_weights(texts[b])))
+            assert texts[b] == "" or texts[a] == "" or abs((rows[a] == rows[b]).mean() - exact) < 0.04
+
+
+def test_classes_equal_those_of_all_pairs(spark):
+    """Groups of copies with more and more changed words, from clear copies to clearly different texts: no link is missed."""
+    rng, texts = np.random.default_rng(11), {}
+    for group in range(12):
+        base = prose(300 + group, 150).split()
+        for k in range(30):
+            changed = {int(x): f"w{group}x{k}x{x}" for x in rng.integers(0, 150, rng.integers(0, 9))}
+            texts[len(texts)] = " ".join(changed.get(i, w) for i, w in enumerate(base))
+    sets, classes = {i: shingle_weights(t) for i, t in texts.items()}, {i: i for i in texts}
+    for a in texts:
+        for b in range(a):
+            if classes[a] != classes[b] and plain_likeness(sets[a], sets[b]) >= 0.8:
+                low, high = sorted((classes[a], classes[b]))
+                classes = {i: low if c == high else c for i, c in classes.items()}
+    assert 12 < len(set(classes.values())) < 300
+    assert {r.doc_id: r.class_id for r in near_copies.near_copy_classes(documents(spark, texts)).collect()} == classes
 
 
 def test_benchmark_hits_match_a_plain_search(spark):
