@@ -32,3 +32,15 @@ def scratch(spark: SparkSession, name: str) -> Iterator[Keep]:
     finally:
         folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
         folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Hand Python workers so many rows at once while the work goes on; whole texts make batches of Spark's default size large."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
