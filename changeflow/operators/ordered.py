@@ -69,9 +69,10 @@ class SeqBuckets:
 
 
 def running_sums(df: DataFrame, keys: list[str], order: list[str], values: dict[str, Column],
-                 bucket: Column) -> DataFrame:
+                 bucket: Column, opening: DataFrame | None = None) -> DataFrame:
     """Add, for each name in `values`, the inclusive running sum of its column
     per `keys` in `order`. `bucket` must be monotone in `order`; keys not null.
+    `opening` has the sums (`keys` and the names in `values`) to start from.
     """
     d = df.withColumn(BUCKET, bucket)
     inner = (Window.partitionBy(*keys, BUCKET).orderBy(*order)
@@ -80,6 +81,8 @@ def running_sums(df: DataFrame, keys: list[str], order: list[str], values: dict[
     for name, v in values.items():
         within = within.withColumn(f"_in_{name}", F.sum(v).over(inner))
     totals = d.groupBy(*keys, BUCKET).agg(*[F.sum(v).alias(f"_t_{n}") for n, v in values.items()])
+    if opening is not None:
+        totals = totals.unionByName(opening.select(*keys, F.lit(-1).alias(BUCKET), *[F.col(n).alias(f"_t_{n}") for n in values]))
     earlier = (Window.partitionBy(*keys).orderBy(BUCKET)
                .rowsBetween(Window.unboundedPreceding, -1))
     carry = totals.select(*keys, BUCKET, *[
@@ -106,6 +109,24 @@ def previous_value(df: DataFrame, keys: list[str], order: str, value: str, out:
     return within.join(carry, [*keys, BUCKET]).select(*[c for c in df.columns if c != out], prev)
 
 
+def newest_before(df: DataFrame, keys: list[str], newest: Column, order: list[str], out: str, bucket: Column,
+                  opening: DataFrame | None = None) -> DataFrame:
+    """Add `out`: the largest `newest` among the rows before this one in the key's order.
+
+    `newest` is a struct that leads with what decides. `opening` (`keys` and
+    `out`) counts as an earlier row of its key; null where there is none.
+    """
+    d = df.withColumn(BUCKET, bucket).withColumn("_item", newest)
+    before = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    tops = d.groupBy(*keys, BUCKET).agg(F.max("_item").alias("_top"))
+    if opening is not None:
+        tops = tops.unionByName(opening.select(*keys, F.lit(-1).alias(BUCKET), F.col(out).alias("_top")))
+    earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carry = tops.select(*keys, BUCKET, F.max("_top").over(earlier).alias("_carry"))
+    return (d.withColumn("_in", F.max("_item").over(before)).join(carry, [*keys, BUCKET])
+            .select(*df.columns, F.greatest("_in", "_carry").alias(out)))
+
+
 def global_position(df: DataFrame, order: str, buckets: SeqBuckets,
                     out: str = "position") -> tuple[DataFrame, int]:
     """Add `out`, the 0-based place of each row in the total order of `order`.

@@ -1,15 +1,16 @@
-"""Streaming jobs over folders of log files (or Kafka topics, given the connector).
+"""Streaming jobs over folders of log files or any other stream of log records.
 
-Every job takes the source folder(s), an output folder and a checkpoint
-folder, starts a streaming query and returns it. With `available_now=True`
+Every job takes its source(s), an output folder and a checkpoint folder. A source
+is a folder of log files, or a streaming DataFrame with the log envelope, such as
+`sources.logs.read_kafka_log` gives. A job starts a streaming query and returns it. With `available_now=True`
 (the default) the query processes what has arrived and stops; run it again
 with the same checkpoint to continue with new records only. Otherwise it
 keeps running on `processing_time`.
 
-Outputs are exactly-once: append-only results use the file sink, whose
-commit log is tied to the checkpoint; tables updated by key are written per
-micro-batch into a `batch_id` partition that a replayed batch overwrites
-(see `sources.sinks`). Keyed state lives in the RocksDB state store.
+Outputs are exactly-once: each micro-batch writes into a `batch_id` partition
+that a replayed batch overwrites (see `sources.sinks`), or uses the file sink,
+whose commit log is tied to the checkpoint. Jobs that emit a row for every record carry
+their totals in tables (see `carried`); others keep keyed state in the state store.
 """
 
 from __future__ import annotations
@@ -23,13 +24,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions import txn_json
 from ..functions.text import tokens
+from ..operators.aggregates import merge_count_sum_last
 from ..operators.joins import render
+from ..operators.ordered import SeqBuckets, newest_before, running_sums
 from ..operators.tables import current_table
+from ..plans import balances as balance_plans
 from ..plans import votes as vote_plans
 from ..session import ROCKSDB_PROVIDER
 from ..sources.logs import read_log, read_log_stream
 from ..sources.sinks import write_batch
 from . import processors as P
+from .carried import Carried
 
 BatchHook = Callable[[int, str], None]
 
@@ -103,137 +108,189 @@ def _fan_out(outputs: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]],
     return sink
 
 
+def _records(spark: SparkSession, source: str | DataFrame | DataFrame, max_files_per_trigger: int | None) -> DataFrame:
+    return read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger) if isinstance(source, str) else source
+
+
+def _with_carried(step: Callable[[DataFrame, Carried], dict[str, DataFrame]], outputs: dict[str, str], checkpoint: str,
+                  hook: BatchHook | None = None) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch sink that gives `step` the batch's new records and the carried tables, and writes the outputs it returns."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        carried = Carried(batch.sparkSession, checkpoint, batch_id)
+        records = carried.new_records(batch).persist()
+        try:
+            for name, rows in step(records, carried).items():
+                write_batch(rows, outputs[name], batch_id)
+                if hook:
+                    hook(batch_id, name)
+        finally:
+            records.unpersist()
+            batch.unpersist()
+    return sink
+
+
 def _lines_tokens(lines: DataFrame) -> DataFrame:
     return (lines.where(F.col("value").isNotNull())
                  .select("seq", F.posexplode(tokens("value")).alias("pos", "word")))
 
 
-def word_count_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
+def word_count_stream(spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str,
                       max_files_per_trigger: int | None = None, available_now: bool = True,
                       processing_time: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
     """Word counts kept up to date; each batch writes the counts that changed.
 
     The current table is `sources.sinks.latest_by_batch(output, ["word"])`.
     """
-    lines = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    lines = _records(spark, source, max_files_per_trigger)
     counts = _lines_tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     sink = _fan_out({"counts": (output, lambda b: b)}, None)
     return _per_batch(counts, sink, checkpoint, "update", available_now, processing_time, state_partitions)
 
 
-def word_count_changelog_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
+def word_count_changelog_stream(spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str,
                                 max_files_per_trigger: int | None = None, available_now: bool = True,
                                 processing_time: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
-    """A word's running count after each occurrence, appended once per token."""
-    _use_rocksdb(spark)
-    lines = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    changes = _lines_tokens(lines).groupBy("word").transformWithStateInPandas(
-        P.RunningWordCount(), outputStructType=P.WORD_CHANGE_SCHEMA, outputMode="Append", timeMode="None")
-    return _append_files(changes, output, checkpoint, available_now, processing_time, state_partitions)
+    """A word's running count after each occurrence, written once per token.
+
+    Counts are carried from batch to batch, and each batch's tokens are numbered
+    in buckets of its order, so a frequent word is spread over tasks.
+    """
+    schema = "word string, count bigint"
+
+    def step(lines: DataFrame, carried: Carried) -> dict[str, DataFrame]:
+        words, counts = _lines_tokens(lines), carried.table("counts", ["word"], schema)
+        new = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+        carried.save("counts", ["word"], _added(counts, new, ["word"]), schema)
+        return {"changes": running_sums(words, ["word"], ["seq", "pos"], {"count": F.lit(1)}, SeqBuckets.of(lines).column("seq"), counts)}
+
+    lines = _records(spark, source, max_files_per_trigger)
+    return _per_batch(lines, _with_carried(step, {"changes": output}, checkpoint), checkpoint, "append", available_now, processing_time,
+                      state_partitions)
+
+
+def _added(totals: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """The totals of the keys in `new`, with `new` added."""
+    sums = [c for c in new.columns if c not in keys]
+    both = totals.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
+    return both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums], F.max("_new").alias("_new")).where("_new").drop("_new")
 
 
 def _valid_votes(votes: DataFrame) -> DataFrame:
     return vote_plans.valid(votes)
 
 
-def preference_tally_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
+_CHOICES, _TALLY = "user string, newest struct<seq: bigint, color: string>", "color string, count bigint"
+
+
+def _tally_step(records: DataFrame, carried: Carried, every_change: bool) -> DataFrame:
+    """The changes to the tally that a batch's votes cause, or the colors that changed with their counts.
+
+    Each vote takes its user's newest earlier color back. Users' choices and the
+    tally are carried; both are continued in buckets of the order, so that neither a busy user
+    nor a color with all votes gathers in one task. A vote that arrives after
+    a later vote of its user changes nothing.
+    """
+    bucket = SeqBuckets.of(records).column("seq")
+    choices, tally = carried.table("choices", ["user"], _CHOICES), carried.table("tally", ["color"], _TALLY)
+    votes = newest_before(_valid_votes(records), ["user"], F.struct("seq", "color"), ["seq"], "newest", bucket, choices)
+    votes = votes.where(F.col("newest").isNull() | (F.col("newest.seq") < F.col("seq")))
+    carried.save("choices", ["user"], votes.groupBy("user").agg(F.max(F.struct("seq", "color")).alias("newest")), _CHOICES)
+    steps = F.array(F.struct(F.lit(0).alias("step"), F.col("newest.color").alias("color"), F.lit(-1).alias("delta")),
+                    F.struct(F.lit(1).alias("step"), F.col("color").alias("color"), F.lit(1).alias("delta")))
+    changes = votes.select("seq", F.inline(steps)).where(F.col("color").isNotNull())
+    changed = _added(tally, changes.groupBy("color").agg(F.sum("delta").alias("count")), ["color"])
+    carried.save("tally", ["color"], changed, _TALLY)
+    if not every_change:
+        return changed
+    return running_sums(changes, ["color"], ["seq", "step"], {"count": F.col("delta")}, bucket, tally).select("seq", "step", "color", "count")
+
+
+def preference_tally_stream(spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str,
                             max_files_per_trigger: int | None = None, available_now: bool = True,
-                            processing_time: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
+                            processing_time: str = "1 minute", state_partitions: int | None = None,
+                            on_batch_written: BatchHook | None = None) -> StreamingQuery:
     """The color tally, retracting a user's old color when they vote again.
 
-    Per-user state turns each vote into -1/+1 changes; a streaming sum per
-    color (combined map-side) keeps the tally, and each batch writes the
-    colors that changed, zeros included.
+    Each batch writes the colors that changed, zeros included.
     """
-    _use_rocksdb(spark)
-    votes = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    deltas = _valid_votes(votes).groupBy("user").transformWithStateInPandas(
-        P.VoteRetraction(), outputStructType=P.VOTE_DELTA_SCHEMA, outputMode="Append", timeMode="None")
-    tally = deltas.groupBy("color").agg(F.sum("delta").cast("bigint").alias("count"))
-    sink = _fan_out({"tally": (output, lambda b: b)}, None)
-    return _per_batch(tally, sink, checkpoint, "update", available_now, processing_time, state_partitions)
-
-
-def preference_tally_changelog_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
-                                      max_files_per_trigger: int | None = None,
-                                      available_now: bool = True,
-                                      processing_time: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
-    """Retract-then-add tally changes per vote, appended once each."""
-    _use_rocksdb(spark)
-    votes = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    deltas = _valid_votes(votes).groupBy("user").transformWithStateInPandas(
-        P.VoteRetraction(), outputStructType=P.VOTE_DELTA_SCHEMA, outputMode="Append", timeMode="None")
-    changes = deltas.groupBy("color").transformWithStateInPandas(
-        P.RunningTally(), outputStructType=P.TALLY_CHANGE_SCHEMA, outputMode="Append", timeMode="None")
-    return _append_files(changes, output, checkpoint, available_now, processing_time, state_partitions)
+    sink = _with_carried(lambda votes, carried: {"tally": _tally_step(votes, carried, False)}, {"tally": output}, checkpoint, on_batch_written)
+    return _per_batch(_records(spark, source, max_files_per_trigger), sink, checkpoint, "append", available_now, processing_time, state_partitions)
+
+
+def preference_tally_changelog_stream(spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str,
+                                      max_files_per_trigger: int | None = None, available_now: bool = True,
+                                      processing_time: str = "1 minute", state_partitions: int | None = None,
+                                      on_batch_written: BatchHook | None = None) -> StreamingQuery:
+    """Retract-then-add tally changes per vote, written once each."""
+    sink = _with_carried(lambda votes, carried: {"changes": _tally_step(votes, carried, True)}, {"changes": output}, checkpoint, on_batch_written)
+    return _per_batch(_records(spark, source, max_files_per_trigger), sink, checkpoint, "append", available_now, processing_time, state_partitions)
 
 
-def _typed_txns(txns: DataFrame) -> DataFrame:
-    typed = txn_json.with_txn_fields(txns.select("seq", "key", "value"))
-    # Records of one account always share a group; null keys are grouped
-    # apart from every real key except the empty one, which is harmless
-    # because a null-key record is never good.
-    return typed.withColumn("account", F.coalesce(F.col("key"), F.lit("")))
+_BALANCES = "key string, count bigint, balance bigint, time string, last_seq bigint"
 
 
-def _fold_txns(txns: DataFrame, mode: str) -> DataFrame:
-    # The seqs seen so far are kept as state: a seq below the highest may be new.
-    return _typed_txns(txns.dropDuplicates(["seq"])).groupBy("account").transformWithStateInPandas(
-        P.TransactionFold(mode), outputStructType=P.TXN_OUT_SCHEMA, outputMode="Append", timeMode="None")
+def _typed_txns(records: DataFrame) -> DataFrame:
+    return txn_json.with_txn_fields(records.select("seq", "key", "value"))
 
 
-def account_balances_stream(spark: SparkSession, source: str, output: str, rejects: str, checkpoint: str,
+def account_balances_stream(spark: SparkSession, source: str | DataFrame, output: str, rejects: str, checkpoint: str,
                             max_files_per_trigger: int | None = None, available_now: bool = True,
                             processing_time: str = "1 minute", state_partitions: int | None = None,
                             on_batch_written: BatchHook | None = None) -> StreamingQuery:
-    """Account balances, exactly once: every record applied once, replays ignored.
+    """Account balances, exactly once: every record applied once, records sent again ignored.
 
-    Each batch writes the balances that changed (`key, count, balance,
-    time`) and the rejected records; output, state and progress commit
-    together with the batch. The current table is
-    `sources.sinks.latest_by_batch(output, ["key"])`.
+    Each batch writes the balances that changed (`key, count, balance, time`)
+    and the rejected records. A record that arrives late counts, but its time
+    doesn't replace a later one. The current table is `sources.sinks.latest_by_batch(output, ["key"])`.
     """
-    _use_rocksdb(spark)
-    txns = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    folded = _fold_txns(txns, "table")
-    sink = _fan_out({
-        "balances": (output, lambda b: b.where(F.col("kind") == "balance")
-                     .select("key", "count", "balance", "time")),
-        "rejects": (rejects, lambda b: b.where(F.col("kind") == "reject")
-                    .select("seq", "key", "value", "reason")),
-    }, on_batch_written)
-    return _per_batch(folded, sink, checkpoint, "append", available_now, processing_time, state_partitions)
+    def step(records: DataFrame, carried: Carried) -> dict[str, DataFrame]:
+        parsed, accounts = _typed_txns(records), carried.table("accounts", ["key"], _BALANCES)
+        new = balance_plans.balances(balance_plans.good(parsed))
+        changed = merge_count_sum_last(accounts.join(new.select("key"), "key", "left_semi"), new, "key", "time")
+        carried.save("accounts", ["key"], changed, _BALANCES)
+        return {"balances": changed.drop("last_seq"), "rejects": balance_plans.bad(parsed)}
 
+    sink = _with_carried(step, {"balances": output, "rejects": rejects}, checkpoint, on_batch_written)
+    return _per_batch(_records(spark, source, max_files_per_trigger), sink, checkpoint, "append", available_now, processing_time, state_partitions)
 
-def account_balance_changelog_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
-                                     max_files_per_trigger: int | None = None,
-                                     available_now: bool = True,
-                                     processing_time: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
-    """An account's count, balance and time after every good transaction, appended once each."""
-    _use_rocksdb(spark)
-    txns = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    rows = _fold_txns(txns, "changelog").select("seq", "key", "count", "balance", "time")
-    return _append_files(rows, output, checkpoint, available_now, processing_time, state_partitions)
 
+def account_balance_changelog_stream(spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str,
+                                     max_files_per_trigger: int | None = None, available_now: bool = True,
+                                     processing_time: str = "1 minute", state_partitions: int | None = None,
+                                     on_batch_written: BatchHook | None = None) -> StreamingQuery:
+    """An account's count, balance and time after every good transaction, written once each.
+
+    The time is that of the record with the largest seq so far.
+    """
+    def step(records: DataFrame, carried: Carried) -> dict[str, DataFrame]:
+        good, accounts = balance_plans.good(_typed_txns(records)), carried.table("accounts", ["key"], _BALANCES)
+        new, bucket = balance_plans.balances(good), SeqBuckets.of(records).column("seq")
+        carried.save("accounts", ["key"], merge_count_sum_last(accounts.join(new.select("key"), "key", "left_semi"), new, "key", "time"), _BALANCES)
+        newest = accounts.select("key", F.struct(F.col("last_seq").alias("seq"), "time").alias("newest"))
+        run = running_sums(good.select("seq", "key", "amount", "time"), ["key"], ["seq"], {"count": F.lit(1), "balance": F.col("amount")}, bucket, accounts)
+        run = newest_before(run, ["key"], F.struct("seq", "time"), ["seq"], "newest", bucket, newest)
+        time = F.when(F.col("newest.seq") > F.col("seq"), F.col("newest.time")).otherwise(F.col("time"))
+        return {"changes": run.select("seq", "key", "count", "balance", time.alias("time"))}
+
+    sink = _with_carried(step, {"changes": output}, checkpoint, on_batch_written)
+    return _per_batch(_records(spark, source, max_files_per_trigger), sink, checkpoint, "append", available_now, processing_time, state_partitions)
 
-def txn_ingest_stream(spark: SparkSession, source: str, output: str, rejects: str, checkpoint: str,
+
+def txn_ingest_stream(spark: SparkSession, source: str | DataFrame, output: str, rejects: str, checkpoint: str,
                       max_files_per_trigger: int | None = None, available_now: bool = True,
                       processing_time: str = "1 minute", state_partitions: int | None = None,
                       on_batch_written: BatchHook | None = None) -> StreamingQuery:
     """Typed transactions and rejects, each record written once to exactly one of them."""
-    _use_rocksdb(spark)
-    txns = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    records = _fold_txns(txns, "records")
-    sink = _fan_out({
-        "typed": (output, lambda b: b.where(F.col("kind") == "good")
-                  .select("seq", "key", "name", "amount", "time")),
-        "rejects": (rejects, lambda b: b.where(F.col("kind") == "reject")
-                    .select("seq", "key", "value", "reason")),
-    }, on_batch_written)
-    return _per_batch(records, sink, checkpoint, "append", available_now, processing_time, state_partitions)
+    def step(records: DataFrame, carried: Carried) -> dict[str, DataFrame]:
+        parsed = _typed_txns(records)
+        return {"typed": balance_plans.good(parsed), "rejects": balance_plans.bad(parsed)}
+
+    sink = _with_carried(step, {"typed": output, "rejects": rejects}, checkpoint, on_batch_written)
+    return _per_batch(_records(spark, source, max_files_per_trigger), sink, checkpoint, "append", available_now, processing_time, state_partitions)
 
 
-def current_profiles_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
+def current_profiles_stream(spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str,
                             max_files_per_trigger: int | None = None, available_now: bool = True,
                             processing_time: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
     """The current profile table: each batch upserts changed keys, a null profile deleting.
@@ -241,7 +298,7 @@ def current_profiles_stream(spark: SparkSession, source: str, output: str, check
     The newest record per key is a streaming aggregate; read the table with
     `sources.sinks.latest_by_batch(output, ["key"])` and drop null profiles.
     """
-    profiles = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    profiles = _records(spark, source, max_files_per_trigger)
     newest = (profiles.where(F.col("key").isNotNull())
               .groupBy("key").agg(F.max_by(F.struct("seq", "value"), "seq").alias("_r"))
               .select("key", F.col("_r.value").alias("profile")))
@@ -249,7 +306,7 @@ def current_profiles_stream(spark: SparkSession, source: str, output: str, check
     return _per_batch(newest, sink, checkpoint, "update", available_now, processing_time, state_partitions)
 
 
-def purchase_enrichment_stream(spark: SparkSession, profiles_source: str, purchases_source: str,
+def purchase_enrichment_stream(spark: SparkSession, profiles_source: str | DataFrame, purchases_source: str | DataFrame,
                                left_output: str, inner_output: str, checkpoint: str,
                                max_files_per_trigger: int | None = None, available_now: bool = True,
                                processing_time: str = "1 minute", state_partitions: int | None = None,
@@ -260,8 +317,8 @@ def purchase_enrichment_stream(spark: SparkSession, profiles_source: str, purcha
     profile. Each batch writes the left-join rows and the inner-join rows.
     """
     _use_rocksdb(spark)
-    prof = read_log_stream(spark, profiles_source, max_files_per_trigger=max_files_per_trigger)
-    buys = read_log_stream(spark, purchases_source, max_files_per_trigger=max_files_per_trigger)
+    prof = _records(spark, profiles_source, max_files_per_trigger)
+    buys = _records(spark, purchases_source, max_files_per_trigger)
     union = (prof.where(F.col("key").isNotNull()).select("seq", "key", "value", F.lit(0).alias("side"))
              .unionByName(buys.dropDuplicates(["seq"]).where(F.col("key").isNotNull() & F.col("value").isNotNull())
                           .select("seq", "key", "value", F.lit(1).alias("side"))))
@@ -275,7 +332,7 @@ def purchase_enrichment_stream(spark: SparkSession, profiles_source: str, purcha
     return _per_batch(enriched, sink, checkpoint, "append", available_now, processing_time, state_partitions)
 
 
-def enrichment_refreshed_lookup(spark: SparkSession, profiles_path: str, purchases_source: str,
+def enrichment_refreshed_lookup(spark: SparkSession, profiles_path: str, purchases_source: str | DataFrame,
                                 output: str, checkpoint: str,
                                 max_files_per_trigger: int | None = None, available_now: bool = True,
                                 processing_time: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
@@ -285,7 +342,7 @@ def enrichment_refreshed_lookup(spark: SparkSession, profiles_path: str, purchas
     profile log inside each batch lets later batches see newer profiles.
     Writes `seq, key, purchase, profile, value` per batch.
     """
-    buys = read_log_stream(spark, purchases_source, max_files_per_trigger=max_files_per_trigger)
+    buys = _records(spark, purchases_source, max_files_per_trigger)
     clean = buys.where(F.col("key").isNotNull() & F.col("value").isNotNull()) \
         .select("seq", "key", F.col("value").alias("purchase"))
 
@@ -299,11 +356,11 @@ def enrichment_refreshed_lookup(spark: SparkSession, profiles_path: str, purchas
     return _per_batch(clean, sink, checkpoint, "append", available_now, processing_time, state_partitions)
 
 
-def staging_stream(spark: SparkSession, source: str, staging: str, checkpoint: str,
+def staging_stream(spark: SparkSession, source: str | DataFrame, staging: str, checkpoint: str,
                    max_files_per_trigger: int | None = None, available_now: bool = True,
                    processing_time: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
     """First job of the staged tally: append cleaned votes, keyed by user, to a staging log."""
-    votes = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    votes = _records(spark, source, max_files_per_trigger)
     staged = _valid_votes(votes).select("seq", F.col("user").alias("key"), F.col("color").alias("value"))
     return _append_files(staged, staging, checkpoint, available_now, processing_time, state_partitions)
 

@@ -19,11 +19,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-WORD_CHANGE_SCHEMA = "seq bigint, pos int, word string, count bigint"
-VOTE_DELTA_SCHEMA = "seq bigint, step int, color string, delta bigint"
-TALLY_CHANGE_SCHEMA = "seq bigint, step int, color string, count bigint"
-TXN_OUT_SCHEMA = ("kind string, seq bigint, key string, value string, reason string, name string, "
-                  "amount bigint, count bigint, balance bigint, time string")
 ENRICHED_SCHEMA = "seq bigint, key string, purchase string, profile string, value string"
 
 
@@ -33,120 +28,6 @@ def _gather(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     return pdf.sort_values(order, kind="stable").reset_index(drop=True)
 
 
-class RunningWordCount(StatefulProcessor):
-    """Per word: after each occurrence, the word's count so far. State: the count."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("count", "count bigint")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _gather(rows, ["seq", "pos"]).drop_duplicates(["seq", "pos"])
-        start = self.state.get()[0] if self.state.exists() else 0
-        pdf["count"] = start + pd.RangeIndex(1, len(pdf) + 1).to_numpy()
-        self.state.update((int(pdf["count"].iloc[-1]),))
-        yield pdf[["seq", "pos", "word", "count"]]
-
-    def close(self) -> None:
-        pass
-
-
-class VoteRetraction(StatefulProcessor):
-    """Per user: for each valid vote, -1 for the previous color (if any), then +1 for the new one.
-
-    State: the user's current color and the seq of that vote.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("choice", "color string, seq bigint")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _gather(rows, ["seq"]).drop_duplicates(["seq"])
-        prev, last = (self.state.get() if self.state.exists() else (None, None))
-        if last is not None:
-            pdf = pdf[pdf["seq"] > last]
-        if pdf.empty:
-            return
-        before = pdf["color"].shift(1)
-        before.iloc[0] = prev
-        retract = pd.DataFrame({"seq": pdf["seq"], "step": 0, "color": before, "delta": -1})
-        retract = retract[retract["color"].notna()]
-        add = pd.DataFrame({"seq": pdf["seq"], "step": 1, "color": pdf["color"], "delta": 1})
-        self.state.update((pdf["color"].iloc[-1], int(pdf["seq"].iloc[-1])))
-        yield pd.concat([retract, add], ignore_index=True)
-
-    def close(self) -> None:
-        pass
-
-
-class RunningTally(StatefulProcessor):
-    """Per color: the count after each change, in (seq, step) order. State: the count."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("count", "count bigint")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _gather(rows, ["seq", "step"])
-        start = self.state.get()[0] if self.state.exists() else 0
-        pdf["count"] = start + pdf["delta"].cumsum().to_numpy()
-        self.state.update((int(pdf["count"].iloc[-1]),))
-        yield pdf[["seq", "step", "color", "count"]]
-
-    def close(self) -> None:
-        pass
-
-
-class TransactionFold(StatefulProcessor):
-    """Per account: applies every good transaction, each batch in seq order.
-
-    Records sent again must be dropped before, so that a late one still counts.
-
-    Input rows carry the typed fields and `reason` (null when good). The
-    `mode` decides the output: "records" emits every new record once (kind
-    `good` or `reject`); "changelog" emits a `balance` row after every good
-    record; "table" emits rejects plus one `balance` row per account changed
-    in the batch. State: count, balance, time and the highest seq of a good record.
-    """
-
-    def __init__(self, mode: str = "table"):
-        self.mode = mode
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState(
-            "account", "count bigint, balance bigint, time string, last_seq bigint")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _gather(rows, ["seq"]).drop_duplicates(["seq"])
-        count, balance, time, last = (self.state.get() if self.state.exists() else (0, 0, None, None))
-        is_good = pdf["reason"].isna()
-        good = pdf[is_good].copy()
-        good["count"] = count + pd.RangeIndex(1, len(good) + 1).to_numpy()
-        good["balance"] = balance + good["amount"].astype("int64").cumsum().to_numpy()
-        if last is not None and self.mode != "records":
-            # A record that comes late counts, but its time doesn't replace a later one.
-            good.loc[good["seq"] < last, "time"] = time
-        parts = []
-        if self.mode in ("records", "table"):
-            parts.append(pdf[~is_good].assign(kind="reject", name=None, amount=None, time=None))
-        if self.mode == "records":
-            parts.append(good.assign(kind="good", value=None, count=None, balance=None))
-        elif self.mode == "changelog":
-            parts.append(good.assign(kind="balance", value=None, name=None, amount=None))
-        elif len(good):
-            parts.append(good.tail(1).assign(kind="balance", value=None, name=None, amount=None))
-        if len(good):
-            last_good = good.iloc[-1]
-            count, balance, time = int(last_good["count"]), int(last_good["balance"]), last_good["time"]
-            last = max(int(last_good["seq"]), last if last is not None else int(last_good["seq"]))
-        self.state.update((int(count), int(balance), time, last))
-        out = pd.concat([p for p in parts if len(p)], ignore_index=True) if any(len(p) for p in parts) else None
-        if out is not None:
-            yield out.reindex(columns=["kind", "seq", "key", "value", "reason", "name", "amount",
-                                       "count", "balance", "time"])
-
-    def close(self) -> None:
-        pass
-
-
 class ProfileEnrichment(StatefulProcessor):
     """Per user: applies profile changes and enriches purchases with the profile in force.
 

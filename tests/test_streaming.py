@@ -7,11 +7,14 @@ output must equal the batch result, with nothing applied twice.
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
+from changeflow.operators.ranges import RANGES, not_applied, with_applied
 from changeflow.plans import balances, votes, words
-from changeflow.sources.sinks import BATCH_COLUMN, latest_by_batch, read_batches
+from changeflow.sources.sinks import BATCH_COLUMN, compact_batches, latest_by_batch, read_batches, write_batch
 from changeflow.streaming import jobs
 
 from .conftest import write_log
@@ -216,3 +219,58 @@ def test_refreshed_lookup_sees_newer_profiles_in_later_batches(spark, scratch):
     assert got[10][1] == "Purchase: mug, User: null"
     assert got[11][1] == "Purchase: ink, User: First=C"
     assert got[3][0] < got[9][0]
+
+
+def test_hot_color_votes_equal_the_batch_changelog_after_a_failure(spark, scratch):
+    """All votes but a few are for one color; a run fails after its first write, and records are sent again."""
+    rows = [(k, None, f"u{k * 7 % 23},{'red' if k % 9 else 'Blue'}") for k in range(1, 160)]
+    _deliver(spark, scratch, "votes", [rows[:60]])
+    start = lambda hook=None: jobs.preference_tally_changelog_stream(spark, f"{scratch}/votes", f"{scratch}/c", f"{scratch}/ck", on_batch_written=hook)
+    _run(start())
+    _deliver(spark, scratch, "votes", [rows[40:]])
+    with pytest.raises(Exception):
+        start(FailOnce(batch_id=1)).awaitTermination()
+    _run(start())
+    write_log(spark, scratch, "color_votes", rows)
+    changes = lambda df: sorted(tuple(r) for r in df.select("seq", "step", "color", "count").collect())
+    assert changes(read_batches(spark, f"{scratch}/c")) == changes(votes.preference_tally_changelog(spark, scratch))
+
+
+def test_balance_changelog_counts_late_records_once(spark, scratch):
+    txn = lambda seq, amount: (seq, "A", f'{{"amount":{amount},"time":"t{seq}"}}')
+    for rows in ([txn(1, 5), txn(10, 5)], [txn(7, 3), txn(10, 5), txn(12, 1)], [txn(7, 3), txn(1, 5)]):
+        _deliver(spark, scratch, "txns", [rows])
+        _run(jobs.account_balance_changelog_stream(spark, f"{scratch}/txns", f"{scratch}/out", f"{scratch}/ck"))
+    rows = read_batches(spark, f"{scratch}/out").select("seq", "count", "balance", "time").collect()
+    assert sorted(map(tuple, rows)) == [(1, 1, 5, "t1"), (7, 3, 13, "t10"), (10, 2, 10, "t10"), (12, 4, 14, "t12")]
+
+
+def test_compacted_batches_read_the_same(spark, scratch):
+    schema, rows = "key string, n bigint", [[("a", 1), ("b", 1)], [("a", 2)], [("c", 3), ("b", None)], [("a", 4)]]
+    for k, batch in enumerate(rows):
+        write_batch(spark.createDataFrame(batch, schema), scratch, k)
+    table = lambda **upto: sorted(map(tuple, latest_by_batch(spark, scratch, ["key"], schema, **upto).collect()))
+    expected = {k: table(before=k) for k in (1, 2, 3, 4)}
+    assert expected[3] == [("a", 2), ("b", None), ("c", 3)]
+    for upto in (1, 2, 1):
+        compact_batches(spark, scratch, ["key"], schema, upto=upto)
+        assert {k: table(before=k) for k in expected} == expected and table() == expected[4]
+    # A compaction that fails before its last write leaves a folder that nothing reads.
+    write_batch(spark.createDataFrame([("x", 0)], schema), f"{scratch}/_compacted/upto=3", 0)
+    assert table() == expected[4]
+    compact_batches(spark, scratch, ["key"], schema)
+    assert table() == expected[4]
+
+
+def test_applied_ranges_follow_a_plain_set(spark):
+    rng, applied, ranges = random.Random(3), set(), spark.createDataFrame([], RANGES)
+    for _ in range(5):
+        sent = [(rng.randrange(2), rng.randrange(60)) for _ in range(25)]
+        records = spark.createDataFrame(sent, "log_partition int, log_offset bigint")
+        new = not_applied(records, ranges, page=8).distinct().collect()
+        assert {tuple(r) for r in new} == set(sent) - applied
+        applied |= set(sent)
+        rows = with_applied(ranges, records, page=8).collect()
+        ranges = spark.createDataFrame(rows, RANGES)
+        assert {(r.log_partition, x) for r in rows for x in range(r.first, r.last + 1)} == applied
+        assert all((r.log_partition, r.last + 1) not in applied for r in rows)
