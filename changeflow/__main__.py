@@ -29,6 +29,7 @@ JOBS = {
     "vote_history": votes.vote_history,
     "preference_trend": votes.preference_trend,
     "settle_transactions": accounts.settle_transactions,
+    "balance_drawdowns": accounts.balance_drawdowns,
     "account_statements": accounts.account_statements,
     "profile_versions": profiles.profile_versions,
     "purchase_enrichment_deferred": profiles.purchase_enrichment_deferred,

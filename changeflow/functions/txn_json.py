@@ -69,10 +69,27 @@ def amount(v: Column) -> Column:
     return F.when(text.rlike(r"^\s*[+-]?(\d+\.\d*|\.\d+)\s*$"), plain).otherwise(F.coalesce(dec.try_cast("bigint"), F.lit(0).cast("bigint")))
 
 
+# A string, or a number outside strings.
+_STRING_OR_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?\d[\d.eE+-]*+)'
+# A character without a meaning, which marks numbers that were put into quotes.
+_MARK = "\uE000"
+
+
+def _numbers_quoted(value: Column) -> Column:
+    """JSON text with its numbers as strings that begin with the mark."""
+    both = F.regexp_replace(value, _STRING_OR_NUMBER, f"$1{_MARK}$2{_MARK}")
+    return F.regexp_replace(F.replace(both, F.lit(_MARK * 2), F.lit("")), f"{_MARK}([^{_MARK}]*){_MARK}", f'"{_MARK}$1"')
+
+
 def time_text(v: Column, value: Column) -> Column:
-    """`time` as text: string content, `null` for JSON null, else compact JSON with its fields in their order."""
-    nested = F.when(F.schema_of_variant(field(v, "time")).rlike("^(OBJECT|ARRAY)"), F.get_json_object(value, "$.time"))
-    return F.coalesce(nested, F.try_variant_get(v, "$.time", "string"), F.lit("null"))
+    """`time` as text: string content, `null` for JSON null, else compact JSON with fields in their order and numbers as written.
+
+    JSON functions rewrite numbers (7.10 to 7.1), so these pass through them as marked strings.
+    """
+    marked = F.get_json_object(_numbers_quoted(value), "$.time")
+    as_written = F.regexp_replace(marked, f'"?{_MARK}([^"]*)"?', "$1")
+    text = F.try_variant_get(v, "$.time", "string")
+    return F.coalesce(F.when(F.schema_of_variant(field(v, "time")).isin("STRING", "VOID", "BOOLEAN"), text).otherwise(as_written), F.lit("null"))
 
 
 def name_text(v: Column) -> Column:

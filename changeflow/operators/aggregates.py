@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .ordered import BUCKET
+
 
 def count_by_key(df: DataFrame, key: str = "key", name: str = "count") -> DataFrame:
     """Number of rows per key (rows with a null key are not counted)."""
@@ -50,38 +52,56 @@ def merge_counts(existing: DataFrame, update: DataFrame, key: str, count: str =
     return both.groupBy(key).agg(F.sum(count).cast("bigint").alias(count))
 
 
-def ordered_fold(df: DataFrame, key: str, order: list[str], init: dict,
-                 step: Callable[[dict, dict], dict], schema: T.StructType | str) -> DataFrame:
-    """Fold each key's rows in `order` with a Python step that need not commute.
+State = dict[str, object]
 
-    `init` is the starting state (a dict of output fields other than the key)
-    and `step(state, row)` returns the next state; one row per key is emitted
-    with its final state. Rows are shuffled by key and sorted within each
-    task, then streamed through in Arrow batches, so a key's rows are never
-    gathered in memory at once. A fold is sequential per key by nature: for
-    steps that are associative, prefer the built-in running operators.
-    """
-    out_schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
-    names = [f.name for f in out_schema.fields]
+
+def _fold_sorted(df: DataFrame, keys: list[str], order: list[str], first: Callable[[State], State],
+                 step: Callable[[State, State], State], schema: T.StructType) -> DataFrame:
+    """One row per `keys` with the state after its rows in `order`; `first` gives the state after the first row."""
+    names = [f.name for f in schema.fields]
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current_key, state, done = None, None, []
+        current, state, done = None, None, []
         for pdf in batches:
             for row in pdf.to_dict("records"):
-                k = row[key]
-                if state is None or k != current_key:
-                    if state is not None:
-                        done.append({key: current_key, **state})
-                    current_key, state = k, dict(init)
-                state = step(state, row)
+                key = tuple(row[k] for k in keys)
+                if state is not None and key == current:
+                    state = step(state, row)
+                    continue
+                if state is not None:
+                    done.append(dict(zip(keys, current)) | state)
+                current, state = key, first(row)
             if len(done) >= 10_000:
                 yield pd.DataFrame(done, columns=names)
                 done = []
         if state is not None:
-            done.append({key: current_key, **state})
+            done.append(dict(zip(keys, current)) | state)
         if done:
             yield pd.DataFrame(done, columns=names)
 
-    return (df.repartition(key)
-              .sortWithinPartitions(key, *order)
-              .mapInPandas(fold, out_schema))
+    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(fold, schema)
+
+
+def ordered_fold(df: DataFrame, key: str, order: list[str], init: State, step: Callable[[State, State], State],
+                 schema: T.StructType | str, merge: Callable[[State, State], State] | None = None,
+                 bucket: Column | None = None) -> DataFrame:
+    """Fold each key's rows in `order` with a Python step that need not commute.
+
+    `init` is the starting state (a dict of output fields other than the key)
+    and `step(state, row)` returns the next state; one row per key is emitted
+    with its final state. Rows are shuffled and sorted, then streamed through
+    in Arrow batches, so a key's rows are never gathered in memory at once.
+
+    A fold takes a key's rows one after another. With `merge`, histories are cut
+    by `bucket`, which must be monotone in `order`. Each piece is folded from `init` on its own,
+    wherever there is a free core, and `merge(earlier, later)` then joins the states of
+    neighbouring pieces in order. It must be associative, and joining two
+    pieces must give the state of folding them as one.
+    """
+    schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+    if merge is None:
+        return _fold_sorted(df, [key], order, lambda row: step(dict(init), row), step, schema)
+    pieces = _fold_sorted(df.withColumn(BUCKET, bucket), [key, BUCKET], order, lambda row: step(dict(init), row), step,
+                          T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())]))
+    names = [f.name for f in schema.fields if f.name != key]
+    return _fold_sorted(pieces, [key], [BUCKET], lambda piece: {n: piece[n] for n in names}, merge, schema)

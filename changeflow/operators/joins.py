@@ -49,12 +49,12 @@ def asof_profiles(facts: DataFrame, lookup_log: DataFrame, bucket: Column) -> Da
     record in force at a bucket's start comes from a small per-bucket table.
     `bucket` must be monotone in `seq` and computable on both logs.
     """
-    # On an equal seq the lookup record is applied first (`_side` 0).
+    # On an equal seq the fact comes first (`_side` 0), as only earlier lookup records count.
     lk = lookup_log.where(F.col("key").isNotNull()).select(
         "seq", "key", F.lit(None).cast("string").alias("purchase"),
-        F.struct(F.col("value").alias("v")).alias("version"), F.lit(0).alias("_side"))
+        F.struct(F.col("value").alias("v")).alias("version"), F.lit(1).alias("_side"))
     fx = facts.select("seq", "key", F.col("value").alias("purchase"),
-                      F.lit(None).cast("struct<v:string>").alias("version"), F.lit(1).alias("_side"))
+                      F.lit(None).cast("struct<v:string>").alias("version"), F.lit(0).alias("_side"))
     rows = lk.unionByName(fx).withColumn(BUCKET, bucket)
     so_far = (Window.partitionBy("key", BUCKET).orderBy("seq", "_side")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))

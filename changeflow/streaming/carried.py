@@ -39,6 +39,15 @@ class Carried:
             compact_batches(self.spark, path, keys, schema, upto=self.batch_id - 1)
         write_batch(changed, path, self.batch_id)
 
+    def rows(self, name: str, schema: str) -> DataFrame:
+        """All rows that earlier batches appended."""
+        if self.batch_id == 0:
+            return self.spark.createDataFrame([], schema)
+        return read_batches(self.spark, f"{self.folder}/{name}", schema).where(f"{BATCH_COLUMN} < {self.batch_id}").drop(BATCH_COLUMN)
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        write_batch(rows, f"{self.folder}/{name}", self.batch_id)
+
     def new_records(self, batch: DataFrame) -> DataFrame:
         """The records of a batch that no earlier batch applied, each once; saves that they now are."""
         path, applied = f"{self.folder}/applied", self.spark.createDataFrame([], RANGES)

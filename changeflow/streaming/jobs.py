@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,30 +24,17 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions import txn_json
 from ..functions.text import tokens
 from ..operators.aggregates import merge_count_sum_last
-from ..operators.joins import render
+from ..operators.joins import asof_join, render
 from ..operators.ordered import SeqBuckets, newest_before, running_sums
 from ..operators.tables import current_table
 from ..plans import balances as balance_plans
 from ..plans import votes as vote_plans
-from ..session import ROCKSDB_PROVIDER
 from ..sources.logs import read_log, read_log_stream
 from ..sources.sinks import write_batch
-from . import processors as P
 from .carried import Carried
 
 BatchHook = Callable[[int, str], None]
 
-# Ship the processors with the query plan, so executors need not have this
-# package installed.
-cloudpickle.register_pickle_by_value(P)
-
-
-def _use_rocksdb(spark: SparkSession) -> None:
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if spark.conf.get(key, None) != ROCKSDB_PROVIDER:
-        spark.conf.set(key, ROCKSDB_PROVIDER)
-
-
 def _start(df: DataFrame, writer, checkpoint: str, available_now: bool, processing_time: str,
            state_partitions: int | None) -> StreamingQuery:
     """Start a query; `state_partitions` sets how many partitions its keyed state has.
@@ -306,6 +292,9 @@ def current_profiles_stream(spark: SparkSession, source: str | DataFrame, output
     return _per_batch(newest, sink, checkpoint, "update", available_now, processing_time, state_partitions)
 
 
+_VERSIONS = "seq bigint, key string, value string"
+
+
 def purchase_enrichment_stream(spark: SparkSession, profiles_source: str | DataFrame, purchases_source: str | DataFrame,
                                left_output: str, inner_output: str, checkpoint: str,
                                max_files_per_trigger: int | None = None, available_now: bool = True,
@@ -313,23 +302,24 @@ def purchase_enrichment_stream(spark: SparkSession, profiles_source: str | DataF
                                on_batch_written: BatchHook | None = None) -> StreamingQuery:
     """Purchases enriched with the profile current at their arrival, from both logs as streams.
 
-    Both logs are unioned and keyed by user; the state holds the user's
-    profile. Each batch writes the left-join rows and the inner-join rows.
+    Every version of a profile is carried, so a purchase that arrives late is
+    joined to the version of its own time. Each batch writes the left-join rows
+    and the inner-join rows.
     """
-    _use_rocksdb(spark)
-    prof = _records(spark, profiles_source, max_files_per_trigger)
-    buys = _records(spark, purchases_source, max_files_per_trigger)
-    union = (prof.where(F.col("key").isNotNull()).select("seq", "key", "value", F.lit(0).alias("side"))
-             .unionByName(buys.dropDuplicates(["seq"]).where(F.col("key").isNotNull() & F.col("value").isNotNull())
-                          .select("seq", "key", "value", F.lit(1).alias("side"))))
-    enriched = union.groupBy("key").transformWithStateInPandas(
-        P.ProfileEnrichment(), outputStructType=P.ENRICHED_SCHEMA, outputMode="Append", timeMode="None")
-    sink = _fan_out({
-        "left": (left_output, lambda b: b.select("seq", "key", "value", "profile")),
-        "inner": (inner_output, lambda b: b.where(F.col("profile").isNotNull())
-                  .select("seq", "key", "value", "profile")),
-    }, on_batch_written)
-    return _per_batch(enriched, sink, checkpoint, "append", available_now, processing_time, state_partitions)
+    def step(records: DataFrame, carried: Carried) -> dict[str, DataFrame]:
+        changes = records.where(F.col("log_partition") >= 0).select("seq", "key", "value")
+        buys = records.where((F.col("log_partition") < 0) & F.col("key").isNotNull() & F.col("value").isNotNull())
+        versions = carried.rows("versions", _VERSIONS).unionByName(changes)
+        carried.append("versions", changes)
+        enriched = asof_join(buys, versions.join(buys.select("key"), "key", "left_semi"), SeqBuckets.of(records).column("seq"))
+        enriched = enriched.select("seq", "key", "value", "profile")
+        return {"left": enriched, "inner": enriched.where(F.col("profile").isNotNull())}
+
+    # Both logs number their partitions from 0; those of purchases are counted down from -1 to tell them apart.
+    profiles = _records(spark, profiles_source, max_files_per_trigger).where(F.col("key").isNotNull())
+    purchases = _records(spark, purchases_source, max_files_per_trigger).withColumn("log_partition", -1 - F.col("log_partition"))
+    sink = _with_carried(step, {"left": left_output, "inner": inner_output}, checkpoint, on_batch_written)
+    return _per_batch(profiles.unionByName(purchases), sink, checkpoint, "append", available_now, processing_time, state_partitions)
 
 
 def enrichment_refreshed_lookup(spark: SparkSession, profiles_path: str, purchases_source: str | DataFrame,

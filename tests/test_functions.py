@@ -110,6 +110,14 @@ def test_time_and_name_text(spark):
     assert [n for _, _, n in got] == [None, None, None, None, "Ann", None]
 
 
+def test_numbers_in_time_keep_their_text(spark):
+    texts = {"7.10": "7.10", "1.0": "1.0", "1e3": "1e3", "-0.50": "-0.50", "12": "12", "true": "true", "[1.0, \"2.0, \\\"3.0\", {\"b\": 1E2}]": '[1.0,"2.0, \\"3.0",{"b":1E2}]',
+             '"at 7.10"': "at 7.10", "{}": "{}"}
+    values = [f'{{"memo": "x: 1.0, \\" 2.0", "amount":1.50 ,"time": {t}, "after": "3.0"}}' for t in texts]
+    df = spark.createDataFrame([(i, "k", v) for i, v in enumerate(values)], "seq long, key string, value string")
+    assert [r.time for r in txn_json.with_txn_fields(df).orderBy("seq").collect()] == list(texts.values())
+
+
 def test_reject_reasons(spark):
     # Made-up records, each broken in one way.
     rows = [(1, None, '{"amount":1,"time":"t"}'), (2, "k", None), (3, "k", '{"amount":1'),

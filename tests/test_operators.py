@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.operators.aggregates import ordered_fold
+from changeflow.operators.joins import asof_join
 from changeflow.operators.ordered import SeqBuckets
 from changeflow.plans import balances
 from changeflow.sources.logs import LOG_COLUMNS, kafka_records
@@ -35,6 +36,25 @@ def test_ordered_fold_matches_builtin_running_fold(spark, scratch):
     assert sorted(tuple(r) for r in folded.collect()) == expected
 
 
+def test_fold_in_pieces_equals_a_plain_loop(spark):
+    """The step does not commute: it writes letters in a row. One key holds most rows and is folded in many pieces."""
+    rows = [(k, "hot" if k % 5 else f"k{k % 3}", chr(97 + k * 7 % 26)) for k in range(300)]
+    frame = spark.createDataFrame(rows, "seq long, key string, letter string").repartition(4)
+    folded = ordered_fold(frame, "key", ["seq"], {"word": ""}, lambda state, row: {"word": state["word"] + row["letter"]}, "key string, word string",
+                          lambda a, b: {"word": a["word"] + b["word"]}, SeqBuckets.of(frame, "seq", 16).column("seq"))
+    expected = {}
+    for _, key, letter in rows:
+        expected[key] = expected.get(key, "") + letter
+    assert {r.key: r.word for r in folded.collect()} == expected
+
+
+def test_a_purchase_does_not_see_a_profile_with_its_own_seq(spark):
+    profiles = spark.createDataFrame([(1, "u", "old"), (5, "u", "new")], "seq long, key string, value string")
+    purchases = spark.createDataFrame([(1, "u", "a"), (5, "u", "b"), (6, "u", "c")], "seq long, key string, value string")
+    found = asof_join(purchases, profiles, SeqBuckets.of(purchases, "seq", 3).column("seq")).collect()
+    assert {r.seq: r.profile for r in found} == {1: None, 5: "old", 6: "new"}
+
+
 KAFKA_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()),
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),

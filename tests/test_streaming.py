@@ -161,6 +161,17 @@ def test_enrichment_stream_equals_live_batch(spark, scratch):
     assert inner == [22, 26, 34, 44]
 
 
+def test_late_purchase_gets_the_profile_of_its_own_time(spark, scratch):
+    start = lambda: jobs.purchase_enrichment_stream(spark, f"{scratch}/prof", f"{scratch}/buys", f"{scratch}/left", f"{scratch}/inner", f"{scratch}/ck")
+    _deliver(spark, scratch, "prof", [[(1, "u", "first"), (5, "u", "second"), (8, "u", None)]])
+    _deliver(spark, scratch, "buys", [[(9, "u", "cup")]])
+    _run(start())
+    _deliver(spark, scratch, "buys", [[(3, "u", "mug"), (6, "u", "pen"), (9, "u", "cup"), (2, None, "ink")]])
+    _run(start())
+    rows = read_batches(spark, f"{scratch}/left").collect()
+    assert sorted((r.seq, r.profile) for r in rows) == [(3, "first"), (6, "second"), (9, None)]
+
+
 def test_late_transaction_counts_once(spark, scratch):
     src, out, rej, ck = f"{scratch}/txns", f"{scratch}/out", f"{scratch}/rej", f"{scratch}/ck"
     txn = lambda seq, amount: (seq, "ACC-0000000003", f'{{"amount":{amount},"time":"t{seq}"}}')
