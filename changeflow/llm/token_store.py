@@ -19,6 +19,7 @@ from tokenizers import Tokenizer
 
 from . import range_coder
 from . import words as W
+from .scratch import small_batches
 
 #: A segment is closed once it holds so many ids.
 SEGMENT_IDS = 1 << 21
@@ -127,7 +128,8 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: i
             yield close()
 
     ordered = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(encoded, SEGMENT).write.parquet(path)
+    with small_batches(spark):
+        ordered.mapInArrow(encoded, SEGMENT).write.parquet(path)
 
 
 def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray]]:
