@@ -1,11 +1,12 @@
 """Extract the main text of web pages with a wrapper induced for each host.
 
 Pages of one host are filled into the same template. Each page's tree of blocks
-(siblings of one kind count once) is aligned with the host's most common tree
-by simple tree matching. A node whose text is the same on all pages is part of
-the template; one whose text varies is a slot, and slots hold the content. What
-is marked up as a menu, advert, footer and the like varies too, but is never
-content.
+(siblings of one kind share a node) is aligned with the host's most common tree
+by simple tree matching. Within matching nodes siblings are aligned by their text: a
+block that stands there on all pages is part of the template. Blocks that vary
+fill the node's slots, and slots hold the content. What is marked up as a menu, advert, footer
+and the like varies too, but is never content. An article's own headings always are, even
+if it shares them with others.
 """
 
 from __future__ import annotations
@@ -22,12 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..plans.common import materialize
+from .scratch import scratch
 from .url_rules import url_parts
 
 #: A text must be the same on so many different pages of a host to belong to the template.
 PAGES = 3
-#: Wrappers of up to so many hosts are sent to every executor; more are joined by shuffling.
-HOSTS_TO_BROADCAST = 50_000
+#: Wrappers of up to so many bytes in all are sent to every executor; more are joined by shuffling.
+BYTES_TO_BROADCAST = 32 << 20
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -42,6 +44,7 @@ ASIDE_NAMES = set("ad ads advert adverts advertisement alert banner breadcrumb b
 #: Words that may stand beside those in a name, as in comment-list. Any other word gives the name another meaning, as in has-sidebar.
 NEUTRAL = set("area bar bottom box container global inner item items left list main outer page primary right secondary section site top wrap wrapper".split())
 MAIN = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: An element that starts while one of these is open closes it.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _KEEPS = {"ul", "ol", "dl", "table", "article", "section", "div", "body", "blockquote", "main"}
@@ -213,6 +216,11 @@ def align(shape: str, other: str) -> dict[int, int]:
     return dict(matched)
 
 
+def _place(slot: int, block: str) -> int:
+    """A block of text at a node of the wrapper, as one number."""
+    return slot << 32 | zlib.crc32(block.encode())
+
+
 def main_text(html: str | None, wrapper: str | None, template: list[int] | None) -> str:
     """The page's content: varying blocks of the article (of the whole page, if no article is marked), a line each."""
     root = parse(html)
@@ -220,40 +228,50 @@ def main_text(html: str | None, wrapper: str | None, template: list[int] | None)
     marked = any(slot.main and not slot.aside for slot in slots)
     same = align(root.shape(), wrapper) if wrapper and template else {}
     fixed = set(template or [])
-    blocks = [block for k, slot in enumerate(slots) if not slot.aside and (slot.main or not marked) and same.get(k) not in fixed for block in slot.blocks]
+    blocks = []
+    for k, slot in enumerate(slots):
+        if not slot.aside and (slot.main or not marked):
+            own = k not in same or slot.main and slot.label in HEADINGS
+            blocks += [(n, block) for n, block in slot.blocks if own or _place(same[k], block) not in fixed]
     return "\n".join(block for _, block in sorted(blocks))
 
 
 def _shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's shape, and for each node in it the different blocks of text, as checksums."""
     for batch in batches:
         out = []
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
             root = parse(html)
-            texts = [zlib.crc32("\n".join(text for _, text in slot.blocks).encode()) if slot.blocks and not slot.aside else None for slot in root.walk()]
+            texts = [[] if slot.aside else sorted({_place(0, text) for _, text in slot.blocks}) for slot in root.walk()]
             out.append((host, root.shape(), zlib.crc32((html or "").encode()), texts))
-        yield pa.RecordBatch.from_arrays([pa.array([row[k] for row in out], kind) for k, kind in enumerate([pa.string(), pa.string(), pa.int64(), pa.list_(pa.int64())])],
+        yield pa.RecordBatch.from_arrays([pa.array([row[k] for row in out], kind) for k, kind in enumerate([pa.string(), pa.string(), pa.int64(), pa.list_(pa.list_(pa.int64()))])],
                                          names=["host", "shape", "page", "texts"])
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The wrapper's nodes that a page fills, and with which texts; a row with text null stands for the page itself."""
     for batch in batches:
-        out = [(row["host"], same[k], row["page"], text) for row in batch.to_pylist() for same in [align(row["shape"], row["wrapper"])]
-               for k, text in enumerate(row["texts"]) if text is not None and k in same]
-        yield pa.RecordBatch.from_arrays([pa.array([row[k] for row in out], kind) for k, kind in enumerate([pa.string(), pa.int32(), pa.int64(), pa.int64()])],
-                                         names=["host", "slot", "page", "text"])
+        out = [(row["host"], same[k], text) for row in batch.to_pylist() for same in [align(row["shape"], row["wrapper"])]
+               for k, texts in enumerate(row["texts"]) if texts and k in same for text in [None, *texts]]
+        yield pa.RecordBatch.from_arrays([pa.array([row[k] for row in out], kind) for k, kind in enumerate([pa.string(), pa.int64(), pa.int64()])],
+                                         names=["host", "slot", "text"])
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
-    """One row (host, wrapper, template) for each host: its most common tree, and the nodes of it whose text never varies.
+    """One row (host, wrapper, template) for each host: its most common tree, and the blocks of it that all pages share.
 
-    All pages count. `pages` has columns host and html.
+    All pages count, but equal ones only once. `pages` has columns host and html.
     """
-    shapes = materialize(pages.select("host", "html").mapInArrow(_shapes, "host string, shape string, page long, texts array<long>"), "shapes")
-    common = (shapes.groupBy("host", "shape").agg(F.count("*").alias("n")).groupBy("host").agg(F.max_by("shape", F.struct("n", "shape")).alias("wrapper")))
-    texts = shapes.join(common, "host").mapInArrow(_aligned, "host string, slot int, page long, text long")
-    fixed = (texts.groupBy("host", "slot").agg(F.min("text").alias("a"), F.max("text").alias("b"), F.approx_count_distinct("page").alias("pages"))
-             .where((F.col("a") == F.col("b")) & (F.col("pages") >= PAGES)).groupBy("host").agg(F.collect_list("slot").alias("template")))
-    return materialize(common.join(fixed, "host", "left"), "wrappers")
+    spark = pages.sparkSession
+    with scratch(spark, "wrappers") as keep:
+        shapes = keep(pages.select("host", "html").mapInArrow(_shapes, "host string, shape string, page long, texts array<array<long>>"), "shapes")
+        common = keep(shapes.groupBy("host", "shape").agg(F.count("*").alias("n")).groupBy("host").agg(F.max_by("shape", F.struct("n", "shape")).alias("wrapper")), "common")
+        texts = shapes.dropDuplicates(["host", "page"]).join(common, "host").mapInArrow(_aligned, "host string, slot long, text long")
+        counts = keep(texts.groupBy("host", "slot", "text").agg(F.count("*").alias("pages")), "counts")
+        filled = counts.where(f"text is null and pages >= {PAGES}").drop("text")
+        fixed = (counts.where("text is not null").join(filled, ["host", "slot", "pages"]).groupBy("host")
+                 .agg(F.collect_list(F.shiftleft("slot", 32).bitwiseOR(F.col("text"))).alias("template")))
+        return materialize(common.join(fixed, "host", "left"), "wrappers")
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:
@@ -264,7 +282,8 @@ def with_main_text(pages: DataFrame) -> DataFrame:
     """
     pages = pages.select("page_id", "url", "html", url_parts("url")[0].alias("host"))
     known = wrappers(pages)
-    if known.count() <= HOSTS_TO_BROADCAST:
+    size = known.agg(F.sum(F.octet_length("wrapper") + 8 * F.coalesce(F.size("template"), F.lit(0)) + 100)).first()[0] or 0
+    if size <= BYTES_TO_BROADCAST:
         known = F.broadcast(known)
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

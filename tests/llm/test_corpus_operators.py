@@ -234,10 +234,21 @@ def test_fingerprints_recover_the_differing_paragraphs():
 
 def test_page_text_drops_template_and_asides(spark):
     page = ("<html><head><title>t</title></head><body><nav><a>Menu {0}</a></nav><article><h1>Head {0}</h1><p class=x>One &amp;\n  <b>two</b> {0}<br>more"
-            "<p>a < b<div>Same on all pages</div><div class='comment-list'>first! {0}</div></article><footer>{0}</footer><script>x('<p>no</p>')</script></body>")
+            "<p>a < b {0}<div>Same on all pages</div><div class='comment-list'>first! {0}</div></article><footer>{0}</footer><script>x('<p>no</p>')</script></body>")
     rows = [(k, "http://h.example/" + str(k), page.format(k)) for k in range(4)] + [(8, None, None), (9, "http://one.example/", "<p>Alone</p>loose <!-- no -->text")]
     found = {r.page_id: r.text for r in page_text.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert found == {**{k: f"Head {k}\nOne & two {k} more\na < b" for k in range(4)}, 8: "", 9: "Alone\nloose text"}
+    assert found == {**{k: f"Head {k}\nOne & two {k} more\na < b {k}" for k in range(4)}, 8: "", 9: "Alone\nloose text"}
+
+
+def test_constant_notices_go_and_constant_headlines_stay(spark):
+    """Paragraphs are aligned one by one, wherever the notice stands among them; copies of a page are no evidence."""
+    page = "<article><h1>Weekly news</h1>{}</article>"
+    texts = {k: [f"Story {k}.", f"More {k}."] for k in range(4)}
+    rows = [(k, "http://h.example/", page.format("".join(f"<p>{t}</p>" for t in [*parts[:k % 3], "All rights reserved.", *parts[k % 3:]]))) for k, parts in texts.items()]
+    rows += [(10 + k, "http://copies.example/", page.format("<p>Only story</p>")) for k in range(5)]
+    found = {r.page_id: r.text for r in page_text.with_main_text(spark.createDataFrame([*rows, rows[0]], "page_id long, url string, html string")).collect()}
+    assert found == {**{k: "\n".join(["Weekly news", *parts]) for k, parts in texts.items()}, **{10 + k: "Weekly news\nOnly story" for k in range(5)}}
+    assert page_text.with_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
 @pytest.mark.parametrize("html, text", [
