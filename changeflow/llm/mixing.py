@@ -75,9 +75,10 @@ def mixed(documents: DataFrame, levels: list[Column], weights: list[dict[str, fl
     Returns the documents' columns and `epoch` (1, 2, ...), a row for each time
     a document is taken. Rows equal in id and text are taken or left together;
     documents without tokens come with every epoch of their leaf that is whole.
+    A column that is called epoch already gives way to the new one.
     """
     path = F.array(*[F.coalesce(level.cast("string"), F.lit("")) for level in levels])
-    rows = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("row"), F.xxhash64(path).alias("leaf"), path.alias("path"),
+    rows = documents.select(F.struct(*[documents[c] for c in documents.columns if c.lower() != "epoch"]).alias("row"), F.xxhash64(path).alias("leaf"), path.alias("path"),
                             (estimated_tokens() if tokens is None else tokens).alias("tokens"), F.xxhash64("doc_id", "text").alias("key"))
     order = lambda epoch: F.xxhash64("key", F.lit(seed), epoch)
     leaves = materialize(rows.groupBy("leaf", "path").agg(F.sum("tokens").alias("tokens"), F.count("*").alias("n")), "leaves")

@@ -300,6 +300,7 @@ def test_odd_rows_give_defined_results(spark, rows):
     assert near_copies.without_near_copies(frame).count() == (0 if not n else 7)
     assert [r.doc_id for r in contamination.benchmark_hits(frame, benchmark).where("contaminated").collect()] == [6][:n]
     assert set(mixing.mixed(frame, [F.col("lang"), F.col("source")], [{}, {}]).columns) == {*frame.columns, "epoch"}
+    assert mixing.mixed(frame.withColumn("Epoch", F.lit("x")), [F.col("lang")], [{}]).columns == [*frame.columns, "epoch"]
     assert repeats.without_repeats(frame).count() == n and credentials.with_credentials(frame).count() == n
     path = new_run_dir(spark, "tokens")
     token_store.write_tokens(frame, path, file)
