@@ -88,7 +88,7 @@ def running_sums(df: DataFrame, keys: list[str], order: list[str], values: dict[
     carry = totals.select(*keys, BUCKET, *[
         F.coalesce(F.sum(f"_t_{n}").over(earlier), F.lit(0)).alias(f"_c_{n}") for n in values])
     out = within.join(carry, [*keys, BUCKET])
-    sums = [(F.col(f"_in_{n}") + F.col(f"_c_{n}")).cast("bigint").alias(n) for n in values]
+    sums = [(F.col(f"_in_{n}") + F.col(f"_c_{n}")).alias(n) for n in values]
     return out.select(*[c for c in df.columns if c not in values], *sums)
 
 

@@ -11,13 +11,19 @@ tables as before and writes the same rows again in place.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.ranges import RANGES, not_applied, with_applied
 from ..sources.sinks import BATCH_COLUMN, compact_batches, latest_by_batch, read_batches, write_batch
 
 #: After so many batches the saved changes are put together, so that a batch doesn't read ever more of them.
 COMPACT_EVERY = 50
+#: The batch number of a backlog that a job works off before its stream starts with batch 0.
+BACKLOG = -1
 
 
 class Carried:
@@ -26,11 +32,18 @@ class Carried:
     def __init__(self, spark: SparkSession, checkpoint: str, batch_id: int):
         self.spark, self.folder, self.batch_id = spark, f"{checkpoint.rstrip('/')}/carried", batch_id
 
+    def _saved(self, read: Callable[[], DataFrame], schema: str) -> DataFrame:
+        """What `read` gives, or no rows where no batch came before this one."""
+        try:
+            return read()
+        except AnalysisException as error:
+            if self.batch_id > 0 or error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
+
     def table(self, name: str, keys: list[str], schema: str) -> DataFrame:
         """The newest row of each key."""
-        if self.batch_id == 0:
-            return self.spark.createDataFrame([], schema)
-        return latest_by_batch(self.spark, f"{self.folder}/{name}", keys, schema, before=self.batch_id)
+        return self._saved(lambda: latest_by_batch(self.spark, f"{self.folder}/{name}", keys, schema, before=self.batch_id), schema)
 
     def save(self, name: str, keys: list[str], changed: DataFrame, schema: str) -> None:
         """Keep the rows of the keys that this batch changed."""
@@ -39,21 +52,29 @@ class Carried:
             compact_batches(self.spark, path, keys, schema, upto=self.batch_id - 1)
         write_batch(changed, path, self.batch_id)
 
+    def _appended(self, name: str, schema: str, batches: str) -> DataFrame:
+        return self._saved(lambda: read_batches(self.spark, f"{self.folder}/{name}", schema).where(f"{BATCH_COLUMN} {batches}").drop(BATCH_COLUMN), schema)
+
     def rows(self, name: str, schema: str) -> DataFrame:
         """All rows that earlier batches appended."""
-        if self.batch_id == 0:
-            return self.spark.createDataFrame([], schema)
-        return read_batches(self.spark, f"{self.folder}/{name}", schema).where(f"{BATCH_COLUMN} < {self.batch_id}").drop(BATCH_COLUMN)
+        return self._appended(name, schema, f"< {self.batch_id}")
+
+    def last_rows(self, name: str, schema: str) -> DataFrame:
+        """The rows that the batch before this one appended."""
+        return self._appended(name, schema, f"= {self.batch_id - 1}")
 
     def append(self, name: str, rows: DataFrame) -> None:
         write_batch(rows, f"{self.folder}/{name}", self.batch_id)
 
     def new_records(self, batch: DataFrame) -> DataFrame:
         """The records of a batch that no earlier batch applied, each once; saves that they now are."""
-        path, applied = f"{self.folder}/applied", self.spark.createDataFrame([], RANGES)
-        records = batch.dropDuplicates(["log_partition", "log_offset"])
-        if self.batch_id:
-            applied = read_batches(self.spark, path, RANGES).where(f"{BATCH_COLUMN} = {self.batch_id - 1}").drop(BATCH_COLUMN)
-            records = not_applied(records, applied)
-        write_batch(with_applied(applied, batch), path, self.batch_id)
-        return records
+        applied = self.last_rows("applied", RANGES)
+        self.append("applied", with_applied(applied, batch))
+        return not_applied(batch.dropDuplicates(["log_partition", "log_offset"]), applied)
+
+
+def saved_state(spark: SparkSession, checkpoint: str) -> Carried:
+    """What a job carries, as its last finished batch left it. Reading changes nothing, and the job may be running."""
+    finished = spark.read.text(f"{checkpoint.rstrip('/')}/commits").select(F.col("_metadata.file_name").try_cast("bigint").alias("batch"))
+    last = finished.agg(F.max("batch")).first()[0]
+    return Carried(spark, checkpoint, 0 if last is None else last + 1)

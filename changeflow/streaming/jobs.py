@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,12 +29,18 @@ from ..operators.ordered import SeqBuckets, newest_before, running_sums
 from ..operators.tables import current_table
 from ..plans import balances as balance_plans
 from ..plans import votes as vote_plans
+from ..plans.accounts import notices, unusual, with_history
+from ..plans.common import written_once
 from ..sources.logs import read_log, read_log_stream
 from ..sources.sinks import write_batch
-from .carried import Carried
+from .carried import BACKLOG, Carried, saved_state
 
 BatchHook = Callable[[int, str], None]
 
+#: Names under which jobs carry their totals: the color tally, and the balances of accounts.
+TALLY_STATE, BALANCE_STATE = "Counts", "bank-balance-agg"
+
+
 def _start(df: DataFrame, writer, checkpoint: str, available_now: bool, processing_time: str,
            state_partitions: int | None) -> StreamingQuery:
     """Start a query; `state_partitions` sets how many partitions its keyed state has.
@@ -94,25 +100,38 @@ def _fan_out(outputs: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]],
     return sink
 
 
-def _records(spark: SparkSession, source: str | DataFrame | DataFrame, max_files_per_trigger: int | None) -> DataFrame:
+def _records(spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int | None) -> DataFrame:
     return read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger) if isinstance(source, str) else source
 
 
 def _with_carried(step: Callable[[DataFrame, Carried], dict[str, DataFrame]], outputs: dict[str, str], checkpoint: str,
-                  hook: BatchHook | None = None) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch sink that gives `step` the batch's new records and the carried tables, and writes the outputs it returns."""
+                  hook: BatchHook | None = None, backlog: DataFrame | None = None) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch sink that gives `step` the batch's new records and the carried tables, and writes the outputs it returns.
+
+    A `backlog` of log records is worked off first, in one batch run by the same
+    `step`; the stream then goes on from its totals and need not read it. Give it when a job is first started.
+    Giving the same one again writes the same rows in place.
+    """
+    def write(records: DataFrame, carried: Carried) -> None:
+        for name, rows in step(records, carried).items():
+            write_batch(rows, outputs[name], carried.batch_id)
+            if hook:
+                hook(carried.batch_id, name)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         carried = Carried(batch.sparkSession, checkpoint, batch_id)
         records = carried.new_records(batch).persist()
         try:
-            for name, rows in step(records, carried).items():
-                write_batch(rows, outputs[name], batch_id)
-                if hook:
-                    hook(batch_id, name)
+            write(records, carried)
         finally:
             records.unpersist()
             batch.unpersist()
+
+    if backlog is not None:
+        carried = Carried(backlog.sparkSession, checkpoint, BACKLOG)
+        with written_once(carried.new_records(backlog), "backlog") as records:
+            write(records, carried)
     return sink
 
 
@@ -178,7 +197,7 @@ def _tally_step(records: DataFrame, carried: Carried, every_change: bool) -> Dat
     a later vote of its user changes nothing.
     """
     bucket = SeqBuckets.of(records).column("seq")
-    choices, tally = carried.table("choices", ["user"], _CHOICES), carried.table("tally", ["color"], _TALLY)
+    choices, tally = carried.table("choices", ["user"], _CHOICES), carried.table(TALLY_STATE, ["color"], _TALLY)
     votes = newest_before(_valid_votes(records), ["user"], F.struct("seq", "color"), ["seq"], "newest", bucket, choices)
     votes = votes.where(F.col("newest").isNull() | (F.col("newest.seq") < F.col("seq")))
     carried.save("choices", ["user"], votes.groupBy("user").agg(F.max(F.struct("seq", "color")).alias("newest")), _CHOICES)
@@ -186,7 +205,7 @@ def _tally_step(records: DataFrame, carried: Carried, every_change: bool) -> Dat
                     F.struct(F.lit(1).alias("step"), F.col("color").alias("color"), F.lit(1).alias("delta")))
     changes = votes.select("seq", F.inline(steps)).where(F.col("color").isNotNull())
     changed = _added(tally, changes.groupBy("color").agg(F.sum("delta").alias("count")), ["color"])
-    carried.save("tally", ["color"], changed, _TALLY)
+    carried.save(TALLY_STATE, ["color"], changed, _TALLY)
     if not every_change:
         return changed
     return running_sums(changes, ["color"], ["seq", "step"], {"count": F.col("delta")}, bucket, tally).select("seq", "step", "color", "count")
@@ -195,21 +214,21 @@ def _tally_step(records: DataFrame, carried: Carried, every_change: bool) -> Dat
 def preference_tally_stream(spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str,
                             max_files_per_trigger: int | None = None, available_now: bool = True,
                             processing_time: str = "1 minute", state_partitions: int | None = None,
-                            on_batch_written: BatchHook | None = None) -> StreamingQuery:
+                            on_batch_written: BatchHook | None = None, backlog: DataFrame | None = None) -> StreamingQuery:
     """The color tally, retracting a user's old color when they vote again.
 
     Each batch writes the colors that changed, zeros included.
     """
-    sink = _with_carried(lambda votes, carried: {"tally": _tally_step(votes, carried, False)}, {"tally": output}, checkpoint, on_batch_written)
+    sink = _with_carried(lambda votes, carried: {"tally": _tally_step(votes, carried, False)}, {"tally": output}, checkpoint, on_batch_written, backlog)
     return _per_batch(_records(spark, source, max_files_per_trigger), sink, checkpoint, "append", available_now, processing_time, state_partitions)
 
 
 def preference_tally_changelog_stream(spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str,
                                       max_files_per_trigger: int | None = None, available_now: bool = True,
                                       processing_time: str = "1 minute", state_partitions: int | None = None,
-                                      on_batch_written: BatchHook | None = None) -> StreamingQuery:
+                                      on_batch_written: BatchHook | None = None, backlog: DataFrame | None = None) -> StreamingQuery:
     """Retract-then-add tally changes per vote, written once each."""
-    sink = _with_carried(lambda votes, carried: {"changes": _tally_step(votes, carried, True)}, {"changes": output}, checkpoint, on_batch_written)
+    sink = _with_carried(lambda votes, carried: {"changes": _tally_step(votes, carried, True)}, {"changes": output}, checkpoint, on_batch_written, backlog)
     return _per_batch(_records(spark, source, max_files_per_trigger), sink, checkpoint, "append", available_now, processing_time, state_partitions)
 
 
@@ -220,10 +239,27 @@ def _typed_txns(records: DataFrame) -> DataFrame:
     return txn_json.with_txn_fields(records.select("seq", "key", "value"))
 
 
+def _balances_after(txns: DataFrame, accounts: DataFrame, bucket: Column) -> DataFrame:
+    """Good transactions with their account's `count`, `balance` and `time` after each, going on from `accounts`."""
+    newest = accounts.select("key", F.struct(F.col("last_seq").alias("seq"), "time").alias("newest"))
+    run = running_sums(txns, ["key"], ["seq"], {"count": F.lit(1), "balance": F.col("amount")}, bucket, accounts)
+    run = newest_before(run, ["key"], F.struct("seq", "time"), ["seq"], "newest", bucket, newest)
+    time = F.when(F.col("newest.seq") > F.col("seq"), F.col("newest.time")).otherwise(F.col("time"))
+    return run.withColumn("time", time).drop("newest")
+
+
+def _save_balances(carried: Carried, accounts: DataFrame, txns: DataFrame) -> DataFrame:
+    """Carry on the balances of the accounts in `txns`; returns these."""
+    new = balance_plans.balances(txns)
+    changed = merge_count_sum_last(accounts.join(new.select("key"), "key", "left_semi"), new, "key", "time")
+    carried.save(BALANCE_STATE, ["key"], changed, _BALANCES)
+    return changed
+
+
 def account_balances_stream(spark: SparkSession, source: str | DataFrame, output: str, rejects: str, checkpoint: str,
                             max_files_per_trigger: int | None = None, available_now: bool = True,
                             processing_time: str = "1 minute", state_partitions: int | None = None,
-                            on_batch_written: BatchHook | None = None) -> StreamingQuery:
+                            on_batch_written: BatchHook | None = None, backlog: DataFrame | None = None) -> StreamingQuery:
     """Account balances, exactly once: every record applied once, records sent again ignored.
 
     Each batch writes the balances that changed (`key, count, balance, time`)
@@ -231,13 +267,11 @@ def account_balances_stream(spark: SparkSession, source: str | DataFrame, output
     doesn't replace a later one. The current table is `sources.sinks.latest_by_batch(output, ["key"])`.
     """
     def step(records: DataFrame, carried: Carried) -> dict[str, DataFrame]:
-        parsed, accounts = _typed_txns(records), carried.table("accounts", ["key"], _BALANCES)
-        new = balance_plans.balances(balance_plans.good(parsed))
-        changed = merge_count_sum_last(accounts.join(new.select("key"), "key", "left_semi"), new, "key", "time")
-        carried.save("accounts", ["key"], changed, _BALANCES)
+        parsed, accounts = _typed_txns(records), carried.table(BALANCE_STATE, ["key"], _BALANCES)
+        changed = _save_balances(carried, accounts, balance_plans.good(parsed))
         return {"balances": changed.drop("last_seq"), "rejects": balance_plans.bad(parsed)}
 
-    sink = _with_carried(step, {"balances": output, "rejects": rejects}, checkpoint, on_batch_written)
+    sink = _with_carried(step, {"balances": output, "rejects": rejects}, checkpoint, on_batch_written, backlog)
     return _per_batch(_records(spark, source, max_files_per_trigger), sink, checkpoint, "append", available_now, processing_time, state_partitions)
 
 
@@ -250,14 +284,10 @@ def account_balance_changelog_stream(spark: SparkSession, source: str | DataFram
     The time is that of the record with the largest seq so far.
     """
     def step(records: DataFrame, carried: Carried) -> dict[str, DataFrame]:
-        good, accounts = balance_plans.good(_typed_txns(records)), carried.table("accounts", ["key"], _BALANCES)
-        new, bucket = balance_plans.balances(good), SeqBuckets.of(records).column("seq")
-        carried.save("accounts", ["key"], merge_count_sum_last(accounts.join(new.select("key"), "key", "left_semi"), new, "key", "time"), _BALANCES)
-        newest = accounts.select("key", F.struct(F.col("last_seq").alias("seq"), "time").alias("newest"))
-        run = running_sums(good.select("seq", "key", "amount", "time"), ["key"], ["seq"], {"count": F.lit(1), "balance": F.col("amount")}, bucket, accounts)
-        run = newest_before(run, ["key"], F.struct("seq", "time"), ["seq"], "newest", bucket, newest)
-        time = F.when(F.col("newest.seq") > F.col("seq"), F.col("newest.time")).otherwise(F.col("time"))
-        return {"changes": run.select("seq", "key", "count", "balance", time.alias("time"))}
+        good, accounts = balance_plans.good(_typed_txns(records)), carried.table(BALANCE_STATE, ["key"], _BALANCES)
+        _save_balances(carried, accounts, good)
+        after = _balances_after(good, accounts, SeqBuckets.of(records).column("seq"))
+        return {"changes": after.select("seq", "key", "count", "balance", "time")}
 
     sink = _with_carried(step, {"changes": output}, checkpoint, on_batch_written)
     return _per_batch(_records(spark, source, max_files_per_trigger), sink, checkpoint, "append", available_now, processing_time, state_partitions)
@@ -276,6 +306,87 @@ def txn_ingest_stream(spark: SparkSession, source: str | DataFrame, output: str,
     return _per_batch(_records(spark, source, max_files_per_trigger), sink, checkpoint, "append", available_now, processing_time, state_partitions)
 
 
+_HISTORY = "key string, count bigint, total decimal(38,0), squares decimal(38,0)"
+
+
+def unusual_transactions_stream(spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str,
+                                max_files_per_trigger: int | None = None, available_now: bool = True,
+                                processing_time: str = "1 minute", state_partitions: int | None = None,
+                                on_batch_written: BatchHook | None = None, backlog: DataFrame | None = None) -> StreamingQuery:
+    """Transactions far outside their account's usual amounts, once each (see `plans.accounts.unusual`).
+
+    Accounts' histories are built from the `backlog` in one batch run and carried
+    on by the stream. Unusual records of the backlog are written too.
+    """
+    def step(records: DataFrame, carried: Carried) -> dict[str, DataFrame]:
+        txns, history = balance_plans.good(_typed_txns(records)), carried.table("history", ["key"], _HISTORY)
+        new = with_history(txns).groupBy("key").agg(*[F.sum(c).alias(c) for c in ("count", "total", "squares")])
+        carried.save("history", ["key"], _added(history, new, ["key"]), _HISTORY)
+        return {"unusual": unusual(txns, SeqBuckets.of(records).column("seq"), history)}
+
+    sink = _with_carried(step, {"unusual": output}, checkpoint, on_batch_written, backlog)
+    return _per_batch(_records(spark, source, max_files_per_trigger), sink, checkpoint, "append", available_now, processing_time, state_partitions)
+
+
+_NOTICES = "key string, from_seq bigint, to_seq bigint, opened bigint, count bigint, balance bigint, time string"
+
+
+def balance_notices_stream(spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str,
+                           every_seconds: int = 3600, max_files_per_trigger: int | None = None, available_now: bool = True,
+                           processing_time: str = "1 minute", state_partitions: int | None = None,
+                           on_batch_written: BatchHook | None = None) -> StreamingQuery:
+    """Each account's newest balance, at most once every `every_seconds`.
+
+    An account's first transaction opens a notice, which takes in those that
+    follow and is sent when its time is over. Time is the log's own clock, the largest
+    `log_time` so far in any record, so an account without further
+    transactions gets its notice too. Records must arrive in seq order. Notices
+    that still wait are in `waiting_notices`.
+    """
+    wait = every_seconds * 1_000_000
+
+    def step(records: DataFrame, carried: Carried) -> dict[str, DataFrame]:
+        bucket = SeqBuckets.of(records).column("seq")
+        before = carried.last_rows("clock", "clock bigint").agg(F.max("clock")).first()[0]
+        times = records.select("seq", "key", "value", F.unix_micros("log_time").alias("clock"))
+        times = newest_before(times, [], F.struct("clock"), ["seq"], "earlier", bucket)
+        times = times.withColumn("clock", F.greatest("clock", "earlier.clock", F.lit(before).cast("bigint"))).drop("earlier")
+        now = times.agg(F.greatest(F.max("clock"), F.lit(before).cast("bigint"))).first()[0]
+        carried.append("clock", spark.createDataFrame([(now,)], "clock bigint"))
+
+        txns = txn_json.with_txn_fields(times).where(F.col("reason").isNull()).select("seq", "key", "amount", "time", "clock")
+        accounts, waiting = carried.table(BALANCE_STATE, ["key"], _BALANCES), carried.last_rows("waiting", _NOTICES)
+        _save_balances(carried, accounts, txns)
+        after = _balances_after(txns, accounts, bucket)
+        totals = after.select(F.col("seq").alias("to_seq"), "count", "balance", "time").unionByName(waiting.select("to_seq", "count", "balance", "time"))
+        opened = txns.select("key", F.col("seq").alias("from_seq"), F.col("seq").alias("to_seq"), F.col("clock").alias("opened"))
+        all_notices = notices(opened.unionByName(waiting.select(*opened.columns)), wait).join(totals, "to_seq")
+        over = F.col("opened") + wait <= now
+        carried.append("waiting", all_notices.where(~over))
+        return {"notices": all_notices.where(over).drop("opened")}
+
+    sink = _with_carried(step, {"notices": output}, checkpoint, on_batch_written)
+    return _per_batch(_records(spark, source, max_files_per_trigger), sink, checkpoint, "append", available_now, processing_time, state_partitions)
+
+
+def waiting_notices(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The notices that `balance_notices_stream` has opened and not yet sent."""
+    return saved_state(spark, checkpoint).last_rows("waiting", _NOTICES).drop("opened")
+
+
+def saved_totals(spark: SparkSession, words_checkpoint: str, votes_checkpoint: str, txns_checkpoint: str) -> DataFrame:
+    """Current totals of the word, color and balance streams from the state below their checkpoints: `job, key, count, balance, time`.
+
+    Word counts lie in Spark's state store; the color tally and the balances are carried tables.
+    """
+    words = spark.read.format("statestore").load(words_checkpoint).select(F.col("key.word").alias("key"), F.col("value.count").alias("count"))
+    colors = saved_state(spark, votes_checkpoint).table(TALLY_STATE, ["color"], _TALLY).withColumnRenamed("color", "key")
+    accounts = saved_state(spark, txns_checkpoint).table(BALANCE_STATE, ["key"], _BALANCES).drop("last_seq")
+    jobs = {"word-count": words, "favorite-color": colors, "bank-balance": accounts}
+    named = [totals.select(F.lit(job).alias("job"), "*") for job, totals in jobs.items()]
+    return named[2].unionByName(named[0], allowMissingColumns=True).unionByName(named[1], allowMissingColumns=True)
+
+
 def current_profiles_stream(spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str,
                             max_files_per_trigger: int | None = None, available_now: bool = True,
                             processing_time: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:

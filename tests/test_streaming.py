@@ -7,16 +7,19 @@ output must equal the batch result, with nothing applied twice.
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from changeflow.operators.ranges import RANGES, not_applied, with_applied
-from changeflow.plans import balances, votes, words
+from changeflow.plans import accounts, balances, votes, words
+from changeflow.sources.logs import LOG_SCHEMA
 from changeflow.sources.sinks import BATCH_COLUMN, compact_batches, latest_by_batch, read_batches, write_batch
 from changeflow.streaming import jobs
 
+from .compare import diff
 from .conftest import write_log
 
 LINES = [[(1, None, "the cat"), (2, None, "The dog")], [(3, None, "the  end "), (4, None, None)],
@@ -285,3 +288,87 @@ def test_applied_ranges_follow_a_plain_set(spark):
         ranges = spark.createDataFrame(rows, RANGES)
         assert {(r.log_partition, x) for r in rows for x in range(r.first, r.last + 1)} == applied
         assert all((r.log_partition, r.last + 1) not in applied for r in rows)
+
+
+def _txn(seq, key, amount):
+    """A made-up transaction."""
+    return seq, key, f'{{"amount":{amount},"time":"t{seq}"}}'
+
+
+def test_a_stream_goes_on_from_its_backlog(spark, scratch):
+    """The backlog is worked off in one batch run; records of it that arrive again count no second time."""
+    rng = random.Random(5)
+    rows = [_txn(k, rng.choice("AAB"), rng.randint(-9, 9)) for k in range(1, 60)]
+    write_log(spark, scratch, "bank_txns", rows)
+    log = words.log(spark, scratch, "bank_txns")
+    start = lambda **first: jobs.account_balances_stream(spark, f"{scratch}/txns", f"{scratch}/out", f"{scratch}/rej", f"{scratch}/ck", **first)
+    _deliver(spark, scratch, "txns", [rows[30:40]])
+    _run(start(backlog=log.where("seq <= 35")))
+    _deliver(spark, scratch, "txns", [rows[:5] + rows[40:]])
+    _run(start())
+    table = lambda df: sorted(map(tuple, df.select("key", "count", "balance", "time").collect()))
+    expected = table(balances.account_balances(spark, scratch))
+    assert table(latest_by_batch(spark, f"{scratch}/out", ["key"])) == expected
+    assert table(jobs.saved_state(spark, f"{scratch}/ck").table(jobs.BALANCE_STATE, ["key"], jobs._BALANCES)) == expected
+
+
+@pytest.mark.parametrize("upto", [0, 150])
+def test_unusual_transactions_whatever_the_backlog(spark, scratch, upto):
+    """Steady, varied and very large made-up amounts; the last of the steady ones differs by 1."""
+    rng = random.Random(1)
+    rows = [_txn(k, *rng.choice([("steady", 7), ("varied", rng.randint(-50, 50)), ("large", 10 ** 9 + rng.randint(0, 1))])) for k in range(1, 200)]
+    rows += [_txn(200, "steady", 8), _txn(201, "steady", 7), _txn(202, "varied", 900), _txn(203, "large", 10 ** 9 + 9), _txn(204, "new", 5)]
+    write_log(spark, scratch, "bank_txns", rows)
+    _deliver(spark, scratch, "txns", [rows[upto:]])
+    _run(jobs.unusual_transactions_stream(spark, f"{scratch}/txns", f"{scratch}/out", f"{scratch}/ck",
+                                          backlog=words.log(spark, scratch, "bank_txns").where(F.col("seq") <= upto)))
+    found = read_batches(spark, f"{scratch}/out").drop(BATCH_COLUMN)
+    assert [r.seq for r in found.orderBy("seq").collect()] == [200, 202, 203]
+    assert diff(found, scratch, accounts.UNUSUAL_TXNS_SQL) is None
+
+
+def notices_plainly(rows, wait):
+    clock, totals, current, out = None, {}, {}, []
+    for seq, _, _, time, key, value in rows:
+        clock = max(clock or time, time)
+        if key is None:
+            continue
+        count, balance = totals.get(key, (0, 0))
+        totals[key] = count + 1, balance + int(value.split(":")[1].split(",")[0])
+        if key not in current or clock >= current[key][0] + wait:
+            current[key] = [clock, key, seq]
+            out.append(current[key])
+        current[key][3:] = [seq, *totals[key], f"t{seq}"]
+    return sorted((tuple(n[1:]) for n in out), key=lambda n: n[1])
+
+
+def test_notices_at_most_once_an_hour(spark, scratch):
+    """Made-up transactions every few minutes, some stamped late, in runs of any length."""
+    rng, at, rows = random.Random(2), dt.datetime(2026, 1, 1), []
+    for seq in range(1, 240):
+        at += dt.timedelta(minutes=rng.choice([0, 1, 5, 20, 60]))
+        _, key, value = _txn(seq, rng.choice(["A", "A", "A", "B", "C", None]), rng.randint(-9, 9))
+        rows.append((seq, 0, seq, at - dt.timedelta(minutes=rng.choice([0, 0, 0, 90])), key, value))
+    rows.append((240, 0, 240, at, "D", _txn(240, "D", 1)[2]))
+    for part in (rows[:100], rows[100:103], rows[103:]):
+        spark.createDataFrame(part, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/txns")
+        _run(jobs.balance_notices_stream(spark, f"{scratch}/txns", f"{scratch}/out", f"{scratch}/ck"))
+    sent, waiting = read_batches(spark, f"{scratch}/out").drop(BATCH_COLUMN), jobs.waiting_notices(spark, f"{scratch}/ck")
+    columns = ["key", "from_seq", "to_seq", "count", "balance", "time"]
+    assert "D" in {r.key for r in waiting.collect()} and sent.count() > 50
+    assert [tuple(r) for r in sent.unionByName(waiting).select(*columns).orderBy("from_seq").collect()] == notices_plainly(rows, dt.timedelta(hours=1))
+
+
+def test_totals_can_be_read_from_saved_state(spark, scratch):
+    def run(first, end):
+        for name, chunks in (("lines", LINES), ("votes", VOTES), ("txns", TXNS)):
+            _deliver(spark, scratch, name, chunks[first:end])
+        _run(jobs.word_count_stream(spark, f"{scratch}/lines", f"{scratch}/o1", f"{scratch}/c1"))
+        _run(jobs.preference_tally_stream(spark, f"{scratch}/votes", f"{scratch}/o2", f"{scratch}/c2"))
+        _run(jobs.account_balances_stream(spark, f"{scratch}/txns", f"{scratch}/o3", f"{scratch}/o4", f"{scratch}/c3"))
+        return {tuple(r) for r in jobs.saved_totals(spark, *[f"{scratch}/c{i}" for i in (1, 2, 3)]).select("job", "key", "count", "balance", "time").collect()}
+
+    assert ("favorite-color", "blue", 1, None, None) in run(0, 1)
+    assert run(1, 3) == {("word-count", w, n, None, None) for w, n in {"the": 3, "cat": 3, "dog": 1, "": 2, "end": 1}.items()} | {
+        ("favorite-color", c, n, None, None) for c, n in {"blue": 0, "green": 1, "red": 2}.items()} | {
+        ("bank-balance", "A", 2, 3, "t3"), ("bank-balance", "B", 2, 8, "null")}
