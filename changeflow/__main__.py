@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from .plans import accounts, balances, enrichment, incremental, profiles, skew, votes, words
+from .plans import accounts, balances, cohorts, enrichment, incremental, profiles, skew, votes, words
 from .session import build_session
 
 JOBS = {
@@ -26,6 +26,8 @@ JOBS = {
     "top_words": words.top_words,
     "distinct_words_approx": words.distinct_words_approx,
     "rising_words": words.rising_words,
+    "collocations": words.collocations,
+    "signup_cohorts": cohorts.signup_cohorts,
     "vote_history": votes.vote_history,
     "preference_trend": votes.preference_trend,
     "settle_transactions": accounts.settle_transactions,

@@ -227,3 +227,16 @@ SELECT key, count(*) AS changes, count(*) FILTER (WHERE deleted) AS deletions,
        min(seq) AS first_seq, max(seq) AS last_seq, NOT arg_max(deleted, seq) AS has_profile
 FROM p GROUP BY key
 """
+
+
+RESTATED_ENRICHMENT_SQL = r"""
+WITH b AS (SELECT DISTINCT seq, log_time, key, value FROM purchase_events WHERE key IS NOT NULL AND value IS NOT NULL),
+m AS (SELECT b.seq, b.key, b.value, arg_max({'v': p.value}, {'t': p.log_time, 's': p.seq}).v AS profile,
+             (arg_max({'v': p.value}, {'t': p.log_time, 's': p.seq}) FILTER (p.seq < b.seq)).v AS known
+      FROM b LEFT JOIN profile_changes p
+        ON p.key = b.key AND (p.log_time < b.log_time OR p.log_time = b.log_time AND p.seq < b.seq)
+      GROUP BY ALL)
+SELECT seq, key, profile, 'Purchase: ' || value || ', User: ' || coalesce(profile, 'null') AS value,
+       profile IS DISTINCT FROM known AS restated
+FROM m
+"""

@@ -7,14 +7,14 @@ a word (see `functions.text`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import utc_week
 from ..functions.text import lowercase, split_on_space, tokens
 from ..functions.wire import long_to_bytes
 from ..operators.ordered import SeqBuckets, global_position, running_sums
-from .common import log, materialize, spread
+from .common import log, materialize, spread, written_once
 
 LINES = "text_lines"
 
@@ -179,6 +179,41 @@ def rising_words(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
                          (F.col("count") / F.col("total") - F.col("previous") / F.col("total_before")).alias("rise"))
 
 
+#: A likelihood ratio above this has a chance below 0.1% if the two words are independent.
+SURE_PAIR = 10.83
+
+
+def neighbor_counts(lines: DataFrame) -> DataFrame:
+    """`first, second, count` for all pairs of neighboring words of a line, empty tokens removed."""
+    words = lines.where(F.col("value").isNotNull()).select(F.filter(tokens("value"), lambda w: w != "").alias("words"))
+    seconds = F.slice("words", F.lit(2), F.greatest(F.size("words") - 1, F.lit(0)))
+    pairs = F.transform(seconds, lambda w, i: F.struct(F.get("words", i).alias("first"), w.alias("second")))
+    return words.select(F.inline(pairs)).groupBy("first", "second").agg(F.count(F.lit(1)).alias("count"))
+
+
+def collocations(spark: SparkSession, tables: str, threshold: float = SURE_PAIR) -> DataFrame:
+    """Word pairs that stand side by side far more often than chance would have it, with their likelihood ratio.
+
+    The ratio compares, for the four cases of first and second word being the
+    pair's or not, how often they occur with how often independent words would.
+    Pairs that occur once are dropped before the joins, after they have counted in the totals.
+    """
+    with written_once(neighbor_counts(spread(log(spark, tables, LINES))), "neighbors") as pairs:
+        total = float(pairs.agg(F.sum("count")).first()[0] or 0)
+        as_first = pairs.groupBy("first").agg(F.sum("count").cast("double").alias("row"))
+        as_second = pairs.groupBy("second").agg(F.sum("count").cast("double").alias("col"))
+        n, both, row, col = F.lit(total), F.col("count").cast("double"), F.col("row"), F.col("col")
+
+        def part(seen: Column, row_total: Column, col_total: Column) -> Column:
+            return F.when(seen > 0, seen * F.ln(seen * n / (row_total * col_total))).otherwise(0.0)
+
+        ratio = 2 * (part(both, row, col) + part(row - both, row, n - col) + part(col - both, n - row, col)
+                     + part(n - row - col + both, n - row, n - col))
+        scored = (pairs.where("count >= 2").join(as_first, "first").join(as_second, "second")
+                  .where(both * n > row * col).select("first", "second", "count", ratio.alias("score")))
+        return materialize(scored.where(F.col("score") > threshold), "collocations")
+
+
 # Reference SQL (DuckDB dialect) over views named after the logs, used by the
 # tests as an independent statement of each result. DuckDB's `lower` maps
 # only single characters, so the dotted capital I and the word-final sigma
@@ -231,3 +266,13 @@ RISING_WORDS_SQL = (
     "FROM t JOIN w USING (week) JOIN w v ON v.week = t.week - 7 LEFT JOIN t b ON b.week = t.week - 7 AND b.word = t.word) "
     "SELECT week, CAST(row_number() OVER (PARTITION BY week ORDER BY count * before - previous * total DESC, word) AS INTEGER) AS rank, "
     "word, count, previous, count / total - previous / before AS rise FROM r WHERE count * before > previous * total QUALIFY rank <= 20")
+
+COLLOCATIONS_SQL = (
+    "WITH p AS (SELECT first, second, count(*) AS o FROM (SELECT token AS first, lead(token) OVER (PARTITION BY seq ORDER BY pos) AS second "
+    "FROM (" + LINE_TOKENS_SQL + ") WHERE token <> '') WHERE second IS NOT NULL GROUP BY ALL), "
+    "t AS (SELECT *, CAST(sum(o) OVER () AS DOUBLE) AS n, CAST(sum(o) OVER (PARTITION BY first) AS DOUBLE) AS r, "
+    "CAST(sum(o) OVER (PARTITION BY second) AS DOUBLE) AS c FROM p), "
+    "cells AS (SELECT *, unnest([o, r - o, c - o, n - r - c + o]) AS seen, "
+    "unnest([r * c, r * (n - c), (n - r) * c, (n - r) * (n - c)]) / n AS expected FROM t) "
+    "SELECT first, second, o AS count, 2 * sum(CASE WHEN seen > 0 THEN seen * ln(seen / expected) ELSE 0 END) AS score "
+    "FROM cells WHERE o >= 2 AND o > r * c / n GROUP BY first, second, o HAVING score > 10.83")

@@ -27,6 +27,7 @@ from ..operators.aggregates import merge_count_sum_last
 from ..operators.joins import asof_join, render
 from ..operators.ordered import SeqBuckets, newest_before, running_sums
 from ..operators.tables import current_table
+from ..operators.valid_time import time_buckets, valid_values
 from ..plans import balances as balance_plans
 from ..plans import votes as vote_plans
 from ..plans.accounts import notices, unusual, with_history
@@ -406,6 +407,16 @@ def current_profiles_stream(spark: SparkSession, source: str | DataFrame, output
 _VERSIONS = "seq bigint, key string, value string"
 
 
+def _both_logs(spark: SparkSession, profiles_source: str | DataFrame, purchases_source: str | DataFrame, max_files_per_trigger: int | None) -> DataFrame:
+    """Profile changes and purchases as one stream.
+
+    Both logs number their partitions from 0; those of purchases are counted down from -1 to tell them apart.
+    """
+    profiles = _records(spark, profiles_source, max_files_per_trigger).where(F.col("key").isNotNull())
+    purchases = _records(spark, purchases_source, max_files_per_trigger).withColumn("log_partition", -1 - F.col("log_partition"))
+    return profiles.unionByName(purchases)
+
+
 def purchase_enrichment_stream(spark: SparkSession, profiles_source: str | DataFrame, purchases_source: str | DataFrame,
                                left_output: str, inner_output: str, checkpoint: str,
                                max_files_per_trigger: int | None = None, available_now: bool = True,
@@ -426,11 +437,46 @@ def purchase_enrichment_stream(spark: SparkSession, profiles_source: str | DataF
         enriched = enriched.select("seq", "key", "value", "profile")
         return {"left": enriched, "inner": enriched.where(F.col("profile").isNotNull())}
 
-    # Both logs number their partitions from 0; those of purchases are counted down from -1 to tell them apart.
-    profiles = _records(spark, profiles_source, max_files_per_trigger).where(F.col("key").isNotNull())
-    purchases = _records(spark, purchases_source, max_files_per_trigger).withColumn("log_partition", -1 - F.col("log_partition"))
     sink = _with_carried(step, {"left": left_output, "inner": inner_output}, checkpoint, on_batch_written)
-    return _per_batch(profiles.unionByName(purchases), sink, checkpoint, "append", available_now, processing_time, state_partitions)
+    return _per_batch(_both_logs(spark, profiles_source, purchases_source, max_files_per_trigger), sink, checkpoint, "append",
+                      available_now, processing_time, state_partitions)
+
+
+_TIMED = "seq bigint, log_time timestamp, key string, value string"
+
+
+def restated_enrichment_stream(spark: SparkSession, profiles_source: str | DataFrame, purchases_source: str | DataFrame,
+                               output: str, checkpoint: str,
+                               max_files_per_trigger: int | None = None, available_now: bool = True,
+                               processing_time: str = "1 minute", state_partitions: int | None = None,
+                               on_batch_written: BatchHook | None = None) -> StreamingQuery:
+    """Purchases with the profile valid at their own time, corrected when a profile change arrives late.
+
+    Every purchase is written with its batch. A late change writes again, under
+    the same `seq`, the purchases of its user that come after it in time. Read the
+    log with `sources.sinks.latest_by_batch(output, ["seq"])`. `restated` tells
+    whether the profile differs from the one known when the purchase arrived.
+    """
+    def step(records: DataFrame, carried: Carried) -> dict[str, DataFrame]:
+        columns = ["seq", "log_time", "key", "value"]
+        changes = records.where(F.col("log_partition") >= 0).select(*columns)
+        buys = records.where((F.col("log_partition") < 0) & F.col("key").isNotNull() & F.col("value").isNotNull()).select(*columns)
+        versions = carried.rows("versions", _TIMED).unionByName(changes)
+        # No purchase before the earliest change is concerned, so the scan passes over files that hold only such.
+        earliest = changes.agg(F.min(F.unix_micros("log_time"))).first()[0]
+        written = carried.rows("purchases", _TIMED).where(F.col("log_time") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
+        since = changes.groupBy("key").agg(F.min(F.struct("log_time", "seq")).alias("since"))
+        concerned = written.join(since, "key").where(F.struct("log_time", "seq") > F.col("since")).select(*columns)
+        carried.append("versions", changes)
+        carried.append("purchases", buys)
+        due = buys.unionByName(concerned)
+        versions = versions.join(due.select("key"), "key", "left_semi")
+        found = valid_values(due, versions, time_buckets(due, versions))
+        return {"enriched": found.select("seq", "key", F.col("valid").alias("profile"), render(F.col("value"), F.col("valid")).alias("value"), "restated")}
+
+    sink = _with_carried(step, {"enriched": output}, checkpoint, on_batch_written)
+    return _per_batch(_both_logs(spark, profiles_source, purchases_source, max_files_per_trigger), sink, checkpoint, "append",
+                      available_now, processing_time, state_partitions)
 
 
 def enrichment_refreshed_lookup(spark: SparkSession, profiles_path: str, purchases_source: str | DataFrame,
