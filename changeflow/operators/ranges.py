@@ -1,7 +1,8 @@
 """Which records of a log were applied, kept as ranges of offsets for each partition.
 
-A log without gaps needs one range for each partition, however long it is.
-A record that comes late fills a gap, and one that is sent again falls into a range.
+A log without gaps needs few ranges, however long it is. In a log whose offsets have
+gaps, such as a compacted one, each record may be a range of its own, so the work
+here grows with the ranges and never with pairs of ranges and records.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 RANGES = "log_partition int, first bigint, last bigint"
 #: Offsets that are handled together, so that a partition is spread over tasks.
-PAGE = 1 << 20
+PAGE = 1 << 16
 
 
 def _touching_joined(ranges: DataFrame, keys: list[str]) -> DataFrame:
@@ -23,21 +24,34 @@ def _touching_joined(ranges: DataFrame, keys: list[str]) -> DataFrame:
             .groupBy(*keys, "_group").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("_group"))
 
 
-def with_applied(ranges: DataFrame, records: DataFrame, page: int = PAGE) -> DataFrame:
-    """The ranges (log_partition, first, last) after applying `records` (log_partition, log_offset)."""
+def as_ranges(records: DataFrame, page: int = PAGE) -> DataFrame:
+    """The offsets of `records` as ranges (log_partition, first, last), none of them longer than a page."""
     single = records.select("log_partition", F.col("log_offset").alias("first"), F.col("log_offset").alias("last"),
                             F.floor(F.col("log_offset") / page).alias("_page"))
-    within = _touching_joined(single, ["log_partition", "_page"]).drop("_page")
-    return _touching_joined(ranges.unionByName(within), ["log_partition"])
+    return _touching_joined(single, ["log_partition", "_page"]).drop("_page")
+
+
+def with_applied(ranges: DataFrame, records: DataFrame, page: int = PAGE) -> DataFrame:
+    """The ranges (log_partition, first, last) after applying `records` (log_partition, log_offset)."""
+    return _touching_joined(ranges.unionByName(as_ranges(records, page)), ["log_partition"])
 
 
 def not_applied(records: DataFrame, ranges: DataFrame, page: int = PAGE) -> DataFrame:
-    """The records whose offset lies in none of the ranges; rows that repeat a record stay."""
+    """The records whose offset lies in none of the ranges, which may overlap; rows that repeat a record stay.
+
+    A first small job looks for ranges near the records. There are none where records arrive in order.
+    """
     span = records.groupBy("log_partition").agg(F.min("log_offset").alias("_low"), F.max("log_offset").alias("_high"))
-    near = (ranges.join(span, "log_partition").where("last >= _low and first <= _high")
+    near = (ranges.join(F.broadcast(span), "log_partition").where("last >= _low and first <= _high")
             .select("log_partition", F.greatest("first", "_low").alias("first"), F.least("last", "_high").alias("last")))
-    pages = near.withColumn("_page", F.explode(F.sequence(F.floor(F.col("first") / page), F.floor(F.col("last") / page)))).alias("r")
-    paged = records.withColumn("_page", F.floor(F.col("log_offset") / page)).alias("l")
-    inside = ((F.col("l.log_partition") == F.col("r.log_partition")) & (F.col("l._page") == F.col("r._page"))
-              & F.col("l.log_offset").between(F.col("r.first"), F.col("r.last")))
-    return paged.join(pages, inside, "left_anti").drop("_page")
+    if not near.limit(1).count():
+        return records
+    pages = near.withColumn("_page", F.explode(F.sequence(F.floor(F.col("first") / page), F.floor(F.col("last") / page))))
+    offsets = records.select("log_partition", F.col("log_offset").alias("first"), F.lit(None).cast("bigint").alias("last"),
+                             F.floor(F.col("log_offset") / page).alias("_page"))
+    # In the order of offsets, a record is inside a range if one that began at or before it reaches it.
+    upto = Window.partitionBy("log_partition", "_page").orderBy("first", F.col("last").desc_nulls_last())
+    reached = F.max("last").over(upto.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    inside = (pages.unionByName(offsets).withColumn("_reached", reached).where("last is null and _reached >= first")
+              .select("log_partition", F.col("first").alias("log_offset")))
+    return records.join(inside, ["log_partition", "log_offset"], "left_anti").select(*records.columns)

@@ -12,16 +12,18 @@ tables as before and writes the same rows again in place.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.ranges import RANGES, not_applied, with_applied
+from ..operators.ranges import RANGES, as_ranges, not_applied
+from ..plans.common import written_once
 from ..sources.sinks import BATCH_COLUMN, compact_batches, latest_by_batch, read_batches, write_batch
 
 #: After so many batches the saved changes are put together, so that a batch doesn't read ever more of them.
-COMPACT_EVERY = 50
+COMPACT_EVERY = 8
 #: The batch number of a backlog that a job works off before its stream starts with batch 0.
 BACKLOG = -1
 
@@ -31,6 +33,19 @@ class Carried:
 
     def __init__(self, spark: SparkSession, checkpoint: str, batch_id: int):
         self.spark, self.folder, self.batch_id = spark, f"{checkpoint.rstrip('/')}/carried", batch_id
+        self._held = ExitStack()
+
+    def cached(self, rows: DataFrame) -> DataFrame:
+        """Rows of the batch alone that are needed several times, worked out once and kept until `release`."""
+        self._held.callback(rows.persist().unpersist)
+        return rows
+
+    def once(self, rows: DataFrame) -> DataFrame:
+        """As `cached`, for rows that come from carried tables: Spark would work out cached ones again when their table is saved."""
+        return self._held.enter_context(written_once(rows, "carried"))
+
+    def release(self) -> None:
+        self._held.close()
 
     def _saved(self, read: Callable[[], DataFrame], schema: str) -> DataFrame:
         """What `read` gives, or no rows where no batch came before this one."""
@@ -45,12 +60,13 @@ class Carried:
         """The newest row of each key."""
         return self._saved(lambda: latest_by_batch(self.spark, f"{self.folder}/{name}", keys, schema, before=self.batch_id), schema)
 
-    def save(self, name: str, keys: list[str], changed: DataFrame, schema: str) -> None:
-        """Keep the rows of the keys that this batch changed."""
+    def save(self, name: str, keys: list[str], changed: DataFrame, schema: str) -> DataFrame:
+        """Keep the rows of the keys that this batch changed; returns them as saved."""
         path = f"{self.folder}/{name}"
         if self.batch_id and self.batch_id % COMPACT_EVERY == 0:
             compact_batches(self.spark, path, keys, schema, upto=self.batch_id - 1)
         write_batch(changed, path, self.batch_id)
+        return read_batches(self.spark, path, schema).where(F.col(BATCH_COLUMN) == self.batch_id).drop(BATCH_COLUMN)
 
     def _appended(self, name: str, schema: str, batches: str) -> DataFrame:
         return self._saved(lambda: read_batches(self.spark, f"{self.folder}/{name}", schema).where(f"{BATCH_COLUMN} {batches}").drop(BATCH_COLUMN), schema)
@@ -67,9 +83,15 @@ class Carried:
         write_batch(rows, f"{self.folder}/{name}", self.batch_id)
 
     def new_records(self, batch: DataFrame) -> DataFrame:
-        """The records of a batch that no earlier batch applied, each once; saves that they now are."""
-        applied = self.last_rows("applied", RANGES)
-        self.append("applied", with_applied(applied, batch))
+        """The records of a batch that no earlier batch applied, each once; saves that they now are.
+
+        Each batch adds the ranges of its own records, and reads only those that its offsets may lie in.
+        """
+        first, last = batch.agg(F.min("log_offset"), F.max("log_offset")).first()
+        if first is None:
+            return batch
+        applied = self.rows("applied", RANGES).where((F.col("last") >= first) & (F.col("first") <= last))
+        self.append("applied", as_ranges(batch))
         return not_applied(batch.dropDuplicates(["log_partition", "log_offset"]), applied)
 
 

@@ -114,10 +114,13 @@ def _with_carried(step: Callable[[DataFrame, Carried], dict[str, DataFrame]], ou
     Giving the same one again writes the same rows in place.
     """
     def write(records: DataFrame, carried: Carried) -> None:
-        for name, rows in step(records, carried).items():
-            write_batch(rows, outputs[name], carried.batch_id)
-            if hook:
-                hook(carried.batch_id, name)
+        try:
+            for name, rows in step(records, carried).items():
+                write_batch(rows, outputs[name], carried.batch_id)
+                if hook:
+                    hook(carried.batch_id, name)
+        finally:
+            carried.release()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -165,7 +168,7 @@ def word_count_changelog_stream(spark: SparkSession, source: str | DataFrame, ou
     schema = "word string, count bigint"
 
     def step(lines: DataFrame, carried: Carried) -> dict[str, DataFrame]:
-        words, counts = _lines_tokens(lines), carried.table("counts", ["word"], schema)
+        words, counts = carried.cached(_lines_tokens(lines)), carried.table("counts", ["word"], schema)
         new = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
         carried.save("counts", ["word"], _added(counts, new, ["word"]), schema)
         return {"changes": running_sums(words, ["word"], ["seq", "pos"], {"count": F.lit(1)}, SeqBuckets.of(lines).column("seq"), counts)}
@@ -200,13 +203,13 @@ def _tally_step(records: DataFrame, carried: Carried, every_change: bool) -> Dat
     bucket = SeqBuckets.of(records).column("seq")
     choices, tally = carried.table("choices", ["user"], _CHOICES), carried.table(TALLY_STATE, ["color"], _TALLY)
     votes = newest_before(_valid_votes(records), ["user"], F.struct("seq", "color"), ["seq"], "newest", bucket, choices)
-    votes = votes.where(F.col("newest").isNull() | (F.col("newest.seq") < F.col("seq")))
+    votes = carried.once(votes.where(F.col("newest").isNull() | (F.col("newest.seq") < F.col("seq"))))
     carried.save("choices", ["user"], votes.groupBy("user").agg(F.max(F.struct("seq", "color")).alias("newest")), _CHOICES)
     steps = F.array(F.struct(F.lit(0).alias("step"), F.col("newest.color").alias("color"), F.lit(-1).alias("delta")),
                     F.struct(F.lit(1).alias("step"), F.col("color").alias("color"), F.lit(1).alias("delta")))
     changes = votes.select("seq", F.inline(steps)).where(F.col("color").isNotNull())
     changed = _added(tally, changes.groupBy("color").agg(F.sum("delta").alias("count")), ["color"])
-    carried.save(TALLY_STATE, ["color"], changed, _TALLY)
+    changed = carried.save(TALLY_STATE, ["color"], changed, _TALLY)
     if not every_change:
         return changed
     return running_sums(changes, ["color"], ["seq", "step"], {"count": F.col("delta")}, bucket, tally).select("seq", "step", "color", "count")
@@ -249,12 +252,15 @@ def _balances_after(txns: DataFrame, accounts: DataFrame, bucket: Column) -> Dat
     return run.withColumn("time", time).drop("newest")
 
 
+def _accounts_of(txns: DataFrame, carried: Carried) -> DataFrame:
+    """The carried balances of the accounts in `txns`."""
+    return carried.table(BALANCE_STATE, ["key"], _BALANCES).join(txns.select("key"), "key", "left_semi")
+
+
 def _save_balances(carried: Carried, accounts: DataFrame, txns: DataFrame) -> DataFrame:
-    """Carry on the balances of the accounts in `txns`; returns these."""
+    """Carry on the balances of the accounts in `txns`, `accounts` holding those they had before; returns these."""
     new = balance_plans.balances(txns)
-    changed = merge_count_sum_last(accounts.join(new.select("key"), "key", "left_semi"), new, "key", "time")
-    carried.save(BALANCE_STATE, ["key"], changed, _BALANCES)
-    return changed
+    return carried.save(BALANCE_STATE, ["key"], merge_count_sum_last(accounts, new, "key", "time"), _BALANCES)
 
 
 def account_balances_stream(spark: SparkSession, source: str | DataFrame, output: str, rejects: str, checkpoint: str,
@@ -268,8 +274,9 @@ def account_balances_stream(spark: SparkSession, source: str | DataFrame, output
     doesn't replace a later one. The current table is `sources.sinks.latest_by_batch(output, ["key"])`.
     """
     def step(records: DataFrame, carried: Carried) -> dict[str, DataFrame]:
-        parsed, accounts = _typed_txns(records), carried.table(BALANCE_STATE, ["key"], _BALANCES)
-        changed = _save_balances(carried, accounts, balance_plans.good(parsed))
+        parsed = carried.cached(_typed_txns(records))
+        good = balance_plans.good(parsed)
+        changed = _save_balances(carried, _accounts_of(good, carried), good)
         return {"balances": changed.drop("last_seq"), "rejects": balance_plans.bad(parsed)}
 
     sink = _with_carried(step, {"balances": output, "rejects": rejects}, checkpoint, on_batch_written, backlog)
@@ -285,7 +292,8 @@ def account_balance_changelog_stream(spark: SparkSession, source: str | DataFram
     The time is that of the record with the largest seq so far.
     """
     def step(records: DataFrame, carried: Carried) -> dict[str, DataFrame]:
-        good, accounts = balance_plans.good(_typed_txns(records)), carried.table(BALANCE_STATE, ["key"], _BALANCES)
+        good = balance_plans.good(carried.cached(_typed_txns(records)))
+        accounts = carried.once(_accounts_of(good, carried))
         _save_balances(carried, accounts, good)
         after = _balances_after(good, accounts, SeqBuckets.of(records).column("seq"))
         return {"changes": after.select("seq", "key", "count", "balance", "time")}
@@ -300,7 +308,7 @@ def txn_ingest_stream(spark: SparkSession, source: str | DataFrame, output: str,
                       on_batch_written: BatchHook | None = None) -> StreamingQuery:
     """Typed transactions and rejects, each record written once to exactly one of them."""
     def step(records: DataFrame, carried: Carried) -> dict[str, DataFrame]:
-        parsed = _typed_txns(records)
+        parsed = carried.cached(_typed_txns(records))
         return {"typed": balance_plans.good(parsed), "rejects": balance_plans.bad(parsed)}
 
     sink = _with_carried(step, {"typed": output, "rejects": rejects}, checkpoint, on_batch_written)
@@ -320,7 +328,8 @@ def unusual_transactions_stream(spark: SparkSession, source: str | DataFrame, ou
     on by the stream. Unusual records of the backlog are written too.
     """
     def step(records: DataFrame, carried: Carried) -> dict[str, DataFrame]:
-        txns, history = balance_plans.good(_typed_txns(records)), carried.table("history", ["key"], _HISTORY)
+        txns = balance_plans.good(carried.cached(_typed_txns(records)))
+        history = carried.once(carried.table("history", ["key"], _HISTORY).join(txns.select("key"), "key", "left_semi"))
         new = with_history(txns).groupBy("key").agg(*[F.sum(c).alias(c) for c in ("count", "total", "squares")])
         carried.save("history", ["key"], _added(history, new, ["key"]), _HISTORY)
         return {"unusual": unusual(txns, SeqBuckets.of(records).column("seq"), history)}
@@ -349,19 +358,21 @@ def balance_notices_stream(spark: SparkSession, source: str | DataFrame, output:
     def step(records: DataFrame, carried: Carried) -> dict[str, DataFrame]:
         bucket = SeqBuckets.of(records).column("seq")
         before = carried.last_rows("clock", "clock bigint").agg(F.max("clock")).first()[0]
-        times = records.select("seq", "key", "value", F.unix_micros("log_time").alias("clock"))
+        times = txn_json.with_txn_fields(records.select("seq", "key", "value", F.unix_micros("log_time").alias("clock")))
+        times = carried.cached(times.select("seq", "key", "reason", "amount", "time", "clock"))
         times = newest_before(times, [], F.struct("clock"), ["seq"], "earlier", bucket)
         times = times.withColumn("clock", F.greatest("clock", "earlier.clock", F.lit(before).cast("bigint"))).drop("earlier")
+        times = carried.cached(times)
         now = times.agg(F.greatest(F.max("clock"), F.lit(before).cast("bigint"))).first()[0]
         carried.append("clock", spark.createDataFrame([(now,)], "clock bigint"))
 
-        txns = txn_json.with_txn_fields(times).where(F.col("reason").isNull()).select("seq", "key", "amount", "time", "clock")
-        accounts, waiting = carried.table(BALANCE_STATE, ["key"], _BALANCES), carried.last_rows("waiting", _NOTICES)
+        txns = times.where(F.col("reason").isNull()).select("seq", "key", "amount", "time", "clock")
+        accounts, waiting = carried.once(_accounts_of(txns, carried)), carried.last_rows("waiting", _NOTICES)
         _save_balances(carried, accounts, txns)
         after = _balances_after(txns, accounts, bucket)
         totals = after.select(F.col("seq").alias("to_seq"), "count", "balance", "time").unionByName(waiting.select("to_seq", "count", "balance", "time"))
         opened = txns.select("key", F.col("seq").alias("from_seq"), F.col("seq").alias("to_seq"), F.col("clock").alias("opened"))
-        all_notices = notices(opened.unionByName(waiting.select(*opened.columns)), wait).join(totals, "to_seq")
+        all_notices = carried.once(notices(opened.unionByName(waiting.select(*opened.columns)), wait).join(totals, "to_seq"))
         over = F.col("opened") + wait <= now
         carried.append("waiting", all_notices.where(~over))
         return {"notices": all_notices.where(over).drop("opened")}
@@ -469,8 +480,8 @@ def restated_enrichment_stream(spark: SparkSession, profiles_source: str | DataF
         concerned = written.join(since, "key").where(F.struct("log_time", "seq") > F.col("since")).select(*columns)
         carried.append("versions", changes)
         carried.append("purchases", buys)
-        due = buys.unionByName(concerned)
-        versions = versions.join(due.select("key"), "key", "left_semi")
+        due = carried.once(buys.unionByName(concerned))
+        versions = carried.once(versions.join(due.select("key"), "key", "left_semi"))
         found = valid_values(due, versions, time_buckets(due, versions))
         return {"enriched": found.select("seq", "key", F.col("valid").alias("profile"), render(F.col("value"), F.col("valid")).alias("value"), "restated")}
 

@@ -13,7 +13,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from changeflow.operators.ranges import RANGES, not_applied, with_applied
+from changeflow.operators.ranges import RANGES, as_ranges, not_applied, with_applied
 from changeflow.plans import accounts, balances, votes, words
 from changeflow.sources.logs import LOG_SCHEMA
 from changeflow.sources.sinks import BATCH_COLUMN, compact_batches, latest_by_batch, read_batches, write_batch
@@ -372,3 +372,24 @@ def test_totals_can_be_read_from_saved_state(spark, scratch):
     assert run(1, 3) == {("word-count", w, n, None, None) for w, n in {"the": 3, "cat": 3, "dog": 1, "": 2, "end": 1}.items()} | {
         ("favorite-color", c, n, None, None) for c, n in {"blue": 0, "green": 1, "red": 2}.items()} | {
         ("bank-balance", "A", 2, 3, "t3"), ("bank-balance", "B", 2, 8, "null")}
+
+
+def test_applied_offsets_with_gaps_cost_no_pairs(spark):
+    """Each record of a log with gaps is a range of its own; looking all of them up again must stay linear."""
+    rows = 400_000
+    records = spark.range(rows).select(F.lit(0).alias("log_partition"), (F.col("id") * 2).alias("log_offset"))
+    ranges = as_ranges(records)
+    assert ranges.count() == rows
+    later = records.unionByName(records.select("log_partition", F.col("log_offset") + 1))
+    plan = not_applied(later, ranges)
+    assert plan.count() == rows and plan.where("log_offset % 2 = 0").isEmpty()
+    conditions = plan._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in conditions.splitlines() if "Join" in line and "log_offset" in line and ("<=" in line or ">=" in line)]
+
+
+def test_a_batch_saves_only_its_own_offsets(spark, scratch):
+    """Saved progress grows with the log, not with the log times its batches."""
+    for k in range(4):
+        write_log(spark, scratch, "txns", [_txn(100 * k + 2 * n, "A", 1) for n in range(20)], mode="append", as_file=False)
+        _run(jobs.txn_ingest_stream(spark, f"{scratch}/txns", f"{scratch}/out", f"{scratch}/rej", f"{scratch}/ck"))
+    assert read_batches(spark, f"{scratch}/ck/carried/applied", RANGES).count() == 80
