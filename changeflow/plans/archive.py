@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ARCHIVE_DDL = "topic string, partition int, offset bigint, timestamp timestamp, key string, value string, run int"
+#: Rows of whole records that one task sorts out and writes.
+TASK_ROWS = 250_000
 POSITIONS_DDL = "topic string, partition int, offset bigint, run int"
 
 
@@ -34,7 +36,8 @@ def archive_new_records(spark: SparkSession, records: DataFrame, target: str) ->
     new = (records.join(reached, ["topic", "partition"], "left").where(F.col("reached").isNull() | (F.col("offset") > F.col("reached")))
            .select("topic", "partition", "offset", "timestamp", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")))
     folder = f"{target}/records/run={run}"
-    new.distinct().write.mode("overwrite").parquet(folder)
+    tasks = max(spark.sparkContext.defaultParallelism, -(-new.count() // TASK_ROWS))
+    new.repartition(tasks, "topic", "partition", "offset").distinct().write.mode("overwrite").parquet(folder)
     (spark.read.parquet(folder).groupBy("topic", "partition").agg(F.max("offset").alias("offset"))
      .write.mode("overwrite").parquet(f"{target}/positions/run={run}"))
     return run
