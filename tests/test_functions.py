@@ -143,3 +143,10 @@ def test_long_bytes_round_trip(spark, n):
     row = df.select("b", bytes_to_long("b").alias("back")).first()
     assert bytes(row.b) == n.to_bytes(8, "big", signed=True)
     assert row.back == n
+
+
+def test_a_transaction_is_parsed_once(spark):
+    """Parsing costs the most of all steps, so the plan may hold it in one place only."""
+    rows = spark.createDataFrame([("A", '{"amount":1,"time":"t"}')], "key string, value string")
+    plan = txn_json.with_txn_fields(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parsejson") + plan.lower().count("parse_json") == 1
