@@ -31,6 +31,16 @@ def as_ranges(records: DataFrame, page: int = PAGE) -> DataFrame:
     return _touching_joined(single, ["log_partition", "_page"]).drop("_page")
 
 
+def each_once(records: DataFrame, page: int = PAGE) -> DataFrame:
+    """The records without those that repeat a partition and offset.
+
+    Rows are sorted once after one shuffle; an aggregate over whole records would sort them before it too.
+    """
+    paged = records.withColumn("_page", F.floor(F.col("log_offset") / page))
+    before = F.lag("log_offset").over(Window.partitionBy("log_partition", "_page").orderBy("log_offset"))
+    return paged.withColumn("_before", before).where("_before is null or _before < log_offset").select(*records.columns)
+
+
 def with_applied(ranges: DataFrame, records: DataFrame, page: int = PAGE) -> DataFrame:
     """The ranges (log_partition, first, last) after applying `records` (log_partition, log_offset)."""
     return _touching_joined(ranges.unionByName(as_ranges(records, page)), ["log_partition"])

@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.ranges import RANGES, as_ranges, not_applied
+from ..operators.ranges import RANGES, as_ranges, each_once, not_applied
 from ..plans.common import written_once
 from ..sources.sinks import BATCH_COLUMN, compact_batches, latest_by_batch, read_batches, write_batch
 
@@ -36,8 +36,12 @@ class Carried:
         self._held = ExitStack()
 
     def cached(self, rows: DataFrame) -> DataFrame:
-        """Rows of the batch alone that are needed several times, worked out once and kept until `release`."""
+        """Rows of the batch alone that are needed several times, worked out once and kept until `release`.
+
+        They are worked out here: stages that need them at the same time would each do it, on their own executors.
+        """
         self._held.callback(rows.persist().unpersist)
+        rows.count()
         return rows
 
     def once(self, rows: DataFrame) -> DataFrame:
@@ -86,13 +90,16 @@ class Carried:
         """The records of a batch that no earlier batch applied, each once; saves that they now are.
 
         Each batch adds the ranges of its own records, and reads only those that its offsets may lie in.
+        The records are kept until `release`.
         """
-        first, last = batch.agg(F.min("log_offset"), F.max("log_offset")).first()
+        records = self.cached(each_once(batch))
+        first, last = records.agg(F.min("log_offset"), F.max("log_offset")).first()
         if first is None:
-            return batch
+            return records
         applied = self.rows("applied", RANGES).where((F.col("last") >= first) & (F.col("first") <= last))
-        self.append("applied", as_ranges(batch))
-        return not_applied(batch.dropDuplicates(["log_partition", "log_offset"]), applied)
+        self.append("applied", as_ranges(records))
+        new = not_applied(records, applied)
+        return records if new is records else self.cached(new)
 
 
 def saved_state(spark: SparkSession, checkpoint: str) -> Carried:

@@ -31,7 +31,6 @@ from ..operators.valid_time import time_buckets, valid_values
 from ..plans import balances as balance_plans
 from ..plans import votes as vote_plans
 from ..plans.accounts import notices, unusual, with_history
-from ..plans.common import written_once
 from ..sources.logs import read_log, read_log_stream
 from ..sources.sinks import write_batch
 from .carried import BACKLOG, Carried, saved_state
@@ -113,30 +112,19 @@ def _with_carried(step: Callable[[DataFrame, Carried], dict[str, DataFrame]], ou
     `step`; the stream then goes on from its totals and need not read it. Give it when a job is first started.
     Giving the same one again writes the same rows in place.
     """
-    def write(records: DataFrame, carried: Carried) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        carried = Carried(batch.sparkSession, checkpoint, batch_id)
         try:
-            for name, rows in step(records, carried).items():
-                write_batch(rows, outputs[name], carried.batch_id)
+            for name, rows in step(carried.new_records(batch), carried).items():
+                write_batch(rows, outputs[name], batch_id)
                 if hook:
-                    hook(carried.batch_id, name)
+                    hook(batch_id, name)
         finally:
             carried.release()
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        carried = Carried(batch.sparkSession, checkpoint, batch_id)
-        records = carried.new_records(batch).persist()
-        try:
-            write(records, carried)
-        finally:
-            records.unpersist()
-            batch.unpersist()
-
     if backlog is not None:
-        carried = Carried(backlog.sparkSession, checkpoint, BACKLOG)
-        with written_once(carried.new_records(backlog), "backlog") as records:
-            write(records, carried)
-    return sink
+        write(backlog, BACKLOG)
+    return write
 
 
 def _lines_tokens(lines: DataFrame) -> DataFrame:
@@ -252,14 +240,13 @@ def _balances_after(txns: DataFrame, accounts: DataFrame, bucket: Column) -> Dat
     return run.withColumn("time", time).drop("newest")
 
 
-def _accounts_of(txns: DataFrame, carried: Carried) -> DataFrame:
-    """The carried balances of the accounts in `txns`."""
-    return carried.table(BALANCE_STATE, ["key"], _BALANCES).join(txns.select("key"), "key", "left_semi")
+def _accounts_of(new: DataFrame, carried: Carried) -> DataFrame:
+    """The carried balances of the accounts in `new`, which has one row for each."""
+    return carried.table(BALANCE_STATE, ["key"], _BALANCES).join(new.select("key"), "key", "left_semi")
 
 
-def _save_balances(carried: Carried, accounts: DataFrame, txns: DataFrame) -> DataFrame:
-    """Carry on the balances of the accounts in `txns`, `accounts` holding those they had before; returns these."""
-    new = balance_plans.balances(txns)
+def _save_balances(carried: Carried, accounts: DataFrame, new: DataFrame) -> DataFrame:
+    """Add a batch's own balances `new` to those that its accounts had before; returns the sums as carried on."""
     return carried.save(BALANCE_STATE, ["key"], merge_count_sum_last(accounts, new, "key", "time"), _BALANCES)
 
 
@@ -275,8 +262,8 @@ def account_balances_stream(spark: SparkSession, source: str | DataFrame, output
     """
     def step(records: DataFrame, carried: Carried) -> dict[str, DataFrame]:
         parsed = carried.cached(_typed_txns(records))
-        good = balance_plans.good(parsed)
-        changed = _save_balances(carried, _accounts_of(good, carried), good)
+        new = carried.cached(balance_plans.balances(balance_plans.good(parsed)))
+        changed = _save_balances(carried, _accounts_of(new, carried), new)
         return {"balances": changed.drop("last_seq"), "rejects": balance_plans.bad(parsed)}
 
     sink = _with_carried(step, {"balances": output, "rejects": rejects}, checkpoint, on_batch_written, backlog)
@@ -293,8 +280,9 @@ def account_balance_changelog_stream(spark: SparkSession, source: str | DataFram
     """
     def step(records: DataFrame, carried: Carried) -> dict[str, DataFrame]:
         good = balance_plans.good(carried.cached(_typed_txns(records)))
-        accounts = carried.once(_accounts_of(good, carried))
-        _save_balances(carried, accounts, good)
+        new = carried.cached(balance_plans.balances(good))
+        accounts = carried.once(_accounts_of(new, carried))
+        _save_balances(carried, accounts, new)
         after = _balances_after(good, accounts, SeqBuckets.of(records).column("seq"))
         return {"changes": after.select("seq", "key", "count", "balance", "time")}
 
@@ -367,8 +355,9 @@ def balance_notices_stream(spark: SparkSession, source: str | DataFrame, output:
         carried.append("clock", spark.createDataFrame([(now,)], "clock bigint"))
 
         txns = times.where(F.col("reason").isNull()).select("seq", "key", "amount", "time", "clock")
-        accounts, waiting = carried.once(_accounts_of(txns, carried)), carried.last_rows("waiting", _NOTICES)
-        _save_balances(carried, accounts, txns)
+        new = carried.cached(balance_plans.balances(txns))
+        accounts, waiting = carried.once(_accounts_of(new, carried)), carried.last_rows("waiting", _NOTICES)
+        _save_balances(carried, accounts, new)
         after = _balances_after(txns, accounts, bucket)
         totals = after.select(F.col("seq").alias("to_seq"), "count", "balance", "time").unionByName(waiting.select("to_seq", "count", "balance", "time"))
         opened = txns.select("key", F.col("seq").alias("from_seq"), F.col("seq").alias("to_seq"), F.col("clock").alias("opened"))

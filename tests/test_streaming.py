@@ -13,7 +13,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from changeflow.operators.ranges import RANGES, as_ranges, not_applied, with_applied
+from changeflow.operators.ranges import RANGES, as_ranges, each_once, not_applied, with_applied
 from changeflow.plans import accounts, balances, votes, words
 from changeflow.sources.logs import LOG_SCHEMA
 from changeflow.sources.sinks import BATCH_COLUMN, compact_batches, latest_by_batch, read_batches, write_batch
@@ -393,3 +393,21 @@ def test_a_batch_saves_only_its_own_offsets(spark, scratch):
         write_log(spark, scratch, "txns", [_txn(100 * k + 2 * n, "A", 1) for n in range(20)], mode="append", as_file=False)
         _run(jobs.txn_ingest_stream(spark, f"{scratch}/txns", f"{scratch}/out", f"{scratch}/rej", f"{scratch}/ck"))
     assert read_batches(spark, f"{scratch}/ck/carried/applied", RANGES).count() == 80
+
+
+def test_repeated_records_are_dropped_with_one_sort(spark):
+    """Whole records are sorted once, after their shuffle, and copies of an offset in another partition stay."""
+    rows = [(k % 3, k // 3, f"v{k}") for k in range(90)]
+    once = each_once(spark.createDataFrame(rows + rows[:40] + rows[:5], "log_partition int, log_offset bigint, value string"), page=7)
+    assert sorted(map(tuple, once.collect())) == sorted(rows)
+    plan = once._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" not in plan and plan.count("Window") == 1
+
+
+def test_a_stream_shuffles_no_transactions_to_find_their_accounts(spark, scratch, monkeypatch):
+    """The carried balances are looked up with one row for each account of the batch, however busy it is."""
+    looked_up, accounts_of = [], jobs._accounts_of
+    monkeypatch.setattr(jobs, "_accounts_of", lambda new, carried: looked_up.append(new.count()) or accounts_of(new, carried))
+    _deliver(spark, scratch, "txns", [[_txn(k, "AB"[k % 2], 1) for k in range(1, 60)]])
+    _run(jobs.account_balances_stream(spark, f"{scratch}/txns", f"{scratch}/out", f"{scratch}/rej", f"{scratch}/ck"))
+    assert looked_up == [2]
