@@ -86,13 +86,14 @@ class Carried:
     def append(self, name: str, rows: DataFrame) -> None:
         write_batch(rows, f"{self.folder}/{name}", self.batch_id)
 
-    def new_records(self, batch: DataFrame) -> DataFrame:
+    def new_records(self, batch: DataFrame, fields: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The records of a batch that no earlier batch applied, each once; saves that they now are.
 
         Each batch adds the ranges of its own records, and reads only those that its offsets may lie in.
-        The records are kept until `release`.
+        The records are kept until `release`. Where a job needs only some `fields` of them, these alone are shuffled and
+        kept. `fields` must leave `log_partition` and `log_offset`, and may drop records that never have an effect.
         """
-        records = self.cached(each_once(batch))
+        records = self.cached(fields(each_once(batch)) if fields else each_once(batch))
         first, last = records.agg(F.min("log_offset"), F.max("log_offset")).first()
         if first is None:
             return records

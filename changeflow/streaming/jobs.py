@@ -105,9 +105,12 @@ def _records(spark: SparkSession, source: str | DataFrame, max_files_per_trigger
 
 
 def _with_carried(step: Callable[[DataFrame, Carried], dict[str, DataFrame]], outputs: dict[str, str], checkpoint: str,
-                  hook: BatchHook | None = None, backlog: DataFrame | None = None) -> Callable[[DataFrame, int], None]:
+                  hook: BatchHook | None = None, backlog: DataFrame | None = None,
+                  fields: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
     """A foreachBatch sink that gives `step` the batch's new records and the carried tables, and writes the outputs it returns.
 
+    `fields` parses the records first (see `Carried.new_records`).
+
     A `backlog` of log records is worked off first, in one batch run by the same
     `step`; the stream then goes on from its totals and need not read it. Give it when a job is first started.
     Giving the same one again writes the same rows in place.
@@ -115,7 +118,7 @@ def _with_carried(step: Callable[[DataFrame, Carried], dict[str, DataFrame]], ou
     def write(batch: DataFrame, batch_id: int) -> None:
         carried = Carried(batch.sparkSession, checkpoint, batch_id)
         try:
-            for name, rows in step(carried.new_records(batch), carried).items():
+            for name, rows in step(carried.new_records(batch, fields), carried).items():
                 write_batch(rows, outputs[name], batch_id)
                 if hook:
                     hook(batch_id, name)
@@ -228,14 +231,18 @@ _BALANCES = "key string, count bigint, balance bigint, time string, last_seq big
 
 
 def _typed_txns(records: DataFrame) -> DataFrame:
-    return txn_json.with_txn_fields(records.select("seq", "key", "value"))
+    """Parsed transactions; only those that are not good keep their text."""
+    typed = txn_json.with_txn_fields(records.select("log_partition", "log_offset", F.unix_micros("log_time").alias("clock"), "seq", "key", "value"))
+    return typed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
 
 
 def _balances_after(txns: DataFrame, accounts: DataFrame, bucket: Column) -> DataFrame:
-    """Good transactions with their account's `count`, `balance` and `time` after each, going on from `accounts`."""
-    newest = accounts.select("key", F.struct(F.col("last_seq").alias("seq"), "time").alias("newest"))
-    run = running_sums(txns, ["key"], ["seq"], {"count": F.lit(1), "balance": F.col("amount")}, bucket, accounts)
-    run = newest_before(run, ["key"], F.struct("seq", "time"), ["seq"], "newest", bucket, newest)
+    """Good transactions with their account's `count`, `balance` and `time` after each, going on from `accounts`.
+
+    Only a time from before the batch can belong to a later record.
+    """
+    opening = accounts.withColumn("newest", F.struct(F.col("last_seq").alias("seq"), "time"))
+    run = running_sums(txns, ["key"], ["seq"], {"count": F.lit(1), "balance": F.col("amount")}, bucket, opening, also="newest")
     time = F.when(F.col("newest.seq") > F.col("seq"), F.col("newest.time")).otherwise(F.col("time"))
     return run.withColumn("time", time).drop("newest")
 
@@ -260,13 +267,12 @@ def account_balances_stream(spark: SparkSession, source: str | DataFrame, output
     and the rejected records. A record that arrives late counts, but its time
     doesn't replace a later one. The current table is `sources.sinks.latest_by_batch(output, ["key"])`.
     """
-    def step(records: DataFrame, carried: Carried) -> dict[str, DataFrame]:
-        parsed = carried.cached(_typed_txns(records))
+    def step(parsed: DataFrame, carried: Carried) -> dict[str, DataFrame]:
         new = carried.cached(balance_plans.balances(balance_plans.good(parsed)))
         changed = _save_balances(carried, _accounts_of(new, carried), new)
         return {"balances": changed.drop("last_seq"), "rejects": balance_plans.bad(parsed)}
 
-    sink = _with_carried(step, {"balances": output, "rejects": rejects}, checkpoint, on_batch_written, backlog)
+    sink = _with_carried(step, {"balances": output, "rejects": rejects}, checkpoint, on_batch_written, backlog, _typed_txns)
     return _per_batch(_records(spark, source, max_files_per_trigger), sink, checkpoint, "append", available_now, processing_time, state_partitions)
 
 
@@ -278,15 +284,15 @@ def account_balance_changelog_stream(spark: SparkSession, source: str | DataFram
 
     The time is that of the record with the largest seq so far.
     """
-    def step(records: DataFrame, carried: Carried) -> dict[str, DataFrame]:
-        good = balance_plans.good(carried.cached(_typed_txns(records)))
+    def step(parsed: DataFrame, carried: Carried) -> dict[str, DataFrame]:
+        good = balance_plans.good(parsed).drop("name")
         new = carried.cached(balance_plans.balances(good))
         accounts = carried.once(_accounts_of(new, carried))
         _save_balances(carried, accounts, new)
-        after = _balances_after(good, accounts, SeqBuckets.of(records).column("seq"))
+        after = _balances_after(good, accounts, SeqBuckets.of(parsed).column("seq"))
         return {"changes": after.select("seq", "key", "count", "balance", "time")}
 
-    sink = _with_carried(step, {"changes": output}, checkpoint, on_batch_written)
+    sink = _with_carried(step, {"changes": output}, checkpoint, on_batch_written, fields=_typed_txns)
     return _per_batch(_records(spark, source, max_files_per_trigger), sink, checkpoint, "append", available_now, processing_time, state_partitions)
 
 
@@ -295,11 +301,10 @@ def txn_ingest_stream(spark: SparkSession, source: str | DataFrame, output: str,
                       processing_time: str = "1 minute", state_partitions: int | None = None,
                       on_batch_written: BatchHook | None = None) -> StreamingQuery:
     """Typed transactions and rejects, each record written once to exactly one of them."""
-    def step(records: DataFrame, carried: Carried) -> dict[str, DataFrame]:
-        parsed = carried.cached(_typed_txns(records))
+    def step(parsed: DataFrame, carried: Carried) -> dict[str, DataFrame]:
         return {"typed": balance_plans.good(parsed), "rejects": balance_plans.bad(parsed)}
 
-    sink = _with_carried(step, {"typed": output, "rejects": rejects}, checkpoint, on_batch_written)
+    sink = _with_carried(step, {"typed": output, "rejects": rejects}, checkpoint, on_batch_written, fields=_typed_txns)
     return _per_batch(_records(spark, source, max_files_per_trigger), sink, checkpoint, "append", available_now, processing_time, state_partitions)
 
 
@@ -315,14 +320,14 @@ def unusual_transactions_stream(spark: SparkSession, source: str | DataFrame, ou
     Accounts' histories are built from the `backlog` in one batch run and carried
     on by the stream. Unusual records of the backlog are written too.
     """
-    def step(records: DataFrame, carried: Carried) -> dict[str, DataFrame]:
-        txns = balance_plans.good(carried.cached(_typed_txns(records)))
+    def step(parsed: DataFrame, carried: Carried) -> dict[str, DataFrame]:
+        txns = balance_plans.good(parsed)
         history = carried.once(carried.table("history", ["key"], _HISTORY).join(txns.select("key"), "key", "left_semi"))
         new = with_history(txns).groupBy("key").agg(*[F.sum(c).alias(c) for c in ("count", "total", "squares")])
         carried.save("history", ["key"], _added(history, new, ["key"]), _HISTORY)
-        return {"unusual": unusual(txns, SeqBuckets.of(records).column("seq"), history)}
+        return {"unusual": unusual(txns, SeqBuckets.of(parsed).column("seq"), history)}
 
-    sink = _with_carried(step, {"unusual": output}, checkpoint, on_batch_written, backlog)
+    sink = _with_carried(step, {"unusual": output}, checkpoint, on_batch_written, backlog, _typed_txns)
     return _per_batch(_records(spark, source, max_files_per_trigger), sink, checkpoint, "append", available_now, processing_time, state_partitions)
 
 

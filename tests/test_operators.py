@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from changeflow.operators.aggregates import ordered_fold
 from changeflow.operators.joins import asof_join
-from changeflow.operators.ordered import SeqBuckets
+from changeflow.operators.ordered import SeqBuckets, running_sums
 from changeflow.plans import balances
 from changeflow.sources.logs import LOG_COLUMNS, kafka_records
 
@@ -87,3 +87,10 @@ def test_uneven_order_values_spread_over_buckets(spark, seq):
     assert max(sizes) < 12000 / 12
     in_order = [r.bucket for r in placed.orderBy("seq").collect()]
     assert in_order == sorted(in_order) and 0 <= in_order[0] and in_order[-1] < 64
+
+
+def test_running_sums_hand_a_column_of_the_opening_to_all_rows_of_its_key(spark):
+    rows = spark.createDataFrame([("a", 5, 1), ("a", 6, 2), ("b", 7, 3)], "key string, seq bigint, amount bigint")
+    opening = spark.createDataFrame([("a", 10, "t1")], "key string, balance bigint, time string")
+    got = running_sums(rows, ["key"], ["seq"], {"balance": F.col("amount")}, F.col("seq").cast("int"), opening, also="time")
+    assert sorted(tuple(r) for r in got.select("seq", "balance", "time").collect()) == [(5, 11, "t1"), (6, 13, "t1"), (7, 3, None)]
