@@ -348,30 +348,23 @@ def balance_notices_stream(spark: SparkSession, source: str | DataFrame, output:
     """
     wait = every_seconds * 1_000_000
 
-    def step(records: DataFrame, carried: Carried) -> dict[str, DataFrame]:
-        bucket = SeqBuckets.of(records).column("seq")
+    def step(parsed: DataFrame, carried: Carried) -> dict[str, DataFrame]:
         before = carried.last_rows("clock", "clock bigint").agg(F.max("clock")).first()[0]
-        times = txn_json.with_txn_fields(records.select("seq", "key", "value", F.unix_micros("log_time").alias("clock")))
-        times = carried.cached(times.select("seq", "key", "reason", "amount", "time", "clock"))
-        times = newest_before(times, [], F.struct("clock"), ["seq"], "earlier", bucket)
-        times = times.withColumn("clock", F.greatest("clock", "earlier.clock", F.lit(before).cast("bigint"))).drop("earlier")
-        times = carried.cached(times)
-        now = times.agg(F.greatest(F.max("clock"), F.lit(before).cast("bigint"))).first()[0]
+        now = parsed.agg(F.greatest(F.max("clock"), F.lit(before).cast("bigint"))).first()[0]
         carried.append("clock", spark.createDataFrame([(now,)], "clock bigint"))
 
-        txns = times.where(F.col("reason").isNull()).select("seq", "key", "amount", "time", "clock")
-        new = carried.cached(balance_plans.balances(txns))
+        new = carried.cached(balance_plans.balances(balance_plans.good(parsed)))
         accounts, waiting = carried.once(_accounts_of(new, carried)), carried.last_rows("waiting", _NOTICES)
         _save_balances(carried, accounts, new)
-        after = _balances_after(txns, accounts, bucket)
-        totals = after.select(F.col("seq").alias("to_seq"), "count", "balance", "time").unionByName(waiting.select("to_seq", "count", "balance", "time"))
-        opened = txns.select("key", F.col("seq").alias("from_seq"), F.col("seq").alias("to_seq"), F.col("clock").alias("opened"))
-        all_notices = carried.once(notices(opened.unionByName(waiting.select(*opened.columns)), wait).join(totals, "to_seq"))
+        times = parsed.select("seq", "key", "amount", F.when(F.col("reason").isNull(), F.col("time")).alias("time"), "clock")
+        times = newest_before(times, [], F.struct("clock"), ["seq"], "earlier", SeqBuckets.of(parsed).column("seq"))
+        txns = times.where(F.col("time").isNotNull()).withColumn("clock", F.greatest("clock", "earlier.clock", F.lit(before).cast("bigint")))
+        all_notices = carried.once(notices(txns, waiting, accounts, wait))
         over = F.col("opened") + wait <= now
         carried.append("waiting", all_notices.where(~over))
         return {"notices": all_notices.where(over).drop("opened")}
 
-    sink = _with_carried(step, {"notices": output}, checkpoint, on_batch_written)
+    sink = _with_carried(step, {"notices": output}, checkpoint, on_batch_written, fields=_typed_txns)
     return _per_batch(_records(spark, source, max_files_per_trigger), sink, checkpoint, "append", available_now, processing_time, state_partitions)
 
 
