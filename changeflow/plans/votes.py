@@ -31,15 +31,15 @@ def well_formed(votes: DataFrame) -> DataFrame:
     return votes.where(is_well_formed("value"))
 
 
-def rekeyed(votes: DataFrame) -> DataFrame:
-    """Well-formed votes as `seq, user, color`, both fields lowercased; any color."""
+def rekeyed(votes: DataFrame, *others: str) -> DataFrame:
+    """Well-formed votes as `seq, user, color`, both fields lowercased, and any `others` columns; any color."""
     return well_formed(votes).select("seq", vote_user("value").alias("user"),
-                                     vote_color("value").alias("color"))
+                                     vote_color("value").alias("color"), *others)
 
 
-def valid(votes: DataFrame, colors=ALLOWED_COLORS) -> DataFrame:
-    """The cleaned vote stream `seq, user, color`, colors limited to the allowed ones."""
-    return rekeyed(votes).where(is_allowed_color("color", colors))
+def valid(votes: DataFrame, colors=ALLOWED_COLORS, others: tuple[str, ...] = ()) -> DataFrame:
+    """The cleaned vote stream `seq, user, color` and any `others` columns, colors limited to the allowed ones."""
+    return rekeyed(votes, *others).where(is_allowed_color("color", colors))
 
 
 def rejects(votes: DataFrame, colors=ALLOWED_COLORS) -> DataFrame:

@@ -183,26 +183,51 @@ def _valid_votes(votes: DataFrame) -> DataFrame:
 _CHOICES, _TALLY = "user string, newest struct<seq: bigint, color: string>", "color string, count bigint"
 
 
-def _tally_step(records: DataFrame, carried: Carried, every_change: bool) -> DataFrame:
-    """The changes to the tally that a batch's votes cause, or the colors that changed with their counts.
+def _placed_votes(records: DataFrame) -> DataFrame:
+    """Valid votes with their place in the log."""
+    return vote_plans.valid(records, others=("log_partition", "log_offset"))
+
+
+def _saved_tally(carried: Carried, tally: DataFrame, changes: DataFrame) -> DataFrame:
+    changed = _added(tally, changes.groupBy("color").agg(F.sum("delta").alias("count")), ["color"])
+    return carried.save(TALLY_STATE, ["color"], changed, _TALLY)
+
+
+def _tally_step(votes: DataFrame, carried: Carried) -> DataFrame:
+    """The colors that a batch's votes changed, with their counts, zeros included.
+
+    A user's newest vote takes the color back that they had before the batch; the votes between
+    the two cancel out. Votes are first reduced to one row for each user and color, so a busy
+    user costs no more than others. A vote that arrives after a later vote of its user changes nothing.
+    """
+    choices, tally = carried.table("choices", ["user"], _CHOICES), carried.table(TALLY_STATE, ["color"], _TALLY)
+    latest = votes.groupBy("user", "color").agg(F.max("seq").alias("seq")).join(choices, "user", "left")
+    latest = latest.where(F.col("newest").isNull() | (F.col("newest.seq") < F.col("seq")))
+    users = latest.groupBy("user").agg(F.max(F.struct("seq", "color")).alias("now"), F.max("newest").alias("before"), F.collect_set("color").alias("colors"))
+    users = carried.once(users)
+    carried.save("choices", ["user"], users.select("user", F.col("now").alias("newest")), _CHOICES)
+    steps = F.concat(F.transform("colors", lambda color: F.struct(color.alias("color"), (color == F.col("now.color")).cast("int").alias("delta"))),
+                     F.array(F.struct(F.col("before.color").alias("color"), F.lit(-1).alias("delta"))))
+    return _saved_tally(carried, tally, users.select(F.inline(steps)).where(F.col("color").isNotNull()))
+
+
+def _tally_changes_step(votes: DataFrame, carried: Carried) -> DataFrame:
+    """The changes to the tally that a batch's votes cause.
 
     Each vote takes its user's newest earlier color back. Users' choices and the
     tally are carried; both are continued in buckets of the order, so that neither a busy user
     nor a color with all votes gathers in one task. A vote that arrives after
     a later vote of its user changes nothing.
     """
-    bucket = SeqBuckets.of(records).column("seq")
+    bucket = SeqBuckets.of(votes).column("seq")
     choices, tally = carried.table("choices", ["user"], _CHOICES), carried.table(TALLY_STATE, ["color"], _TALLY)
-    votes = newest_before(_valid_votes(records), ["user"], F.struct("seq", "color"), ["seq"], "newest", bucket, choices)
+    votes = newest_before(votes.select("seq", "user", "color"), ["user"], F.struct("seq", "color"), ["seq"], "newest", bucket, choices)
     votes = carried.once(votes.where(F.col("newest").isNull() | (F.col("newest.seq") < F.col("seq"))))
     carried.save("choices", ["user"], votes.groupBy("user").agg(F.max(F.struct("seq", "color")).alias("newest")), _CHOICES)
     steps = F.array(F.struct(F.lit(0).alias("step"), F.col("newest.color").alias("color"), F.lit(-1).alias("delta")),
                     F.struct(F.lit(1).alias("step"), F.col("color").alias("color"), F.lit(1).alias("delta")))
     changes = votes.select("seq", F.inline(steps)).where(F.col("color").isNotNull())
-    changed = _added(tally, changes.groupBy("color").agg(F.sum("delta").alias("count")), ["color"])
-    changed = carried.save(TALLY_STATE, ["color"], changed, _TALLY)
-    if not every_change:
-        return changed
+    _saved_tally(carried, tally, changes)
     return running_sums(changes, ["color"], ["seq", "step"], {"count": F.col("delta")}, bucket, tally).select("seq", "step", "color", "count")
 
 
@@ -214,7 +239,7 @@ def preference_tally_stream(spark: SparkSession, source: str | DataFrame, output
 
     Each batch writes the colors that changed, zeros included.
     """
-    sink = _with_carried(lambda votes, carried: {"tally": _tally_step(votes, carried, False)}, {"tally": output}, checkpoint, on_batch_written, backlog)
+    sink = _with_carried(lambda votes, carried: {"tally": _tally_step(votes, carried)}, {"tally": output}, checkpoint, on_batch_written, backlog, _placed_votes)
     return _per_batch(_records(spark, source, max_files_per_trigger), sink, checkpoint, "append", available_now, processing_time, state_partitions)
 
 
@@ -223,7 +248,7 @@ def preference_tally_changelog_stream(spark: SparkSession, source: str | DataFra
                                       processing_time: str = "1 minute", state_partitions: int | None = None,
                                       on_batch_written: BatchHook | None = None, backlog: DataFrame | None = None) -> StreamingQuery:
     """Retract-then-add tally changes per vote, written once each."""
-    sink = _with_carried(lambda votes, carried: {"changes": _tally_step(votes, carried, True)}, {"changes": output}, checkpoint, on_batch_written, backlog)
+    sink = _with_carried(lambda votes, carried: {"changes": _tally_changes_step(_placed_votes(votes), carried)}, {"changes": output}, checkpoint, on_batch_written, backlog)
     return _per_batch(_records(spark, source, max_files_per_trigger), sink, checkpoint, "append", available_now, processing_time, state_partitions)
 
 

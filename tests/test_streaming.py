@@ -18,6 +18,7 @@ from changeflow.plans import accounts, balances, votes, words
 from changeflow.sources.logs import LOG_SCHEMA
 from changeflow.sources.sinks import BATCH_COLUMN, compact_batches, latest_by_batch, read_batches, write_batch
 from changeflow.streaming import jobs
+from changeflow.streaming.carried import Carried
 
 from .compare import diff
 from .conftest import write_log
@@ -411,3 +412,17 @@ def test_a_stream_shuffles_no_transactions_to_find_their_accounts(spark, scratch
     _deliver(spark, scratch, "txns", [[_txn(k, "AB"[k % 2], 1) for k in range(1, 60)]])
     _run(jobs.account_balances_stream(spark, f"{scratch}/txns", f"{scratch}/out", f"{scratch}/rej", f"{scratch}/ck"))
     assert looked_up == [2]
+
+
+def test_a_busy_voter_costs_the_tally_one_row(spark, scratch, monkeypatch):
+    kept, once = [], Carried.once
+
+    def counted(self, rows):
+        rows = once(self, rows)
+        kept.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(Carried, "once", counted)
+    _deliver(spark, scratch, "votes", [[(i, None, f"ana,{'red' if i % 2 else 'blue'}") for i in range(1, 51)]])
+    _run(jobs.preference_tally_stream(spark, f"{scratch}/votes", f"{scratch}/t", f"{scratch}/ck"))
+    assert {tuple(r) for r in latest_by_batch(spark, f"{scratch}/t", ["color"]).collect()} == {("red", 0), ("blue", 1)} and kept == [1]
