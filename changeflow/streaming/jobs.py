@@ -248,7 +248,8 @@ def preference_tally_changelog_stream(spark: SparkSession, source: str | DataFra
                                       processing_time: str = "1 minute", state_partitions: int | None = None,
                                       on_batch_written: BatchHook | None = None, backlog: DataFrame | None = None) -> StreamingQuery:
     """Retract-then-add tally changes per vote, written once each."""
-    sink = _with_carried(lambda votes, carried: {"changes": _tally_changes_step(_placed_votes(votes), carried)}, {"changes": output}, checkpoint, on_batch_written, backlog)
+    sink = _with_carried(lambda votes, carried: {"changes": _tally_changes_step(votes, carried)}, {"changes": output}, checkpoint, on_batch_written, backlog,
+                         _placed_votes)
     return _per_batch(_records(spark, source, max_files_per_trigger), sink, checkpoint, "append", available_now, processing_time, state_partitions)
 
 
