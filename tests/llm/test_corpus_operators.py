@@ -164,6 +164,23 @@ def test_token_store_holds_what_the_tokenizer_gives(spark):
         start += len(ids)
 
 
+def test_new_words_reach_the_tokenizer_a_few_at_a_time():
+    tokenizer, longest = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), []
+
+    class Watched:
+        def __getattr__(self, name):
+            return getattr(tokenizer, name)
+
+        def encode_batch_fast(self, texts, **options):
+            longest.append(sum(map(len, texts)))
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    text = " ".join(f"word{k}" for k in range(30_000))
+    ids, lengths = token_store.TextEncoder(Watched(), 2).encode([text, None])
+    assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2, 2] and lengths.tolist() == [len(ids) - 1, 1]
+    assert max(longest) < len(text) / 10
+
+
 def test_budgets_go_to_siblings_first(spark):
     leaves = spark.createDataFrame([(["a", "x"], 100), (["a", "y"], 1000), (["b", "x"], 1000), (["c", "x"], 500)], "path array<string>, tokens long")
     found = {tuple(r.path): r.budget for r in mixing.leaf_budgets(leaves, 2, [{"c": 0.0}, {}], 1000, 1).collect()}
