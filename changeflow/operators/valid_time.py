@@ -6,6 +6,8 @@ another if its `log_time` is earlier or, at equal `log_time`, its `seq` smaller.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,30 +34,35 @@ def newest_earlier(facts: DataFrame, records: DataFrame, keys: list[str], out: s
     return found.where(~F.col("_is_record")).select(*facts.columns, out)
 
 
+def in_blocks(df: DataFrame, highest: int) -> DataFrame:
+    """Each row once for every digit of `highest` in binary form, with the `block` of that size its `seq` lies in."""
+    levels = F.sequence(F.lit(0), F.lit(max(highest.bit_length(), 1) - 1))
+    return df.withColumn("level", F.explode(levels)).withColumn("block", F.expr("shiftright(seq, level)"))
+
+
 def known_at_arrival(facts: DataFrame, records: DataFrame, bucket: Column) -> DataFrame:
     """Per fact `seq`, as `known`, the newest record before it among those that had arrived (a smaller `seq`).
 
     Two orders bound the search, so no single window can answer it. The `seq`
     below a fact's are cut into blocks, one for each 1 in its binary form, and
     each block is searched by time. A record lies in at most one block of each
-    size, so rows grow with the digits of `seq`, never with pairs. `seq` must not be negative.
+    size, so rows grow with the digits of the facts' largest `seq`, never with pairs. `seq` must not be negative.
     """
-    def in_blocks(df: DataFrame) -> DataFrame:
-        return df.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(62)))).withColumn("block", F.expr("shiftright(seq, level)"))
-
-    below = in_blocks(facts.select("seq", "log_time", "key")).where("block % 2 = 1").withColumn("block", F.col("block") - 1)
-    held = in_blocks(records.join(facts.select("key"), "key", "left_semi")).where("block % 2 = 0")
+    highest = facts.agg(F.max("seq")).first()[0] or 0
+    below = in_blocks(facts.select("seq", "log_time", "key"), highest).where("block % 2 = 1").withColumn("block", F.col("block") - 1)
+    held = in_blocks(records.join(facts.select("key"), "key", "left_semi"), highest).where("block % 2 = 0")
     found = newest_earlier(below, held, ["key", "level", "block"], "known", bucket)
     return found.groupBy("seq").agg(F.max("known").alias("known"))
 
 
-def valid_values(facts: DataFrame, records: DataFrame, bucket: Column) -> DataFrame:
+def valid_values(facts: DataFrame, records: DataFrame, bucket: Column, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Add `valid`, the value in force at each fact's own time, and `restated`, whether it differs from the one known at arrival.
 
     Facts and records have `seq, log_time, key, value`; a null value is a
     deletion. Only facts whose record arrived after them are searched a second time.
+    The first search is read several times; `keep` may store its rows and return them.
     """
-    found = newest_earlier(facts, records, ["key"], "_valid", bucket)
+    found = keep(newest_earlier(facts, records, ["key"], "_valid", bucket))
     arrived_later = F.coalesce(F.col("_valid.seq") > F.col("seq"), F.lit(False))
     known = known_at_arrival(found.where(arrived_later), records, bucket)
     return (found.join(known, "seq", "left")

@@ -495,7 +495,7 @@ def restated_enrichment_stream(spark: SparkSession, profiles_source: str | DataF
         carried.append("purchases", buys)
         due = carried.once(buys.unionByName(concerned))
         versions = carried.once(versions.join(due.select("key"), "key", "left_semi"))
-        found = valid_values(due, versions, time_buckets(due, versions))
+        found = valid_values(due, versions, time_buckets(due, versions), carried.once)
         return {"enriched": found.select("seq", "key", F.col("valid").alias("profile"), render(F.col("value"), F.col("valid")).alias("value"), "restated")}
 
     sink = _with_carried(step, {"enriched": output}, checkpoint, on_batch_written)

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from changeflow.operators.valid_time import time_buckets, valid_values
+from changeflow.operators.valid_time import in_blocks, time_buckets, valid_values
 from changeflow.plans.enrichment import RESTATED_ENRICHMENT_SQL
 from changeflow.sources.logs import LOG_SCHEMA
 from changeflow.sources.sinks import latest_by_batch
@@ -53,6 +53,12 @@ def test_values_valid_and_known(spark, late_by):
     assert late_by == 1 or any(restated for _, restated in got.values())
 
 
+def test_records_are_searched_in_no_more_blocks_than_the_largest_seq_has_digits(spark):
+    records = spark.createDataFrame([(5,), (900,)], "seq bigint")
+    got = {(r.seq, r.level, r.block) for r in in_blocks(records, 6).collect()}
+    assert got == {(seq, level, seq >> level) for seq in (5, 900) for level in range(3)}
+
+
 def test_no_rows(spark):
     empty = spark.createDataFrame([], "seq bigint, log_time timestamp, key string, value string")
     assert valid_values(empty, empty, time_buckets(empty, empty)).collect() == []
